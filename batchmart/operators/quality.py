@@ -204,3 +204,43 @@ def violations(df: DataFrame, rules: FeedRules, row_id: str, extra_null: dict[st
                       F.col(row_id).alias("row_id"), broken.alias("_broken"))
               .filter(F.size("_broken") > 0)
               .select("feed", "date_str", "source_file", "row_id", F.inline("_broken")))
+
+
+def _unique_check(rules: FeedRules) -> Check | None:
+    found = [c for c in rules.checks if c.rule == UNIQUE]
+    if len(found) > 1:
+        raise ValueError("incremental profiles support one uniqueness check per feed")
+    return found[0] if found else None
+
+
+def partial_profile(df: DataFrame, rules: FeedRules) -> DataFrame:
+    """Additive counters per batch for part of a feed (no distinct counts).
+
+    Partial profiles of disjoint parts sum to the profile of the whole;
+    distinct key counts come from ``key_partials`` instead.
+    """
+    aggs = {n: e for n, e in _counters(rules).items() if not n.startswith("_distinct_")}
+    return df.groupBy("date_str").agg(*[e.alias(n) for n, e in aggs.items()])
+
+
+def key_partials(df: DataFrame, rules: FeedRules) -> DataFrame:
+    """Non-NULL key values per batch of part of a feed, with their row counts."""
+    c = _unique_check(rules)
+    if c is None:
+        return df.limit(0).select("date_str", F.lit(None).cast("bigint").alias("key"),
+                                  F.lit(0).cast("bigint").alias("n"))
+    return (df.filter(F.col(c.column).isNotNull())
+              .groupBy("date_str", F.col(c.column).cast("bigint").alias("key"))
+              .agg(F.count(F.lit(1)).alias("n")))
+
+
+def merged_profile(partials: DataFrame, keys: DataFrame, rules: FeedRules) -> DataFrame:
+    """Combine partial profiles and key partials into the profile of the whole."""
+    names = [n for n in _counters(rules) if not n.startswith("_distinct_")]
+    summed = partials.groupBy("date_str").agg(*[F.sum(n).cast("bigint").alias(n) for n in names])
+    c = _unique_check(rules)
+    if c is None:
+        return summed
+    distinct = keys.groupBy("date_str").agg(F.count_distinct("key").alias(_name("distinct", c)))
+    return (summed.join(distinct, "date_str", "left")
+                  .withColumn(_name("distinct", c), F.coalesce(F.col(_name("distinct", c)), F.lit(0).cast("bigint"))))
