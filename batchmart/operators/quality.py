@@ -76,15 +76,16 @@ def _counters(rules: FeedRules) -> dict[str, Column]:
     return aggs
 
 
-def profile(df: DataFrame, rules: FeedRules, by: Sequence[str] = ("date_str",)) -> DataFrame:
+def profile(df: DataFrame, rules: FeedRules) -> DataFrame:
     """One row per batch with every counter the feed's checks need.
 
-    All counters come from one aggregate, so the feed is scanned once; the
-    single distinct count (the key of the uniqueness check) is planned by
-    Spark as a two-level aggregate keyed by (batch, key), which spreads a
-    large batch over many tasks.
+    Additive counters come from one aggregate by batch, which combines fully
+    on the map side. The distinct count of the uniqueness check is a separate
+    aggregate by (batch, key) that shuffles only those two columns, spread
+    over many tasks even for one large batch; the two results are joined on
+    the batch label (one row per batch each).
     """
-    return df.groupBy(*by).agg(*[e.alias(n) for n, e in _counters(rules).items()])
+    return merged_profile(partial_profile(df, rules), key_partials(df, rules), rules)
 
 
 def percent(ratio: Column) -> Column:
@@ -241,6 +242,7 @@ def merged_profile(partials: DataFrame, keys: DataFrame, rules: FeedRules) -> Da
     c = _unique_check(rules)
     if c is None:
         return summed
-    distinct = keys.groupBy("date_str").agg(F.count_distinct("key").alias(_name("distinct", c)))
+    distinct = (keys.select("date_str", "key").distinct()
+                    .groupBy("date_str").agg(F.count(F.lit(1)).alias(_name("distinct", c))))
     return (summed.join(distinct, "date_str", "left")
                   .withColumn(_name("distinct", c), F.coalesce(F.col(_name("distinct", c)), F.lit(0).cast("bigint"))))

@@ -101,6 +101,44 @@ def booking_fact(bookings: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def booking_groups(bookings: DataFrame) -> DataFrame:
+    """Bookings reduced to one row per (batch, customer, type).
+
+    Carries what the fact, the dropped-booking count and the batch summary
+    need: all rows (``n``), rows with a positive quantity (``positive``), and
+    the net cost and quantity sums over those rows. A hot customer collapses
+    to one row per type and batch in the map-side partial aggregate.
+    """
+    pos = F.col("quantity") > 0
+    return bookings.groupBy("date_str", "customer_id", "booking_type").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(pos).alias("positive"),
+        F.sum(F.when(pos, F.col("amount").cast("bigint") - F.col("discount"))).alias("net"),
+        F.sum(F.when(pos, F.col("quantity").cast("bigint"))).alias("qty"))
+
+
+def all_listings(customers: DataFrame) -> DataFrame:
+    """Customer rows per (customer, batch), the NULL customer included."""
+    return customers.groupBy("customer_id", "date_str").agg(F.count(F.lit(1)).alias("listings"))
+
+
+def fact_from_groups(groups: DataFrame, listings: DataFrame) -> DataFrame:
+    """Fact rows from booking groups and listing counts (see ``booking_fact``)."""
+    g = groups.filter((F.col("positive") > 0) & F.col("customer_id").isNotNull())
+    lst = listings.filter(F.col("customer_id").isNotNull())
+    return (g.join(lst, ["customer_id", "date_str"], "inner")
+             .select("booking_type", "customer_id", "date_str",
+                     (F.col("net") * F.col("listings")).cast("decimal(18,2)").alias("total_amount_sum"),
+                     (F.col("qty") * F.col("listings")).cast("bigint").alias("total_quantity_sum")))
+
+
+def dropped_from_groups(groups: DataFrame, listings: DataFrame) -> DataFrame:
+    """Booking rows per batch whose customer is NULL or not listed in the batch."""
+    keys = listings.filter(F.col("customer_id").isNotNull()).select("customer_id", "date_str")
+    lost = groups.join(keys, ["customer_id", "date_str"], "left_anti")
+    return lost.groupBy("date_str").agg(F.sum("n").cast("bigint").alias("bookings_dropped"))
+
+
 def enrich(bookings: DataFrame, customers: DataFrame) -> DataFrame:
     """Pair each booking with every customer row of the same id and batch.
 

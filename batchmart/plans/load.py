@@ -30,7 +30,6 @@ from batchmart.functions import parse_day
 from batchmart.operators import arrivals as arr
 from batchmart.operators import merge as mg
 from batchmart.operators import quality as q
-from batchmart.operators import stats
 from batchmart.operators import transforms as tr
 from batchmart.plans import admission
 from batchmart.plans.feeds import bookings, customers
@@ -77,13 +76,16 @@ def growth_per_batch(before_rows: int, merged: DataFrame, incoming: DataFrame,
                      order: Sequence[str], spec: mg.Scd2Spec = mg.Scd2Spec()) -> DataFrame:
     """Rows before and after each batch's merge, read from the snapshot lineage.
 
+    ``incoming`` holds listing counts per (customer, batch), as from
+    ``transforms.all_listings``.
+
     Each merge changes the row count by the rows it inserted (``added_in``),
     so the counts after every batch are a running sum over the batches in
     apply order; no intermediate snapshot has to be materialized.
     """
     added = merged.filter(F.col(spec.added_in).isNotNull()).groupBy(
         F.col(spec.added_in).alias("date_str")).agg(F.count(F.lit(1)).alias("added"))
-    inc = incoming.groupBy("date_str").agg(F.count(F.lit(1)).alias("incoming"))
+    inc = incoming.groupBy("date_str").agg(F.sum("listings").alias("incoming"))
     seq = merged.sparkSession.createDataFrame([(d, i) for i, d in enumerate(order)], "date_str string, pos int")
     w = Window.orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = (seq.join(inc, "date_str", "left").join(added, "date_str", "left")
@@ -111,13 +113,11 @@ def run_load(spark: SparkSession, tables_dir: str, warehouse: Warehouse,
     ledger = warehouse.read_ledger()
     seq = warehouse.next_commit_seq()
 
-    # 1. admission, written once and read back
-    ev = evaluated(spark, tables_dir)
+    # 1. admission: the 19 verdicts per batch are computed once and staged
+    #    (one row per batch), then the gate, report and statuses reuse them.
+    ev = warehouse.stage(evaluated(spark, tables_dir), "checks")
     gate = q.gate(ev)
-    status = admission.admit(arr.pair(t.file_arrivals), ledger, gate, reprocess)
-    status_path = warehouse.staging("status")
-    status.write.mode("overwrite").parquet(status_path)
-    status = spark.read.parquet(status_path)
+    status = warehouse.stage(admission.admit(arr.pair(t.file_arrivals), ledger, gate, reprocess), "status")
     loaded = sorted(r[0] for r in status.filter(F.col("status") == admission.LOADED)
                     .select("date_str").collect())
 
@@ -131,62 +131,65 @@ def run_load(spark: SparkSession, tables_dir: str, warehouse: Warehouse,
                                                      t.booking_feed, t.customer_feed))
     warehouse.append_events(failure_events(status, job).withColumn("commit_seq", F.lit(seq).cast("bigint")))
 
-    dropped = None
-    version = None
-    if loaded:
-        files = [r[0] for r in arr.feed_files(t.file_arrivals)
-                 .filter(F.col("date_str").isin(loaded)).select("object_key").collect()]
-        b = bookings(spark, tables_dir).filter(F.col("source_file").isin(files) & F.col("date_str").isin(loaded))
-        c = customers(spark, tables_dir).filter(F.col("source_file").isin(files) & F.col("date_str").isin(loaded))
-
-        # 3. fact
-        step("fact")
-        warehouse.upsert_fact(tr.booking_fact(b, c), loaded, before_publish=lambda: step("fact:publish"))
-
-        # 4. dimension
-        step("dimension")
-        current = warehouse.current_dimension_version()
-        base = warehouse.read_dimension(current)
-        before_rows = base.count()
-        incoming = c.withColumn("valid_from", parse_day("valid_from"))
-        try:
-            merged = mg.scd2_merge(base, incoming, F.col("date_str"), F.col("date_str"), mg.Scd2Spec(), mode)
-            version = warehouse.write_dimension(merged, warehouse.new_dimension_version(seq))
-        except Exception as exc:  # the event carries the error text, then the run fails
-            err = spark.createDataFrame([(d, str(exc)[:2000]) for d in loaded], "date_str string, error string")
-            warehouse.append_events(err.select(*_event(job, "scd_merge_failure", F.col("error")),
-                                               F.lit(seq).cast("bigint").alias("commit_seq")))
-            raise
-        step("growth")
-        growth = growth_per_batch(before_rows, warehouse.read_dimension(version), incoming, loaded)
-        anomalies = growth.filter(F.col("anomaly")).select(
-            F.lit(job).alias("job_name"), "date_str", F.lit("row_count_anomaly").alias("event_type"),
-            F.to_json(F.struct(F.lit(job).alias("job_name"), "date_str",
-                               F.col("rows_before").alias("row_count_before"),
-                               F.col("rows_after").alias("row_count_after"),
-                               (F.col("rows_before") + F.col("incoming")).alias("expected_max")))
-            .alias("detail"), F.lit(seq).cast("bigint").alias("commit_seq"))
-        warehouse.append_events(anomalies)
-        dropped = (stats.batch_summary(b, c).select("date_str", F.col("dropped_bookings").alias("bookings_dropped")))
-
-        # 5. ledger, last
-        step("ledger")
-        missing = warehouse.commit(loaded, seq, version, before_verify=lambda: step("ledger:verify"))
-        if missing:
-            ev_rows = spark.createDataFrame([(d,) for d in missing], "date_str string")
-            warehouse.append_events(ev_rows.select(
-                *_event(job, "checkpoint_failure",
-                        F.concat(F.lit("Ledger read-back is missing "), F.col("date_str"))),
-                F.lit(seq).cast("bigint").alias("commit_seq")))
-            raise LoadFailure(f"ledger read-back is missing {missing}")
-
-    if dropped is None:
+    if not loaded:
         return status.withColumn("bookings_dropped", F.lit(None).cast("bigint")).select(*STATUS.names)
-    return (status.join(dropped, "date_str", "left")
-                  .withColumn("bookings_dropped",
-                              F.when(F.col("status") == admission.LOADED,
-                                     F.coalesce("bookings_dropped", F.lit(0)).cast("bigint")))
-                  .select(*STATUS.names))
+
+    files = [r[0] for r in arr.feed_files(t.file_arrivals)
+             .filter(F.col("date_str").isin(loaded)).select("object_key").collect()]
+    b = bookings(spark, tables_dir).filter(F.col("source_file").isin(files) & F.col("date_str").isin(loaded))
+    c = customers(spark, tables_dir).filter(F.col("source_file").isin(files) & F.col("date_str").isin(loaded))
+    # Bookings reduced once per (batch, customer, type) and listings per
+    # (customer, batch): the fact, the dropped count and the growth check
+    # all read these instead of the raw feeds.
+    groups = warehouse.stage(tr.booking_groups(b), "booking-groups")
+    listings = warehouse.stage(tr.all_listings(c), "listings")
+
+    # 3. fact
+    step("fact")
+    warehouse.upsert_fact(tr.fact_from_groups(groups, listings), loaded,
+                          before_publish=lambda: step("fact:publish"))
+
+    # 4. dimension
+    step("dimension")
+    base = warehouse.read_dimension(warehouse.current_dimension_version())
+    incoming = c.withColumn("valid_from", parse_day("valid_from"))
+    try:
+        merged = mg.scd2_merge(base, incoming, F.col("date_str"), F.col("date_str"), mg.Scd2Spec(), mode)
+        version = warehouse.write_dimension(merged, warehouse.new_dimension_version(seq))
+    except Exception as exc:  # the event carries the error text, then the run fails
+        err = spark.createDataFrame([(d, str(exc)[:2000]) for d in loaded], "date_str string, error string")
+        warehouse.append_events(err.select(*_event(job, "scd_merge_failure", F.col("error")),
+                                           F.lit(seq).cast("bigint").alias("commit_seq")))
+        raise
+    step("growth")
+    growth = growth_per_batch(base.count(), warehouse.read_dimension(version), listings, loaded)
+    anomalies = growth.filter(F.col("anomaly")).select(
+        F.lit(job).alias("job_name"), "date_str", F.lit("row_count_anomaly").alias("event_type"),
+        F.to_json(F.struct(F.lit(job).alias("job_name"), "date_str",
+                           F.col("rows_before").alias("row_count_before"),
+                           F.col("rows_after").alias("row_count_after"),
+                           (F.col("rows_before") + F.col("incoming")).alias("expected_max")))
+        .alias("detail"), F.lit(seq).cast("bigint").alias("commit_seq"))
+    warehouse.append_events(anomalies)
+    dropped = tr.dropped_from_groups(groups, listings)
+    result = warehouse.stage(
+        status.join(dropped, "date_str", "left")
+              .withColumn("bookings_dropped",
+                          F.when(F.col("status") == admission.LOADED,
+                                 F.coalesce("bookings_dropped", F.lit(0)).cast("bigint")))
+              .select(*STATUS.names), "result")
+
+    # 5. ledger, last
+    step("ledger")
+    missing = warehouse.commit(loaded, seq, version, before_verify=lambda: step("ledger:verify"))
+    if missing:
+        ev_rows = spark.createDataFrame([(d,) for d in missing], "date_str string")
+        warehouse.append_events(ev_rows.select(
+            *_event(job, "checkpoint_failure",
+                    F.concat(F.lit("Ledger read-back is missing "), F.col("date_str"))),
+            F.lit(seq).cast("bigint").alias("commit_seq")))
+        raise LoadFailure(f"ledger read-back is missing {missing}")
+    return result
 
 
 def new_warehouse(spark: SparkSession, tables_dir: str, name: str = "warehouse") -> Warehouse:
@@ -199,11 +202,7 @@ def new_warehouse(spark: SparkSession, tables_dir: str, name: str = "warehouse")
 
 def daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole load over every landed batch; one status row per batch."""
-    wh = new_warehouse(spark, tables_dir)
-    status = run_load(spark, tables_dir, wh)
-    out = wh.staging("result")
-    status.write.mode("overwrite").parquet(out)
-    return spark.read.schema(STATUS).parquet(out)
+    return run_load(spark, tables_dir, new_warehouse(spark, tables_dir))
 
 
 def daily_load_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:

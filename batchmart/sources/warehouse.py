@@ -55,6 +55,16 @@ DIMENSION_STORED = T.StructType(DIMENSION.fields + [
 ])
 
 
+def for_partitioned_write(df: DataFrame, column: str = "date_str") -> DataFrame:
+    """Cluster rows by their output partition before a partitioned write.
+
+    The ``rebalance`` hint hash-partitions by ``column`` and lets AQE split a
+    hot partition value over several tasks and merge small ones, so each
+    batch label is written as few files without one task taking a hot batch.
+    """
+    return df.hint("rebalance", column)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -105,7 +115,7 @@ class Warehouse:
     # fact ------------------------------------------------------------------
     def create_fact(self, fact: DataFrame) -> None:
         """Write a whole fact table, partitioned by batch label."""
-        (fact.select(*[f.name for f in FACT.fields])
+        (for_partitioned_write(fact.select(*[f.name for f in FACT.fields]))
              .write.mode("overwrite").partitionBy("date_str").parquet(self.fact_path))
 
     def read_fact(self, dates: Sequence[str] | None = None) -> DataFrame:
@@ -129,7 +139,7 @@ class Warehouse:
             return
         merged = upsert(self.read_fact(dates), source, FACT_KEYS)
         stage = self.staging("fact")
-        merged.write.mode("overwrite").partitionBy("date_str").parquet(stage)
+        for_partitioned_write(merged).write.mode("overwrite").partitionBy("date_str").parquet(stage)
         staged = self.spark.read.schema(FACT).parquet(stage).select(*[f.name for f in FACT.fields])
         if before_publish is not None:
             before_publish()
@@ -200,9 +210,19 @@ class Warehouse:
 
     def write_quality(self, name: str, df: DataFrame) -> None:
         """Write a per-batch quality output, replacing only its batches' partitions."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (for_partitioned_write(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("date_str").parquet(self.path("quality", name)))
 
-    def read_quality(self, name: str) -> DataFrame:
-        return (self.spark.read.option("basePath", self.path("quality", name))
-                .parquet(self.path("quality", name)))
+    def read_quality(self, name: str, schema: T.StructType) -> DataFrame:
+        """A quality output read back with its declared schema (batch labels stay text)."""
+        return self.spark.read.schema(schema).parquet(self.path("quality", name))
+
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Write an intermediate result and read it back, cutting its lineage.
+
+        Later steps reuse the written rows instead of recomputing them, and a
+        lost executor only loses work since the stage was written.
+        """
+        path = self.staging(name)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
