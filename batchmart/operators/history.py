@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchmart.functions import OPEN_END, null_safe_differs, plain_differs
+from batchmart.operators.joins import salted_join
 
 
 def is_open(valid_to: str = "valid_to") -> Column:
@@ -60,14 +61,13 @@ def attach_as_of(facts: DataFrame, dim: DataFrame, key: str, day_col: str,
 
     The equi-join on the key carries the range condition
     ``valid_from <= day < valid_to`` as a join filter, so Spark plans a
-    shuffle (or broadcast) hash/sort-merge join rather than a cross product.
+    hash or sort-merge join rather than a cross product; hot keys on the
+    fact side are salted (see ``joins.salted_join``).
     """
     versions = dim.filter(F.col(key).isNotNull()).select(
-        F.col(key).alias("_k"), *[F.col(c).alias("_v_" + c) for c in version_cols])
-    cond = ((facts[key] == versions["_k"])
-            & (versions["_v_valid_from"] <= facts[day_col])
-            & (facts[day_col] < versions["_v_valid_to"]))
-    joined = facts.join(versions, cond, "left")
+        F.col(key), *[F.col(c).alias("_v_" + c) for c in version_cols])
+    cond = (F.col("_v_valid_from") <= F.col(day_col)) & (F.col(day_col) < F.col("_v_valid_to"))
+    joined = salted_join(facts, versions, [key], "left", condition=cond)
     return joined.select(*facts.columns, *[F.col("_v_" + c).alias(c) for c in version_cols])
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from batchmart.operators.joins import salted_join
+
 
 def row_count(bookings: DataFrame, customers: DataFrame) -> DataFrame:
     """Rows per batch of each feed plus the exact Hotel and Flight segments.
@@ -101,10 +103,11 @@ def orphans(bookings: DataFrame, customers: DataFrame, dim_keys: DataFrame) -> D
     """Bookings with a NULL customer or none in the same batch's customers.
 
     ``in_dimension`` tells whether the customer has any dimension row. The
-    anti-join keeps one row per booking; repeated bookings repeat.
+    anti-join keeps one row per booking (repeated bookings repeat) and is
+    salted on hot keys, since one customer may hold a large share of rows.
     """
     keys = customers.filter(F.col("customer_id").isNotNull()).select("customer_id", "date_str").distinct()
-    lost = bookings.join(keys, ["customer_id", "date_str"], "left_anti")
+    lost = salted_join(bookings, keys, ["customer_id", "date_str"], "left_anti")
     known = (dim_keys.filter(F.col("customer_id").isNotNull()).distinct()
                      .withColumn("in_dimension", F.lit(True)))
     return (lost.join(known, "customer_id", "left")

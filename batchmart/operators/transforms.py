@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchmart.functions import OPEN_END, batch_label, parse_day
+from batchmart.operators.joins import salted_join
 from batchmart.schemas import BOOKING_COLUMNS, FACT_KEYS
 
 
@@ -143,16 +144,15 @@ def enrich(bookings: DataFrame, customers: DataFrame) -> DataFrame:
     """Pair each booking with every customer row of the same id and batch.
 
     Bookings without a customer row in their batch (or with a NULL id) are
-    dropped. The customer side is small per key while one booking key may be
-    hot; AQE's skew-join handling splits such a partition at run time.
+    dropped. One customer may hold a large share of the bookings, so the join
+    is salted on hot (customer, batch) keys (see ``joins.salted_join``).
     """
     cust = customers.select(
         "customer_id", "date_str", "customer_name", "customer_address", "phone_number", "email",
         parse_day("valid_from").alias("valid_from"), parse_day("valid_to").alias("valid_to"))
-    return (bookings.select(*BOOKING_COLUMNS, "date_str")
-                    .join(cust, ["customer_id", "date_str"], "inner")
-                    .select(*BOOKING_COLUMNS, "date_str", "customer_name", "customer_address",
-                            "phone_number", "email", "valid_from", "valid_to"))
+    return (salted_join(bookings.select(*BOOKING_COLUMNS, "date_str"), cust, ["customer_id", "date_str"])
+            .select(*BOOKING_COLUMNS, "date_str", "customer_name", "customer_address",
+                    "phone_number", "email", "valid_from", "valid_to"))
 
 
 def preview(df: DataFrame, order_by: Sequence[str], n: int = 20) -> DataFrame:
