@@ -38,7 +38,7 @@ SELECT *, TIMESTAMP '2025-07-01 00:00:00' AS ingestion_time, {LABEL.format(c='so
 FROM booking_feed
 """
 
-STAMP_AT = datetime.datetime(2025, 7, 1, 0, 0, 0)
+STAMP_AT = datetime.datetime(2025, 7, 1, 0, 0, 0, tzinfo=datetime.timezone.utc)
 
 
 def stamp_ingestion(spark: SparkSession, tables_dir: str,

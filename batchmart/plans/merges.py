@@ -13,7 +13,9 @@ from batchmart.plans.feeds import customers
 from batchmart.plans.quality import QUALITY_GATE_SQL, quality_gate
 from batchmart.plans.sql_snippets import CUSTOMERS, day
 from batchmart.schemas import DIMENSION, FACT_KEYS
+from batchmart.session import fresh_dir
 from batchmart.sources.tables import Tables
+from batchmart.sources.warehouse import Warehouse
 
 SPEC = mg.Scd2Spec()
 DIM_COLUMNS = [f.name for f in DIMENSION.fields]
@@ -28,7 +30,22 @@ UNION ALL SELECT * FROM s
 
 
 def fact_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """fact_prior upserted by key with the aggregate of every batch (no gate)."""
+    """fact_prior upserted by key with the aggregate of every batch (no gate).
+
+    The fact is stored partitioned by batch label; only the partitions of the
+    incoming batches are read, merged and rewritten. Returns the table read back.
+    """
+    t = Tables(spark, tables_dir)
+    wh = Warehouse(spark, fresh_dir(spark, "fact-upsert"))
+    wh.initialize(t.fact_prior, None, None)
+    source = wh.stage(booking_fact(spark, tables_dir), "fact-source")
+    dates = [r[0] for r in source.select("date_str").distinct().collect()]
+    wh.upsert_fact(source, dates)
+    return wh.read_fact()
+
+
+def upsert_in_memory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same upsert as one lazy plan, without storage (for inspection)."""
     return mg.upsert(Tables(spark, tables_dir).fact_prior, booking_fact(spark, tables_dir), FACT_KEYS)
 
 
@@ -82,9 +99,17 @@ SCD2_COMPLETE_SQL = _SINGLE_SQL.replace("@CHANGED@", _SAFE).replace(
     "@INSERTED@", _UNMATCHED + "\nUNION ALL\n" + _CHANGED_NEW)
 
 
+def written_version(spark: SparkSession, merged: DataFrame, name: str) -> DataFrame:
+    """Write a merged dimension as a new snapshot and return it read back."""
+    wh = Warehouse(spark, fresh_dir(spark, name))
+    version = wh.write_dimension(merged, wh.new_dimension_version(1))
+    return wh.read_dimension(version)
+
+
 def _single_batch(spark: SparkSession, tables_dir: str, mode: str, batch: str) -> DataFrame:
     incoming = incoming_versions(spark, tables_dir).filter(F.col("date_str") == F.lit(batch))
-    return merge_batches(Tables(spark, tables_dir).customer_dim, incoming, mode).select(*DIM_COLUMNS)
+    merged = merge_batches(Tables(spark, tables_dir).customer_dim, incoming, mode)
+    return written_version(spark, merged, f"scd2-{mode}").select(*DIM_COLUMNS)
 
 
 def scd2_close_only(spark: SparkSession, tables_dir: str, batch: str = SINGLE_BATCH) -> DataFrame:
@@ -110,13 +135,19 @@ def backfill(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
 
 
 def scd2_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Complete SCD2 merge applied batch after batch over the whole window."""
-    return backfill(spark, tables_dir, mg.COMPLETE).select(*DIM_COLUMNS)
+    """Complete SCD2 merge applied batch after batch over the whole window.
+
+    The written snapshot carries each row's ``added_in`` / ``closed_in``
+    batch, so the version after every batch can be read back from it.
+    """
+    merged = backfill(spark, tables_dir, mg.COMPLETE)
+    return written_version(spark, merged, "scd2-backfill").select(*DIM_COLUMNS)
 
 
 def scd2_backfill_close_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The reference close-only merge applied batch after batch, as the daily load does."""
-    return backfill(spark, tables_dir, mg.CLOSE_ONLY).select(*DIM_COLUMNS)
+    merged = backfill(spark, tables_dir, mg.CLOSE_ONLY)
+    return written_version(spark, merged, "scd2-backfill-close-only").select(*DIM_COLUMNS)
 
 
 CHECK_ROW_GROWTH_SQL = f"""

@@ -11,7 +11,9 @@ from batchmart.operators import quality as q
 from batchmart.plans.feeds import bookings, customers
 from batchmart.plans.sql_snippets import BOOKINGS, CUSTOMERS, FEED_FILES, day
 from batchmart.rules import BOOKING_RULES, CUSTOMER_RULES
+from batchmart.session import fresh_dir
 from batchmart.sources.tables import Tables
+from batchmart.sources.warehouse import Warehouse
 
 
 def customers_checked(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,8 +113,11 @@ SELECT date_str, feed, ordinal, rule, column_name, violations, total, passed, me
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All 19 checks of every expected batch with violations, totals and messages."""
-    return q.report(evaluated(spark, tables_dir))
+    """All 19 checks of every expected batch, written per batch and read back."""
+    wh = Warehouse(spark, fresh_dir(spark, "quality-report"))
+    report = q.report(evaluated(spark, tables_dir))
+    wh.write_quality("report", report)
+    return wh.read_quality("report", report.schema).select(*q.REPORT_COLUMNS)
 
 
 QUALITY_GATE_SQL = f"""
@@ -252,10 +257,13 @@ FROM (SELECT *, unnest(['customer_name', 'customer_address', 'email', 'valid_fro
 
 
 def violating_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every feed row that breaks a row-level rule, with the rule and column."""
+    """Every feed row that breaks a row-level rule, written per batch and read back."""
     b = q.violations(bookings(spark, tables_dir), BOOKING_RULES, "booking_id")
     c = q.violations(customers_checked(spark, tables_dir), CUSTOMER_RULES, "customer_id")
-    return b.unionByName(c)
+    rows = b.unionByName(c)
+    wh = Warehouse(spark, fresh_dir(spark, "violations"))
+    wh.write_quality("violations", rows)
+    return wh.read_quality("violations", rows.schema).select(*rows.columns)
 
 
 QUARANTINE_REJECTED_BATCHES_SQL = f"""
@@ -273,7 +281,10 @@ def quarantine_rejected_batches(spark: SparkSession, tables_dir: str) -> DataFra
     """Feed files of batches the gate rejects, with their row counts and reason."""
     t = Tables(spark, tables_dir)
     rejected = quality_gate(spark, tables_dir).filter(~F.col("passed"))
-    return quarantine(arr.feed_files(t.file_arrivals), rejected, t.booking_feed, t.customer_feed)
+    listed = quarantine(arr.feed_files(t.file_arrivals), rejected, t.booking_feed, t.customer_feed)
+    wh = Warehouse(spark, fresh_dir(spark, "quarantine"))
+    wh.write_quality("quarantine", listed)
+    return wh.read_quality("quarantine", listed.schema).select(*listed.columns)
 
 
 def quarantine(files: DataFrame, rejected: DataFrame, booking_feed: DataFrame,
