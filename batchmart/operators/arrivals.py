@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchmart.functions import batch_label, feed_file_kind, landing_feed
+from batchmart.functions import batch_label, feed_file_kind, landing_feed, parse_day
 
 FEEDS = ("bookings", "customers")
 
@@ -141,3 +141,19 @@ def reuploads(arrivals: DataFrame) -> DataFrame:
                          F.max("event_time").alias("last_event_time"),
                          latest.alias("last_etag"))
                     .filter(F.col("uploads") > 1))
+
+
+def lateness(arrivals: DataFrame, grace_hours: float = 24.0) -> DataFrame:
+    """How long after its batch day each feed file first landed.
+
+    The batch day ends at midnight after ``date_str``; ``hours_late`` counts
+    hours from then to the file's first notification. A file is late when
+    that exceeds ``grace_hours``. Labels that are not dates give NULLs.
+    """
+    notes = feed_notifications(arrivals)
+    first = notes.groupBy("object_key", "date_str", "feed").agg(F.min("event_time").alias("first_event_time"))
+    day_end = F.date_add(parse_day("date_str"), 1).cast("timestamp")
+    hours = (F.unix_micros("first_event_time") - F.unix_micros(day_end)) / F.lit(3_600_000_000)
+    return first.select("object_key", "date_str", "feed", "first_event_time",
+                        hours.cast("double").alias("hours_late"),
+                        (hours > F.lit(grace_hours)).alias("late"))

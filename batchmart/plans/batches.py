@@ -128,3 +128,28 @@ FROM n JOIN g USING (date_str)
 def arrival_trigger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed-file notification: whether the load would launch for its batch."""
     return arr.launches(Tables(spark, tables_dir).file_arrivals)
+
+
+LATE_FILES_SQL = """
+WITH n AS (
+  SELECT object_key, replace(split_part(object_key, '_', -1), '.csv', '') AS date_str,
+         CASE WHEN regexp_matches(split_part(object_key, '/', -1), '^bookings_.*\\.csv$') THEN 'bookings'
+              ELSE 'customers' END AS feed,
+         MIN(event_time) AS first_event_time
+  FROM file_arrivals
+  WHERE regexp_matches(split_part(object_key, '/', -1), '^(bookings|customers)_.*\\.csv$')
+  GROUP BY ALL
+), d AS (
+  SELECT *, CASE WHEN regexp_matches(date_str, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+                 THEN TRY_CAST(date_str AS DATE) END AS day FROM n
+)
+SELECT object_key, date_str, feed, first_event_time,
+       CAST(epoch_us(first_event_time) - epoch_us(CAST(day + 1 AS TIMESTAMPTZ)) AS DOUBLE) / 3600000000 AS hours_late,
+       (epoch_us(first_event_time) - epoch_us(CAST(day + 1 AS TIMESTAMPTZ))) / 3600000000 > 24 AS late
+FROM d
+"""
+
+
+def late_files(spark: SparkSession, tables_dir: str, grace_hours: float = 24.0) -> DataFrame:
+    """Feed files that first landed more than ``grace_hours`` after their batch day ended."""
+    return arr.lateness(Tables(spark, tables_dir).file_arrivals, grace_hours)

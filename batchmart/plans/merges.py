@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchmart.functions import parse_day
@@ -175,3 +175,29 @@ def feed_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mg.change_log(customers(spark, tables_dir), "customer_id", "date_str",
                          ["customer_name", "customer_address", "phone_number", "email", "valid_from"])
 
+
+
+def backfill_changes(spark: SparkSession, tables_dir: str, mode: str = mg.CLOSE_ONLY) -> DataFrame:
+    """Per applied batch: versions inserted, versions closed and open rows after it.
+
+    Read from the lineage columns of the backfilled dimension (``added_in``,
+    ``closed_in``), so one fold yields the audit of every batch. The running
+    open count is a window over one row per batch.
+    """
+    merged = backfill(spark, tables_dir, mode)
+    initial_open = merged.filter(F.col("added_in").isNull()).agg(
+        F.count_if((F.col("valid_to") == F.lit(mg.OPEN_END)) | F.col("closed_in").isNotNull()).alias("n"))
+    inserted = (merged.filter(F.col("added_in").isNotNull())
+                .groupBy(F.col("added_in").alias("date_str")).agg(F.count(F.lit(1)).alias("inserted")))
+    closed = (merged.filter(F.col("closed_in").isNotNull())
+              .groupBy(F.col("closed_in").alias("date_str")).agg(F.count(F.lit(1)).alias("closed")))
+    batches = admission.loadable(spark, tables_dir)
+    zero = F.lit(0).cast("bigint")
+    per = (batches.join(inserted, "date_str", "left").join(closed, "date_str", "left")
+                  .select("date_str", F.coalesce("inserted", zero).alias("inserted"),
+                          F.coalesce("closed", zero).alias("closed")))
+    w = Window.orderBy("date_str").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (per.crossJoin(F.broadcast(initial_open))
+               .select("date_str", "inserted", "closed",
+                       (F.col("n") + F.sum(F.col("inserted") - F.col("closed")).over(w)).cast("bigint")
+                       .alias("open_after")))

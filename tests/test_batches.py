@@ -29,3 +29,7 @@ def test_reprocess_forces_ledger_dates_back(spark, medium_dir):
     plain = {r.date_str for r in bt.pending_batches(spark, medium_dir).collect()}
     forced = {r.date_str for r in bt.pending_batches(spark, medium_dir, ["2025-05-02", "2025-05-03"]).collect()}
     assert forced - plain == {"2025-05-02", "2025-05-03"}
+
+
+def test_late_files(spark, medium_dir):
+    assert_same_rows(bt.late_files(spark, medium_dir), medium_dir, bt.LATE_FILES_SQL)

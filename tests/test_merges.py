@@ -139,3 +139,13 @@ def test_version_after_reads_each_intermediate_version(spark):
     after_b1 = _sorted(tuple(r) for r in mg.version_after(merged, ["b1"]).collect())
     assert after_b1 == [(1, "Ann", "A St", "555", "a@x", D1, D2), (1, "Ann B", "A St", "555", "a@x", D2, OPEN)]
     assert len(mg.version_after(merged, None).collect()) == 3
+
+
+def test_backfill_changes_add_up(spark, medium_dir):
+    """Per-batch inserts and closes add up to the backfilled dimension."""
+    from batchmart.sources.tables import Tables
+    changes = m.backfill_changes(spark, medium_dir).orderBy("date_str").collect()
+    final = m.scd2_backfill_close_only(spark, medium_dir)
+    initial = Tables(spark, medium_dir).customer_dim
+    assert sum(r.inserted for r in changes) == final.count() - initial.count()
+    assert changes[-1].open_after == final.filter(final.valid_to == OPEN).count()
