@@ -14,7 +14,7 @@ versions never change and bypass the shuffle entirely.
 Within one step (one batch) incoming rows apply as a set, as in a MERGE:
 
 * no open version for the key: every incoming row is inserted open;
-* ``close_only`` (the reference load): an open version that differs from an
+* ``close_only`` (the daily load's merge): an open version that differs from an
   incoming row by plain inequality (a comparison with NULL is no difference)
   is closed at that row's ``valid_from``; nothing is inserted for the key;
 * ``complete``: an open version identical (NULL-safe) to some incoming row

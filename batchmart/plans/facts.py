@@ -9,7 +9,7 @@ from batchmart.operators import transforms as tr
 from batchmart.plans.feeds import bookings, customers
 from batchmart.schemas import FACT_KEYS
 
-# Reference SQL for the fact aggregate, over views named like the tables.
+# SQL stating the fact aggregate, over views named like the tables.
 BOOKING_FACT_SQL = """
 WITH b AS (
   SELECT *, replace(split_part(source_file, '_', -1), '.csv', '') AS date_str FROM booking_feed

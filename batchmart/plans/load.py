@@ -103,7 +103,7 @@ def run_load(spark: SparkSession, tables_dir: str, warehouse: Warehouse,
     """Run the load over every landed batch and return one status row per batch.
 
     ``reprocess`` names batches to load again although the ledger lists
-    them. ``mode`` is the SCD2 merge (close-only as the reference load, or
+    them. ``mode`` is the SCD2 merge (close-only, the load's default, or
     complete). ``on_step`` is called with the name of each step before it
     runs ('fact', 'fact:publish', 'dimension', 'growth', 'ledger',
     'ledger:verify'), for progress reporting.
@@ -240,7 +240,7 @@ def reprocess_batch(spark: SparkSession, tables_dir: str, reprocess: Sequence[st
     return wh.read_fact(list(reprocess))
 
 
-# Reference SQL of the load's outputs over the input tables.
+# SQL stating the load's outputs over the input tables.
 _STATUS_CORE_SQL = """
 WITH g AS ({gate}), p AS ({paired}), d AS ({summary}),
 s AS (

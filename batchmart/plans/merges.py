@@ -93,7 +93,7 @@ _UNMATCHED = ("SELECT customer_id, customer_name, customer_address, phone_number
 _CHANGED_NEW = ("SELECT DISTINCT customer_id, s_name, s_address, s_phone, s_email, new_from, DATE '9999-12-31' FROM m "
                 "WHERE matched AND changed AND customer_id NOT IN (SELECT customer_id FROM m WHERE matched AND NOT changed)")
 
-# Reference SQL for one batch with unique keys (the MERGE the close-only load runs).
+# SQL stating one batch's merge when its keys are unique (a single MERGE).
 SCD2_CLOSE_ONLY_SQL = _SINGLE_SQL.replace("@CHANGED@", _PLAIN).replace("@INSERTED@", _UNMATCHED)
 SCD2_COMPLETE_SQL = _SINGLE_SQL.replace("@CHANGED@", _SAFE).replace(
     "@INSERTED@", _UNMATCHED + "\nUNION ALL\n" + _CHANGED_NEW)
@@ -113,7 +113,7 @@ def _single_batch(spark: SparkSession, tables_dir: str, mode: str, batch: str) -
 
 
 def scd2_close_only(spark: SparkSession, tables_dir: str, batch: str = SINGLE_BATCH) -> DataFrame:
-    """The reference merge of one batch: close changed versions, insert unknown keys."""
+    """Close-only merge of one batch: close changed versions, insert unknown keys only."""
     return _single_batch(spark, tables_dir, mg.CLOSE_ONLY, batch)
 
 
@@ -145,7 +145,7 @@ def scd2_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scd2_backfill_close_only(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The reference close-only merge applied batch after batch, as the daily load does."""
+    """The close-only merge applied batch after batch, as the daily load does."""
     merged = backfill(spark, tables_dir, mg.CLOSE_ONLY)
     return written_version(spark, merged, "scd2-backfill-close-only").select(*DIM_COLUMNS)
 

@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL written beside each job.
+"""Shared fragments of the SQL written beside each job to state its result.
 
 The fragments use functions common to Spark SQL and DuckDB where possible;
 each job's SQL constant states what that job returns over views named like

@@ -7,7 +7,7 @@ import pytest
 
 from batchmart.operators import merge as mg
 from batchmart.plans import merges as m
-from tests import reference_fold as ref
+from tests import sequential_fold as ref
 from tests.conftest import assert_same_rows, duck_rows, spark_rows
 
 OPEN = datetime.date(9999, 12, 31)
