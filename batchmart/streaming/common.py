@@ -13,13 +13,25 @@ from batchmart.sources.warehouse import _exists
 
 
 def write_epoch(df: DataFrame, root: str, name: str, epoch: int) -> None:
-    """Write one micro-batch's rows to ``<root>/<name>/epoch=<epoch>`` (replaces a replay)."""
-    df.write.mode("overwrite").parquet(os.path.join(root, name, f"epoch={epoch}"))
+    """Write one micro-batch's rows to ``<root>/<name>/epoch=<epoch>`` (replaces a replay).
+
+    Rows are further partitioned by ``date_str`` when present, so a refresh
+    of a few batch labels prunes to their folders in every epoch instead of
+    scanning all partials written so far.
+    """
+    writer = df.write.mode("overwrite")
+    if "date_str" in df.columns:
+        writer = writer.partitionBy("date_str")
+    writer.parquet(os.path.join(root, name, f"epoch={epoch}"))
 
 
 def read_epochs(spark: SparkSession, root: str, name: str, schema: T.StructType,
                 before: int | None = None) -> DataFrame:
-    """All epochs of a partial table (optionally only those before ``before``)."""
+    """All epochs of a partial table (optionally only those before ``before``).
+
+    The declared schema types ``date_str`` as text, so partition values are
+    never read back as dates.
+    """
     path = os.path.join(root, name)
     if not _exists(spark, path):
         return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("epoch", T.LongType())]))

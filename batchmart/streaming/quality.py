@@ -22,7 +22,7 @@ from batchmart.rules import BOOKING_RULES, CUSTOMER_RULES
 from batchmart.schemas import ARRIVALS, BOOKING_FEED, CUSTOMER_FEED
 from batchmart.streaming.common import read_epochs, run_available, touched, write_epoch
 
-EXPECTED = T.StructType([T.StructField("date_str", T.StringType())])
+EXPECTED = T.StructType([T.StructField("feed", T.StringType()), T.StructField("date_str", T.StringType())])
 KEYS = T.StructType([T.StructField("date_str", T.StringType()), T.StructField("key", T.LongType()),
                      T.StructField("n", T.LongType())])
 REPORT = T.StructType([
@@ -86,7 +86,7 @@ class QualityStream:
         return handle
 
     def _on_arrivals(self, batch: DataFrame, epoch: int) -> None:
-        write_epoch(arr.feed_files(batch).select("date_str").distinct(), self.root, "expected", epoch)
+        write_epoch(arr.feed_files(batch).select("feed", "date_str").distinct(), self.root, "expected", epoch)
         self._refresh(touched(read_epochs(self.spark, self.root, "expected", EXPECTED)
                               .filter(F.col("epoch") == epoch)))
 
