@@ -35,7 +35,7 @@ from batchmart.plans import admission
 from batchmart.plans.feeds import bookings, customers
 from batchmart.plans.quality import customers_checked, evaluated, quarantine
 from batchmart.rules import BOOKING_RULES, CUSTOMER_RULES
-from batchmart.session import fresh_dir
+from batchmart.session import fresh_dir, run_concurrently
 from batchmart.sources.tables import Tables
 from batchmart.sources.warehouse import Warehouse
 
@@ -121,15 +121,17 @@ def run_load(spark: SparkSession, tables_dir: str, warehouse: Warehouse,
     loaded = sorted(r[0] for r in status.filter(F.col("status") == admission.LOADED)
                     .select("date_str").collect())
 
-    # 2. quality outputs and failure events
-    warehouse.write_quality("report", q.report(ev))
-    warehouse.write_quality("violations", q.violations(bookings(spark, tables_dir), BOOKING_RULES, "booking_id")
-                            .unionByName(q.violations(customers_checked(spark, tables_dir),
-                                                      CUSTOMER_RULES, "customer_id")))
+    # 2. quality outputs and failure events: independent writes, run as concurrent jobs
     rejected = gate.filter(~F.col("passed"))
-    warehouse.write_quality("quarantine", quarantine(arr.feed_files(t.file_arrivals), rejected,
-                                                     t.booking_feed, t.customer_feed))
-    warehouse.append_events(failure_events(status, job).withColumn("commit_seq", F.lit(seq).cast("bigint")))
+    violations = (q.violations(bookings(spark, tables_dir), BOOKING_RULES, "booking_id")
+                  .unionByName(q.violations(customers_checked(spark, tables_dir), CUSTOMER_RULES, "customer_id")))
+    listed = quarantine(arr.feed_files(t.file_arrivals), rejected, t.booking_feed, t.customer_feed)
+    events = failure_events(status, job).withColumn("commit_seq", F.lit(seq).cast("bigint"))
+    run_concurrently(
+        lambda: warehouse.write_quality("report", q.report(ev)),
+        lambda: warehouse.write_quality("violations", violations),
+        lambda: warehouse.write_quality("quarantine", listed),
+        lambda: warehouse.append_events(events))
 
     if not loaded:
         return status.withColumn("bookings_dropped", F.lit(None).cast("bigint")).select(*STATUS.names)
@@ -141,8 +143,12 @@ def run_load(spark: SparkSession, tables_dir: str, warehouse: Warehouse,
     # Bookings reduced once per (batch, customer, type) and listings per
     # (customer, batch): the fact, the dropped count and the growth check
     # all read these instead of the raw feeds.
-    groups = warehouse.stage(tr.booking_groups(b), "booking-groups")
-    listings = warehouse.stage(tr.all_listings(c), "listings")
+    groups_df, listings_df = tr.booking_groups(b), tr.all_listings(c)
+    groups_path, listings_path = run_concurrently(
+        lambda: warehouse.stage_path(groups_df, "booking-groups"),
+        lambda: warehouse.stage_path(listings_df, "listings"))
+    groups = spark.read.schema(groups_df.schema).parquet(groups_path)
+    listings = spark.read.schema(listings_df.schema).parquet(listings_path)
 
     # 3. fact
     step("fact")

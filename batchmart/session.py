@@ -61,3 +61,17 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def run_concurrently(*actions, workers: int = 4) -> list:
+    """Run independent Spark actions as concurrent jobs and return their results.
+
+    Each callable submits its own job from a driver thread; Spark schedules
+    their stages side by side, filling executors that a single small job
+    would leave idle. The first failure is raised after all have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(actions)))) as pool:
+        futures = [pool.submit(action) for action in actions]
+    return [f.result() for f in futures]

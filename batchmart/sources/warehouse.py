@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 
 from batchmart.operators.merge import Scd2Spec, upsert, with_lineage
 from batchmart.schemas import DIMENSION, FACT, FACT_KEYS
+from batchmart.session import run_concurrently
 
 LEDGER = T.StructType([
     T.StructField("date_str", T.StringType()),
@@ -101,16 +102,21 @@ class Warehouse:
     # set-up ----------------------------------------------------------------
     def initialize(self, fact: DataFrame | None, dimension: DataFrame | None,
                    ledger: DataFrame | None) -> None:
-        """Write the starting tables of a new deployment (skips existing ones)."""
+        """Write the starting tables of a new deployment (skips existing ones).
+
+        The three tables are independent, so they are written as concurrent jobs.
+        """
+        actions = []
         if fact is not None and not _exists(self.spark, self.fact_path):
-            self.create_fact(fact)
+            actions.append(lambda: self.create_fact(fact))
         if dimension is not None and not _exists(self.spark, self.path("dimension")):
-            self.write_dimension(with_lineage(dimension, SPEC), "v000000-initial")
+            actions.append(lambda: self.write_dimension(with_lineage(dimension, SPEC), "v000000-initial"))
         if ledger is not None and not _exists(self.spark, self.ledger_path):
-            (ledger.select("date_str", "recorded_at",
-                           F.lit(None).cast("bigint").alias("commit_seq"),
-                           F.lit(None).cast("string").alias("dimension"))
-                   .coalesce(1).write.mode("append").parquet(self.ledger_path))
+            actions.append(lambda: (ledger.select("date_str", "recorded_at",
+                                                  F.lit(None).cast("bigint").alias("commit_seq"),
+                                                  F.lit(None).cast("string").alias("dimension"))
+                                    .coalesce(1).write.mode("append").parquet(self.ledger_path)))
+        run_concurrently(*actions)
 
     # fact ------------------------------------------------------------------
     def create_fact(self, fact: DataFrame) -> None:
@@ -217,6 +223,12 @@ class Warehouse:
         """A quality output read back with its declared schema (batch labels stay text)."""
         return self.spark.read.schema(schema).parquet(self.path("quality", name))
 
+    def stage_path(self, df: DataFrame, name: str) -> str:
+        """Write an intermediate result to a new staging folder; return the folder."""
+        path = self.staging(name)
+        df.write.mode("overwrite").parquet(path)
+        return path
+
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         """Write an intermediate result and read it back, cutting its lineage.
 
