@@ -156,8 +156,8 @@ def enrich(bookings: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def preview(df: DataFrame, order_by: Sequence[str], n: int = 20) -> DataFrame:
-    """First ``n`` rows in key order (a top-k sort, not a full sort)."""
-    return df.orderBy(*order_by).limit(n)
+    """First ``n`` rows in ascending key order, NULLs last (a top-k sort, not a full sort)."""
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in order_by]).limit(n)
 
 
 def open_versions(customers: DataFrame) -> DataFrame:

@@ -105,7 +105,7 @@ def customer_net_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 PREVIEW_SQL = f"""
 WITH f AS ({BOOKING_FACT_SQL})
-SELECT * FROM f ORDER BY booking_type, customer_id, date_str LIMIT 20
+SELECT * FROM f ORDER BY booking_type NULLS LAST, customer_id NULLS LAST, date_str NULLS LAST LIMIT 20
 """
 
 

@@ -307,7 +307,10 @@ FROM st WHERE status <> 'loaded'
 """
 
 _REPROCESS_SQL_CORE = """
-WITH s AS (SELECT * FROM ({fact}) f WHERE date_str IN ('2025-05-02', '2025-05-03')),
+WITH g AS ({gate}), p AS ({paired}),
+ok AS (SELECT p.date_str FROM p JOIN g ON p.date_str = g.date_str
+       WHERE p.ready AND g.passed AND p.date_str IN ('2025-05-02', '2025-05-03')),
+s AS (SELECT * FROM ({fact}) f WHERE date_str IN (SELECT date_str FROM ok)),
 t AS (SELECT * FROM fact_prior WHERE date_str IN ('2025-05-02', '2025-05-03'))
 SELECT t.* FROM t
 WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.booking_type IS NOT DISTINCT FROM t.booking_type
@@ -317,9 +320,10 @@ UNION ALL SELECT * FROM s
 
 
 def _reprocess_sql() -> str:
+    from batchmart.plans.batches import PAIRED_BATCHES_SQL
     from batchmart.plans.facts import BOOKING_FACT_SQL
-    return _REPROCESS_SQL_CORE.format(fact=BOOKING_FACT_SQL)
+    from batchmart.plans.quality import QUALITY_GATE_SQL
+    return _REPROCESS_SQL_CORE.format(gate=QUALITY_GATE_SQL, paired=PAIRED_BATCHES_SQL, fact=BOOKING_FACT_SQL)
 
 
-# Valid when both reprocessed batches pass the gate, as they do in the given tables.
 REPROCESS_BATCH_SQL = _reprocess_sql()
