@@ -33,6 +33,7 @@ from batchmart.operators import quality as q
 from batchmart.operators import transforms as tr
 from batchmart.plans import admission
 from batchmart.plans.feeds import bookings, customers
+from batchmart.plans.merges import growth_events
 from batchmart.plans.quality import customers_checked, evaluated, quarantine
 from batchmart.rules import BOOKING_RULES, CUSTOMER_RULES
 from batchmart.session import fresh_dir, run_concurrently
@@ -169,13 +170,7 @@ def run_load(spark: SparkSession, tables_dir: str, warehouse: Warehouse,
         raise
     step("growth")
     growth = growth_per_batch(base.count(), warehouse.read_dimension(version), listings, loaded)
-    anomalies = growth.filter(F.col("anomaly")).select(
-        F.lit(job).alias("job_name"), "date_str", F.lit("row_count_anomaly").alias("event_type"),
-        F.to_json(F.struct(F.lit(job).alias("job_name"), "date_str",
-                           F.col("rows_before").alias("row_count_before"),
-                           F.col("rows_after").alias("row_count_after"),
-                           (F.col("rows_before") + F.col("incoming")).alias("expected_max")))
-        .alias("detail"), F.lit(seq).cast("bigint").alias("commit_seq"))
+    anomalies = growth_events(growth, job).withColumn("commit_seq", F.lit(seq).cast("bigint"))
     warehouse.append_events(anomalies)
     dropped = tr.dropped_from_groups(groups, listings)
     result = warehouse.stage(

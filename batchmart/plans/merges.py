@@ -163,11 +163,29 @@ FROM c, b GROUP BY date_str, b.n
 """
 
 
+def growth_events(growth: DataFrame, job: str = "booking_load") -> DataFrame:
+    """A non-fatal ``row_count_anomaly`` event for every batch whose merge grew too much."""
+    detail = F.to_json(F.struct(F.lit(job).alias("job_name"), "date_str",
+                                F.col("rows_before").alias("row_count_before"),
+                                F.col("rows_after").alias("row_count_after"),
+                                (F.col("rows_before") + F.col("incoming")).alias("expected_max")))
+    return growth.filter(F.col("anomaly")).select(
+        F.lit(job).alias("job_name"), "date_str", F.lit("row_count_anomaly").alias("event_type"),
+        detail.alias("detail"), F.lit(None).cast("bigint").alias("commit_seq"))
+
+
 def check_row_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per passing batch merged alone: rows before, incoming, after, and the warning."""
+    """Per passing batch merged alone: rows before, incoming, after, and the warning.
+
+    The per-batch counts are staged once; anomalies become audit events.
+    """
     passing = quality_gate(spark, tables_dir).filter(F.col("passed")).select("date_str")
     incoming = incoming_versions(spark, tables_dir).join(passing, "date_str", "left_semi")
-    return mg.independent_growth(Tables(spark, tables_dir).customer_dim, incoming, "date_str", SPEC)
+    wh = Warehouse(spark, fresh_dir(spark, "row-growth"))
+    growth = wh.stage(mg.independent_growth(Tables(spark, tables_dir).customer_dim, incoming, "date_str", SPEC),
+                      "growth")
+    wh.append_events(growth_events(growth))
+    return growth
 
 
 def feed_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -67,3 +67,22 @@ def test_restart_after_each_stop_matches_uninterrupted(spark, medium_dir):
     assert_same_rows(wh.read_fact(), medium_dir, load.DAILY_LOAD_FACT_TABLE_SQL)
     dim = wh.read_dimension(wh.current_dimension_version()).select(*DIM_COLUMNS)
     assert spark_rows(dim) == spark_rows(scd2_backfill_close_only(spark, medium_dir))
+
+
+def test_growth_anomaly_raises_an_event(spark):
+    """Made-up snapshot: batch b1 added three versions from one incoming row."""
+    import datetime
+    from batchmart.plans.merges import growth_events
+    d, open_end = datetime.date(2024, 1, 1), datetime.date(9999, 12, 31)
+    merged = spark.createDataFrame(
+        [(1, "A", "x", None, "e", d, open_end, None, None)] + [(k, "B", "y", None, "f", d, open_end, "b1", None)
+                                                              for k in (2, 3, 4)],
+        "customer_id long, customer_name string, customer_address string, phone_number string, email string, "
+        "valid_from date, valid_to date, added_in string, closed_in string")
+    listings = spark.createDataFrame([(2, "b1", 1)], "customer_id long, date_str string, listings long")
+    growth = load.growth_per_batch(1, merged, listings, ["b1"]).collect()
+    assert [(r.rows_before, r.incoming, r.rows_after, r.anomaly) for r in growth] == [(1, 1, 4, True)]
+    event = growth_events(spark.createDataFrame(growth)).collect()[0]
+    assert event.event_type == "row_count_anomaly"
+    assert json.loads(event.detail) == {"job_name": "booking_load", "date_str": "b1", "row_count_before": 1,
+                                        "row_count_after": 4, "expected_max": 2}
