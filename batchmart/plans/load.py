@@ -158,18 +158,21 @@ def run_load(spark: SparkSession, tables_dir: str, warehouse: Warehouse,
 
     # 4. dimension
     step("dimension")
-    base = warehouse.read_dimension(warehouse.current_dimension_version())
+    current = warehouse.current_dimension_version()
+    # Only open versions with a key can change; frozen history is not read.
+    active = warehouse.read_dimension(current, active_only=True)
     incoming = c.withColumn("valid_from", parse_day("valid_from"))
     try:
-        merged = mg.scd2_merge(base, incoming, F.col("date_str"), F.col("date_str"), mg.Scd2Spec(), mode)
-        version = warehouse.write_dimension(merged, warehouse.new_dimension_version(seq))
+        merged = mg.scd2_merge(active, incoming, F.col("date_str"), F.col("date_str"), mg.Scd2Spec(), mode)
+        version = warehouse.write_dimension_parts(merged, warehouse.new_dimension_version(seq), base=current)
     except Exception as exc:  # the event carries the error text, then the run fails
         err = spark.createDataFrame([(d, str(exc)[:2000]) for d in loaded], "date_str string, error string")
         warehouse.append_events(err.select(*_event(job, "scd_merge_failure", F.col("error")),
                                            F.lit(seq).cast("bigint").alias("commit_seq")))
         raise
     step("growth")
-    growth = growth_per_batch(base.count(), warehouse.read_dimension(version), listings, loaded)
+    growth = growth_per_batch(warehouse.dimension_rows(current), warehouse.read_dimension(version),
+                              listings, loaded)
     anomalies = growth_events(growth, job).withColumn("commit_seq", F.lit(seq).cast("bigint"))
     warehouse.append_events(anomalies)
     dropped = tr.dropped_from_groups(groups, listings)

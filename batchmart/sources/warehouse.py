@@ -50,6 +50,7 @@ AUDIT = T.StructType([
 ])
 
 SPEC = Scd2Spec()
+INITIAL_VERSION = "v000000-initial"
 DIMENSION_STORED = T.StructType(DIMENSION.fields + [
     T.StructField(SPEC.added_in, T.StringType()),
     T.StructField(SPEC.closed_in, T.StringType()),
@@ -110,7 +111,7 @@ class Warehouse:
         if fact is not None and not _exists(self.spark, self.fact_path):
             actions.append(lambda: self.create_fact(fact))
         if dimension is not None and not _exists(self.spark, self.path("dimension")):
-            actions.append(lambda: self.write_dimension(with_lineage(dimension, SPEC), "v000000-initial"))
+            actions.append(lambda: self.write_dimension(with_lineage(dimension, SPEC), INITIAL_VERSION))
         if ledger is not None and not _exists(self.spark, self.ledger_path):
             actions.append(lambda: (ledger.select("date_str", "recorded_at",
                                                   F.lit(None).cast("bigint").alias("commit_seq"),
@@ -153,27 +154,74 @@ class Warehouse:
                .partitionBy("date_str").parquet(self.fact_path))
 
     # dimension -------------------------------------------------------------
-    def write_dimension(self, dim: DataFrame, version: str) -> str:
-        """Write one immutable dimension snapshot and return its folder name."""
-        dim.select(*[f.name for f in DIMENSION_STORED.fields]).write.mode("overwrite").parquet(
-            self.path("dimension", version))
+    #
+    # A dimension version is a manifest of parts. "Frozen" parts hold rows
+    # that can never change again (closed versions and rows with a NULL key);
+    # the single "active" part holds the open versions with a key. A new
+    # version reuses the frozen parts of its base, adds one frozen part with
+    # the rows frozen by this merge, and rewrites only the active part, so
+    # the cost of a load follows the open rows and the batch, not the history.
+
+    def _manifest_path(self, version: str) -> str:
+        return self.path("dimension", "_manifests", version)
+
+    def write_dimension_parts(self, dim: DataFrame, version: str, base: str | None = None) -> str:
+        """Write a version from the rows a merge produced on top of ``base``.
+
+        ``dim`` holds the new active rows and the newly frozen rows; one
+        write splits them into the version's two parts. The frozen parts of
+        ``base`` are carried over by reference. The manifest is written last,
+        so a version is visible only when complete.
+        """
+        inherited = [p for p in self.dimension_parts(base) if p[0] == "frozen"] if base else []
+        folder = self.path("dimension", version)
+        active = F.coalesce((F.col("valid_to") == F.lit(SPEC.open_end)) & F.col(SPEC.key).isNotNull(),
+                            F.lit(False))
+        (dim.select(*DIMENSION_STORED.names,
+                    F.when(active, F.lit("active")).otherwise(F.lit("frozen")).alias("part"))
+            .write.mode("overwrite").partitionBy("part").parquet(folder))
+        counts = {r[0]: r[1] for r in self.spark.read.parquet(folder).groupBy("part").count().collect()}
+        parts = inherited + [(kind, os.path.join(folder, f"part={kind}"), counts.get(kind, 0))
+                             for kind in ("frozen", "active")]
+        manifest = self.spark.createDataFrame(parts, "kind string, path string, rows long")
+        manifest.coalesce(1).write.mode("overwrite").parquet(self._manifest_path(version))
         return version
 
+    def write_dimension(self, dim: DataFrame, version: str) -> str:
+        """Write a whole dimension as a version with no base."""
+        return self.write_dimension_parts(dim, version)
+
+    def dimension_parts(self, version: str) -> list[tuple[str, str, int]]:
+        """(kind, path, rows) of every part of a version (a few rows of metadata)."""
+        rows = self.spark.read.parquet(self._manifest_path(version)).collect()
+        return [(r.kind, r.path, r.rows) for r in rows]
+
+    def dimension_rows(self, version: str) -> int:
+        """Row count of a version, from its manifest."""
+        return sum(p[2] for p in self.dimension_parts(version))
+
     def new_dimension_version(self, seq: int) -> str:
         return f"v{seq:06d}-{uuid.uuid4().hex[:8]}"
 
-    def read_dimension(self, version: str) -> DataFrame:
-        return self.spark.read.schema(DIMENSION_STORED).parquet(self.path("dimension", version))
+    def read_dimension(self, version: str, active_only: bool = False) -> DataFrame:
+        """A dimension version (all parts, or only its open versions with a key).
+
+        A part with no rows has no folder, so only parts holding rows are read.
+        """
+        paths = [p[1] for p in self.dimension_parts(version)
+                 if (p[0] == "active" or not active_only) and p[2] > 0]
+        if not paths:
+            return self.spark.createDataFrame([], DIMENSION_STORED)
+        return self.spark.read.schema(DIMENSION_STORED).parquet(*paths)
 
     def current_dimension_version(self) -> str | None:
-        """The snapshot named by the latest committed ledger row."""
+        """The version named by the latest committed ledger row, else the initial one."""
+        initial = INITIAL_VERSION if _exists(self.spark, self._manifest_path(INITIAL_VERSION)) else None
         if not _exists(self.spark, self.ledger_path):
-            return "v000000-initial" if _exists(self.spark, self.path("dimension", "v000000-initial")) else None
+            return initial
         row = (self.read_ledger().filter(F.col("dimension").isNotNull())
                .orderBy(F.col("commit_seq").desc()).select("dimension").first())
-        if row is not None:
-            return row[0]
-        return "v000000-initial" if _exists(self.spark, self.path("dimension", "v000000-initial")) else None
+        return row[0] if row is not None else initial
 
     # ledger ----------------------------------------------------------------
     def read_ledger(self) -> DataFrame:
