@@ -26,7 +26,7 @@ import os
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,6 +80,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._manifests: dict[str, list[tuple[str, str, int]]] = {}
 
     # paths -----------------------------------------------------------------
     def path(self, *parts: str) -> str:
@@ -177,14 +178,18 @@ class Warehouse:
         folder = self.path("dimension", version)
         active = F.coalesce((F.col("valid_to") == F.lit(SPEC.open_end)) & F.col(SPEC.key).isNotNull(),
                             F.lit(False))
-        (dim.select(*DIMENSION_STORED.names,
-                    F.when(active, F.lit("active")).otherwise(F.lit("frozen")).alias("part"))
-            .write.mode("overwrite").partitionBy("part").parquet(folder))
-        counts = {r[0]: r[1] for r in self.spark.read.parquet(folder).groupBy("part").count().collect()}
-        parts = inherited + [(kind, os.path.join(folder, f"part={kind}"), counts.get(kind, 0))
+        # Part sizes are observed during the write itself, without another job.
+        sizes = Observation(f"dimension-{version}")
+        rows = dim.select(*DIMENSION_STORED.names,
+                          F.when(active, F.lit("active")).otherwise(F.lit("frozen")).alias("part"))
+        (rows.observe(sizes, F.count_if(active).alias("active"), F.count_if(~active).alias("frozen"))
+             .write.mode("overwrite").partitionBy("part").parquet(folder))
+        counts = sizes.get
+        parts = inherited + [(kind, os.path.join(folder, f"part={kind}"), int(counts.get(kind) or 0))
                              for kind in ("frozen", "active")]
         manifest = self.spark.createDataFrame(parts, "kind string, path string, rows long")
         manifest.coalesce(1).write.mode("overwrite").parquet(self._manifest_path(version))
+        self._manifests[version] = parts
         return version
 
     def write_dimension(self, dim: DataFrame, version: str) -> str:
@@ -192,9 +197,14 @@ class Warehouse:
         return self.write_dimension_parts(dim, version)
 
     def dimension_parts(self, version: str) -> list[tuple[str, str, int]]:
-        """(kind, path, rows) of every part of a version (a few rows of metadata)."""
-        rows = self.spark.read.parquet(self._manifest_path(version)).collect()
-        return [(r.kind, r.path, r.rows) for r in rows]
+        """(kind, path, rows) of every part of a version (a few rows of metadata).
+
+        Manifests never change once written, so each is read at most once.
+        """
+        if version not in self._manifests:
+            rows = self.spark.read.parquet(self._manifest_path(version)).collect()
+            self._manifests[version] = [(r.kind, r.path, r.rows) for r in rows]
+        return self._manifests[version]
 
     def dimension_rows(self, version: str) -> int:
         """Row count of a version, from its manifest."""
