@@ -86,3 +86,13 @@ def test_growth_anomaly_raises_an_event(spark):
     assert event.event_type == "row_count_anomaly"
     assert json.loads(event.detail) == {"job_name": "booking_load", "date_str": "b1", "row_count_before": 1,
                                         "row_count_after": 4, "expected_max": 2}
+
+
+def test_dimension_manifest_counts_match_the_rows(spark, loaded):
+    wh, _ = loaded
+    version = wh.current_dimension_version()
+    kinds = {p[0] for p in wh.dimension_parts(version)}
+    assert kinds == {"active", "frozen"}
+    assert wh.dimension_rows(version) == wh.read_dimension(version).count()
+    active = wh.read_dimension(version, active_only=True)
+    assert active.filter("valid_to <> date'9999-12-31' or customer_id is null").count() == 0
