@@ -8,9 +8,10 @@
 2. quality outputs - the report, violating rows and quarantine list are
    written per batch, and failure events are appended to the audit table;
 3. fact - the loaded batches' aggregate is upserted into their partitions;
-4. dimension - the loaded batches are folded into the committed snapshot in
-   ascending batch order and written as a new snapshot; a row-growth check
-   runs for each batch and anomalies become events;
+4. dimension - the loaded batches are folded into the open versions of the
+   committed dimension in ascending batch order and written as a new version
+   (history parts are reused, not rewritten); a row-growth check runs for
+   each batch and anomalies become events;
 5. ledger - one row per loaded batch is appended, naming the new snapshot,
    and read back; a missing row raises after a ``checkpoint_failure`` event.
 
@@ -73,21 +74,31 @@ def failure_events(status: DataFrame, job: str = JOB_NAME) -> DataFrame:
     return unpaired.unionByName(done).unionByName(rejected)
 
 
-def growth_per_batch(before_rows: int, merged: DataFrame, incoming: DataFrame,
-                     order: Sequence[str], spec: mg.Scd2Spec = mg.Scd2Spec()) -> DataFrame:
-    """Rows before and after each batch's merge, read from the snapshot lineage.
+def added_per_batch(new_rows: DataFrame, base_active: DataFrame, spec: mg.Scd2Spec = mg.Scd2Spec()) -> DataFrame:
+    """Rows each batch added in one merge, from the version's own parts.
 
-    ``incoming`` holds listing counts per (customer, batch), as from
-    ``transforms.all_listings``.
+    Every open row of the base reappears exactly once in the new parts (still
+    open, or now closed), so subtracting the base's open rows by ``added_in``
+    leaves the rows this merge inserted; inherited history is not read.
+    """
+    plus = new_rows.select(F.col(spec.added_in).alias("date_str"), F.lit(1).alias("d"))
+    minus = base_active.select(F.col(spec.added_in).alias("date_str"), F.lit(-1).alias("d"))
+    return (plus.unionByName(minus).filter(F.col("date_str").isNotNull())
+                .groupBy("date_str").agg(F.sum("d").cast("bigint").alias("added")))
+
+
+def growth_per_batch(before_rows: int, added: DataFrame, incoming: DataFrame,
+                     order: Sequence[str]) -> DataFrame:
+    """Rows before and after each batch's merge, in apply order.
 
-    Each merge changes the row count by the rows it inserted (``added_in``),
-    so the counts after every batch are a running sum over the batches in
-    apply order; no intermediate snapshot has to be materialized.
+    ``added`` holds rows inserted per batch (``added_per_batch``) and
+    ``incoming`` listing counts per (customer, batch), as from
+    ``transforms.all_listings``. Each merge changes the row count by the rows
+    it inserted, so the counts after every batch are a running sum over the
+    batches in apply order; no intermediate version has to be materialized.
     """
-    added = merged.filter(F.col(spec.added_in).isNotNull()).groupBy(
-        F.col(spec.added_in).alias("date_str")).agg(F.count(F.lit(1)).alias("added"))
     inc = incoming.groupBy("date_str").agg(F.sum("listings").alias("incoming"))
-    seq = merged.sparkSession.createDataFrame([(d, i) for i, d in enumerate(order)], "date_str string, pos int")
+    seq = added.sparkSession.createDataFrame([(d, i) for i, d in enumerate(order)], "date_str string, pos int")
     w = Window.orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = (seq.join(inc, "date_str", "left").join(added, "date_str", "left")
               .withColumn("rows_after", F.lit(before_rows) + F.sum(F.coalesce("added", F.lit(0))).over(w))
@@ -171,8 +182,8 @@ def run_load(spark: SparkSession, tables_dir: str, warehouse: Warehouse,
                                            F.lit(seq).cast("bigint").alias("commit_seq")))
         raise
     step("growth")
-    growth = growth_per_batch(warehouse.dimension_rows(current), warehouse.read_dimension(version),
-                              listings, loaded)
+    added = added_per_batch(warehouse.read_dimension(version, own_only=True), active)
+    growth = growth_per_batch(warehouse.dimension_rows(current), added, listings, loaded)
     anomalies = growth_events(growth, job).withColumn("commit_seq", F.lit(seq).cast("bigint"))
     warehouse.append_events(anomalies)
     dropped = tr.dropped_from_groups(groups, listings)

@@ -213,13 +213,16 @@ class Warehouse:
     def new_dimension_version(self, seq: int) -> str:
         return f"v{seq:06d}-{uuid.uuid4().hex[:8]}"
 
-    def read_dimension(self, version: str, active_only: bool = False) -> DataFrame:
-        """A dimension version (all parts, or only its open versions with a key).
+    def read_dimension(self, version: str, active_only: bool = False, own_only: bool = False) -> DataFrame:
+        """A dimension version: all parts, only its open versions with a key
+        (``active_only``), or only the parts this version wrote (``own_only``).
 
         A part with no rows has no folder, so only parts holding rows are read.
         """
+        own = self.path("dimension", version) + "/"
         paths = [p[1] for p in self.dimension_parts(version)
-                 if (p[0] == "active" or not active_only) and p[2] > 0]
+                 if (p[0] == "active" or not active_only) and (p[1].startswith(own) or not own_only)
+                 and p[2] > 0]
         if not paths:
             return self.spark.createDataFrame([], DIMENSION_STORED)
         return self.spark.read.schema(DIMENSION_STORED).parquet(*paths)

@@ -80,7 +80,8 @@ def test_growth_anomaly_raises_an_event(spark):
         "customer_id long, customer_name string, customer_address string, phone_number string, email string, "
         "valid_from date, valid_to date, added_in string, closed_in string")
     listings = spark.createDataFrame([(2, "b1", 1)], "customer_id long, date_str string, listings long")
-    growth = load.growth_per_batch(1, merged, listings, ["b1"]).collect()
+    base_active = merged.filter("added_in is null")
+    growth = load.growth_per_batch(1, load.added_per_batch(merged, base_active), listings, ["b1"]).collect()
     assert [(r.rows_before, r.incoming, r.rows_after, r.anomaly) for r in growth] == [(1, 1, 4, True)]
     event = growth_events(spark.createDataFrame(growth)).collect()[0]
     assert event.event_type == "row_count_anomaly"
@@ -96,3 +97,13 @@ def test_dimension_manifest_counts_match_the_rows(spark, loaded):
     assert wh.dimension_rows(version) == wh.read_dimension(version).count()
     active = wh.read_dimension(version, active_only=True)
     assert active.filter("valid_to <> date'9999-12-31' or customer_id is null").count() == 0
+
+
+def test_rows_added_per_batch_add_up_to_the_new_version(spark, loaded):
+    from batchmart.sources.warehouse import INITIAL_VERSION
+    wh, _ = loaded
+    version = wh.current_dimension_version()
+    added = load.added_per_batch(wh.read_dimension(version, own_only=True),
+                                 wh.read_dimension(INITIAL_VERSION, active_only=True)).collect()
+    assert all(r.added >= 0 for r in added)
+    assert wh.dimension_rows(INITIAL_VERSION) + sum(r.added for r in added) == wh.dimension_rows(version)
