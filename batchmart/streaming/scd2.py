@@ -4,9 +4,10 @@ The arrival tracker hands over batches the moment both feeds have landed.
 Each hand-off admits the batches that are not in the ledger and pass the
 quality gate, folds their customer rows into the latest dimension version in
 (ready_at, date_str) order, and writes the result as the version of that
-micro-batch. A late older batch is therefore applied after newer ones, as an
-arrival-driven load applies it. A replayed micro-batch starts again from the
-version of the previous epoch, so it writes the same version.
+micro-batch (history parts are reused, only open versions are rewritten). A
+late older batch is therefore applied after newer ones, as an arrival-driven
+load applies it. A replayed micro-batch starts again from the version of the
+previous epoch, so it writes the same version.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from batchmart.plans.feeds import bookings, customers
 from batchmart.plans.quality import customers_checked
 from batchmart.rules import BOOKING_RULES, CUSTOMER_RULES
 from batchmart.sources.tables import Tables
-from batchmart.sources.warehouse import DIMENSION_STORED, SPEC, _exists
+from batchmart.sources.warehouse import INITIAL_VERSION, SPEC, Warehouse, _exists
 from batchmart.streaming.arrivals import ArrivalTracker
 
 
@@ -36,24 +37,30 @@ class ArrivalOrderLoader:
         self.tables_dir = tables_dir
         self.mode = mode
         self.tracker = ArrivalTracker(spark, os.path.join(self.root, "arrivals"), self.apply)
+        self.warehouse = Warehouse(spark, os.path.join(self.root, "warehouse"))
+        self.warehouse.initialize(None, Tables(spark, tables_dir).customer_dim, None)
 
-    def _version_path(self, epoch: int) -> str:
-        return os.path.join(self.root, "dimension", f"epoch={epoch:09d}")
+    def _version(self, epoch: int) -> str:
+        return f"epoch-{epoch:09d}"
 
-    def latest_version(self, before: int | None = None) -> DataFrame:
-        """The newest version written before epoch ``before`` (or the initial table)."""
-        folder = os.path.join(self.root, "dimension")
+    def latest_version(self, before: int | None = None) -> str:
+        """Name of the newest version written before epoch ``before`` (or the initial one).
+
+        A version counts only once its manifest exists, so a micro-batch that
+        stopped half-way is ignored and redone on replay.
+        """
+        folder = self.warehouse.path("dimension", "_manifests")
+        names = []
         if _exists(self.spark, folder):
             jvm = self.spark.sparkContext._jvm
             path = jvm.org.apache.hadoop.fs.Path(folder)
             fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-            epochs = sorted(int(st.getPath().getName().split("=")[1]) for st in fs.listStatus(path)
-                            if st.getPath().getName().startswith("epoch=")
-                            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
-            epochs = [e for e in epochs if before is None or e < before]
-            if epochs:
-                return self.spark.read.schema(DIMENSION_STORED).parquet(self._version_path(epochs[-1]))
-        return mg.with_lineage(Tables(self.spark, self.tables_dir).customer_dim, SPEC)
+            for st in fs.listStatus(path):
+                name = st.getPath().getName()
+                if name.startswith("epoch-") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                    if before is None or int(name.split("-")[1]) < before:
+                        names.append(name)
+        return max(names) if names else INITIAL_VERSION
 
     def admitted(self, ready: DataFrame) -> DataFrame:
         """Ready batches not in the ledger that pass the quality gate."""
@@ -74,12 +81,13 @@ class ArrivalOrderLoader:
         incoming = (customers(self.spark, self.tables_dir).filter(F.col("date_str").isin(dates))
                     .withColumn("valid_from", parse_day("valid_from"))
                     .join(admitted, "date_str"))
-        merged = mg.scd2_merge(self.latest_version(before=epoch), incoming,
+        base = self.latest_version(before=epoch)
+        merged = mg.scd2_merge(self.warehouse.read_dimension(base, active_only=True), incoming,
                                F.struct("ready_at", "date_str"), F.col("date_str"), SPEC, self.mode)
-        merged.select(*DIMENSION_STORED.names).write.mode("overwrite").parquet(self._version_path(epoch))
+        self.warehouse.write_dimension_parts(merged, self._version(epoch), base=base)
 
     def run(self, arrival_source: str, max_files: int | None = 1) -> None:
         self.tracker.run(arrival_source, max_files)
 
     def result(self) -> DataFrame:
-        return self.latest_version().select(*SPEC.columns)
+        return self.warehouse.read_dimension(self.latest_version()).select(*SPEC.columns)
