@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchmart.plans import load
 
-STOP_POINTS = ("fact", "fact:publish", "dimension", "growth", "ledger", "ledger:verify")
+# Before any write, during the fact write, between fact and dimension, between
+# dimension and ledger, and during the ledger write.
+STOP_POINTS = ("fact", "fact:publish", "dimension", "ledger", "ledger:verify")
 
 
 class StopRequested(RuntimeError):
