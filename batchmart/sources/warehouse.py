@@ -3,7 +3,8 @@
 Layout::
 
     <root>/fact/date_str=<label>/...      booking fact, partitioned by batch
-    <root>/dimension/<version>/...        one immutable dimension snapshot per commit
+    <root>/dimension/<version>/part=...   the parts one commit wrote (frozen, active)
+    <root>/dimension/_manifests/<version> the parts that make up each version
     <root>/ledger/...                     append-only ledger of loaded batches
     <root>/audit/...                      append-only audit events
     <root>/quality/{report,violations,quarantine}/date_str=<label>/...
@@ -13,8 +14,9 @@ Writes are ordered so that a run can stop anywhere and be started again:
 
 * the fact is upserted by key into the affected partitions only (dynamic
   partition overwrite from a staged result), which is idempotent;
-* a dimension snapshot is written to a new folder and only becomes current
-  when a ledger row names it, so an unfinished run leaves no visible change;
+* a dimension version is written to a new folder, its manifest last, and
+  only becomes current when a ledger row names it, so an unfinished run
+  leaves no visible change;
 * ledger rows are appended last, in one file per commit, and read back.
 
 There is a single writer, as with the object-store tables this replaces.
