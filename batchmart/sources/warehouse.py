@@ -19,7 +19,7 @@ Writes are ordered so that a run can stop anywhere and be started again:
   leaves no visible change;
 * ledger rows are appended last, in one file per commit, and read back.
 
-There is a single writer, as with the object-store tables this replaces.
+The design assumes one writer per warehouse at a time.
 """
 
 from __future__ import annotations
