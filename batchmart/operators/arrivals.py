@@ -152,8 +152,9 @@ def lateness(arrivals: DataFrame, grace_hours: float = 24.0) -> DataFrame:
     """
     notes = feed_notifications(arrivals)
     first = notes.groupBy("object_key", "date_str", "feed").agg(F.min("event_time").alias("first_event_time"))
-    day_end = F.date_add(parse_day("date_str"), 1).cast("timestamp")
-    hours = (F.unix_micros("first_event_time") - F.unix_micros(day_end)) / F.lit(3_600_000_000)
+    # Midnight after the batch day, in UTC microseconds (independent of the session time zone).
+    day_end = (F.unix_date(parse_day("date_str")) + 1).cast("bigint") * F.lit(86_400_000_000)
+    hours = (F.unix_micros("first_event_time") - day_end) / F.lit(3_600_000_000)
     return first.select("object_key", "date_str", "feed", "first_event_time",
                         hours.cast("double").alias("hours_late"),
                         (hours > F.lit(grace_hours)).alias("late"))
