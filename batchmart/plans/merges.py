@@ -219,3 +219,20 @@ def backfill_changes(spark: SparkSession, tables_dir: str, mode: str = mg.CLOSE_
                .select("date_str", "inserted", "closed",
                        (F.col("n") + F.sum(F.col("inserted") - F.col("closed")).over(w)).cast("bigint")
                        .alias("open_after")))
+
+
+CHURN_COLUMNS = ["customer_name", "customer_address", "phone_number", "email", "valid_from"]
+
+
+def attribute_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: batches listing them, changes seen, and changes per tracked column.
+
+    Built on the change log, one row per customer; the per-column counts tell
+    which attributes actually move, to choose what the history should track.
+    """
+    log = feed_change_log(spark, tables_dir)
+    per_column = [F.count_if(F.array_contains("changed_columns", c)).alias(f"{c}_changes") for c in CHURN_COLUMNS]
+    listed = (customers(spark, tables_dir).filter(F.col("customer_id").isNotNull())
+              .groupBy("customer_id").agg(F.count_distinct("date_str").alias("batches")))
+    changes = log.groupBy("customer_id").agg(F.count_if(F.col("change") == "changed").alias("changes"), *per_column)
+    return listed.join(changes, "customer_id", "left").fillna(0)

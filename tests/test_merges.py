@@ -149,3 +149,24 @@ def test_backfill_changes_add_up(spark, medium_dir):
     initial = Tables(spark, medium_dir).customer_dim
     assert sum(r.inserted for r in changes) == final.count() - initial.count()
     assert changes[-1].open_after == final.filter(final.valid_to == OPEN).count()
+
+
+def test_attribute_churn_counts_the_change_log(spark, medium_dir):
+    rows = duck_rows(medium_dir, """SELECT customer_id, replace(split_part(source_file, '_', -1), '.csv', ''),
+                                           customer_name, customer_address, phone_number, email, valid_from
+                                    FROM customer_feed""")
+    log = ref.change_log(rows)
+    want = {}
+    for k, b, change, cols in log:
+        w = want.setdefault(k, [0] * 6)
+        if change == "changed":
+            w[0] += 1
+            for i, c in enumerate(m.CHURN_COLUMNS):
+                w[i + 1] += c in cols
+    batches = {}
+    for r in rows:
+        if r[0] is not None:
+            batches.setdefault(r[0], set()).add(r[1])
+    got = {r.customer_id: (r.batches, [r.changes] + [r[f"{c}_changes"] for c in m.CHURN_COLUMNS])
+           for r in m.attribute_churn(spark, medium_dir).collect()}
+    assert got == {k: (len(batches[k]), want[k]) for k in batches}
