@@ -236,3 +236,20 @@ def attribute_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
               .groupBy("customer_id").agg(F.count_distinct("date_str").alias("batches")))
     changes = log.groupBy("customer_id").agg(F.count_if(F.col("change") == "changed").alias("changes"), *per_column)
     return listed.join(changes, "customer_id", "left").fillna(0)
+
+
+AUDIT_BATCH = "2025-05-31"
+
+
+def dimension_at_batch(spark: SparkSession, tables_dir: str, batch: str = AUDIT_BATCH,
+                       mode: str = mg.CLOSE_ONLY) -> DataFrame:
+    """The dimension as it stood after the load applied ``batch`` (and every earlier batch).
+
+    One fold over all loadable batches records which batch added and closed
+    each row; the version after ``batch`` drops later additions and reopens
+    versions closed later, without re-running any merge.
+    """
+    merged = backfill(spark, tables_dir, mode)
+    applied = [r[0] for r in admission.loadable(spark, tables_dir)
+               .filter(F.col("date_str") <= F.lit(batch)).collect()]
+    return mg.version_after(merged, applied, SPEC)

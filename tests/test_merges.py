@@ -170,3 +170,14 @@ def test_attribute_churn_counts_the_change_log(spark, medium_dir):
     got = {r.customer_id: (r.batches, [r.changes] + [r[f"{c}_changes"] for c in m.CHURN_COLUMNS])
            for r in m.attribute_churn(spark, medium_dir).collect()}
     assert got == {k: (len(batches[k]), want[k]) for k in batches}
+
+
+def test_dimension_at_batch_matches_a_fold_stopped_there(spark, medium_dir):
+    dim, batches = _inputs(medium_dir)
+    from batchmart.plans.quality import QUALITY_GATE_SQL
+    labels = [r[0] for r in duck_rows(medium_dir, LOADABLE_SQL.format(gate=QUALITY_GATE_SQL))]
+    upto = [b for label, b in zip(sorted(labels), batches) if label <= m.AUDIT_BATCH]
+    want = ref.fold([tuple(r) for r in dim], upto, "close_only")
+    key = lambda t: tuple((v is None, str(v)) for v in t)
+    got = spark_rows(m.dimension_at_batch(spark, medium_dir))
+    assert sorted(got, key=key) == sorted((tuple(r) for r in want), key=key)
