@@ -33,3 +33,11 @@ def test_reprocess_forces_ledger_dates_back(spark, medium_dir):
 
 def test_late_files(spark, medium_dir):
     assert_same_rows(bt.late_files(spark, medium_dir), medium_dir, bt.LATE_FILES_SQL)
+
+
+def test_missing_ledger_counts_as_empty(spark, medium_dir):
+    from batchmart.operators import arrivals as arr
+    from batchmart.sources.tables import Tables
+    paired = arr.pair(Tables(spark, medium_dir).file_arrivals)
+    ready = {r.date_str for r in paired.filter("ready").collect()}
+    assert {r.date_str for r in arr.pending(paired, None).collect()} == ready
