@@ -22,7 +22,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 LONG_WORD = 200
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
+PART_ROWS = 256
 NO_RANK = 1 << 60
 ID_BITS = 24
 ID_MASK = (1 << ID_BITS) - 1
@@ -150,8 +151,8 @@ class Tokenizer:
         @F.arrow_udf("array<int>")
         def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             bpe = loaded(shared)
-            for batch in batches:
-                ids = [bpe.ids(t) if t else b"" for t in batch.to_pylist()]
+            for texts in parts(batches):
+                ids = [bpe.ids(t) if t else b"" for t in texts.to_pylist()]
                 ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
                 yield pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
@@ -164,12 +165,19 @@ class Tokenizer:
         @F.arrow_udf("string")
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             bpe = loaded(shared)
-            for batch in batches:
-                yield pa.array([bpe.text(x.values.to_numpy().tolist()) if x.is_valid else "" for x in batch], pa.string())
+            for arrays in parts(batches):
+                yield pa.array([bpe.text(x.values.to_numpy().tolist()) if x.is_valid else "" for x in arrays], pa.string())
 
         return decoded(ids)
 
 
+def parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Batches cut to PART_ROWS, so that few texts and their tokens are in memory at once."""
+    for batch in batches:
+        for at in range(0, max(1, len(batch)), PART_ROWS):
+            yield batch.slice(at, PART_ROWS)
+
+
 def loaded(shared) -> WordBpe:
     """The tokenizer of this Python worker, built once and kept with its word cache."""
     key = hash(shared.value)
