@@ -154,6 +154,17 @@ def evaluate(batches: DataFrame, profiles: Sequence[tuple[FeedRules, DataFrame]]
     return out.select("date_str", F.array(*ordered).alias("checks"))
 
 
+def only(rules: FeedRules, rule: str) -> FeedRules:
+    """The feed's checks of one rule kind."""
+    return FeedRules(rules.feed, rules.prefix, tuple(c for c in rules.checks if c.rule == rule))
+
+
+def verdicts(profiled: DataFrame, rules: FeedRules) -> DataFrame:
+    """One row per profiled batch and check of one feed."""
+    checks = F.array(*[_verdict(c, rules.prefix) for c in rules.checks])
+    return profiled.select("date_str", F.inline(checks))
+
+
 REPORT_COLUMNS = ["date_str", "feed", "ordinal", "rule", "column_name", "violations", "total",
                   "passed", "message"]
 

@@ -22,26 +22,30 @@ read once per step with the loaded batches' file paths pushed to the scan.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from batchmart.functions import parse_day
+from batchmart.functions import batch_label, parse_day
 from batchmart.operators import arrivals as arr
 from batchmart.operators import merge as mg
 from batchmart.operators import quality as q
 from batchmart.operators import transforms as tr
+from batchmart.operators.merge import with_lineage
 from batchmart.plans import admission
+from batchmart.plans.events import JOB_NAME, event_columns
+from batchmart.plans.facts import booking_fact
 from batchmart.plans.feeds import bookings, customers
 from batchmart.plans.merges import growth_events
 from batchmart.plans.quality import customers_checked, evaluated, quarantine
+from batchmart.plans.sinks import first_dimension
 from batchmart.rules import BOOKING_RULES, CUSTOMER_RULES
+from batchmart.schemas import DIMENSION
 from batchmart.session import fresh_dir, run_concurrently
 from batchmart.sources.tables import Tables
-from batchmart.sources.warehouse import Warehouse
-
-JOB_NAME = "booking_load"
+from batchmart.sources.warehouse import SPEC, Warehouse
 
 STATUS = T.StructType([
     T.StructField("date_str", T.StringType()),
@@ -56,21 +60,15 @@ class LoadFailure(RuntimeError):
     """A fatal failure of the load, raised after its audit event is written."""
 
 
-def _event(job: str, event_type: str, error: Column) -> list:
-    return [F.lit(job).alias("job_name"), F.col("date_str"), F.lit(event_type).alias("event_type"),
-            F.to_json(F.struct(F.lit(job).alias("job_name"), F.col("date_str"), error.alias("error")))
-            .alias("detail")]
-
-
 def failure_events(status: DataFrame, job: str = JOB_NAME) -> DataFrame:
     """Typed events for batches that were not loaded, with a JSON detail."""
     unpaired = status.filter(F.col("status") == admission.UNPAIRED).select(
-        *_event(job, "file_check_failure", F.concat(F.lit("Missing paired file for "), F.col("date_str"))))
+        *event_columns(job, "file_check_failure", F.concat(F.lit("Missing paired file for "), F.col("date_str"))))
     done = status.filter(F.col("status") == admission.ALREADY_PROCESSED).select(
-        *_event(job, "checkpoint_failure",
+        *event_columns(job, "checkpoint_failure",
                 F.concat(F.lit("File pair for "), F.col("date_str"), F.lit(" already processed"))))
     rejected = status.filter(F.col("status") == admission.REJECTED).select(
-        *_event(job, "data_quality_failure", F.col("message")))
+        *event_columns(job, "data_quality_failure", F.col("message")))
     return unpaired.unionByName(done).unionByName(rejected)
 
 
@@ -109,11 +107,26 @@ def growth_per_batch(before_rows: int, added: DataFrame, incoming: DataFrame,
                       (F.col("rows_after") > F.col("rows_before") + F.col("incoming")).alias("anomaly"))
 
 
+def landed_rows(arrivals: DataFrame, batches: Sequence[str]) -> Column:
+    """Condition on feed rows of ``batches``, with a range of file names per batch and feed.
+
+    The ranges can be tested on a Parquet file's statistics, so files of other
+    batches are skipped.
+    """
+    files = arr.feed_files(arrivals).filter(F.col("date_str").isin(list(batches)))
+    ranges = files.groupBy("date_str", "feed").agg(F.min("object_key").alias("first"), F.max("object_key").alias("last")).collect()
+    named = reduce(Column.__or__, [F.col("source_file").between(r["first"], r["last"]) for r in ranges], F.lit(False))
+    return named & F.col("date_str").isin(list(batches))
+
+
 def run_load(spark: SparkSession, tables_dir: str, warehouse: Warehouse,
-             reprocess: Sequence[str] = (), mode: str = mg.CLOSE_ONLY,
+             reprocess: Sequence[str] = (), batches: Sequence[str] | None = None, mode: str = mg.CLOSE_ONLY,
              job: str = JOB_NAME, on_step: Callable[[str], None] | None = None) -> DataFrame:
     """Run the load over every landed batch and return one status row per batch.
 
+    ``batches`` names the only batches to look at; one that has not landed is
+    unpaired. Batches in the ledger are not read again, and a warehouse
+    without tables gets them: the first loaded batch becomes the dimension.
     ``reprocess`` names batches to load again although the ledger lists
     them. ``mode`` is the SCD2 merge (close-only, the load's default, or
     complete). ``on_step`` is called with the name of each step before it
@@ -127,16 +140,25 @@ def run_load(spark: SparkSession, tables_dir: str, warehouse: Warehouse,
 
     # 1. admission: the 19 verdicts per batch are computed once and staged
     #    (one row per batch), then the gate, report and statuses reuse them.
-    ev = warehouse.stage(evaluated(spark, tables_dir), "checks")
+    #    Only files of batches that may load are read.
+    paired = arr.pair(t.file_arrivals).select("date_str", "ready")
+    if batches is not None:
+        named = spark.createDataFrame([(d,) for d in sorted(set(batches))], "date_str string")
+        paired = named.join(paired, "date_str", "left").withColumn("ready", F.coalesce("ready", F.lit(False)))
+    done = ledger.filter(~F.col("date_str").isin(list(reprocess))) if reprocess else ledger
+    pending = paired.filter("ready").join(done, "date_str", "left_anti").select("date_str")
+    to_check = sorted(r[0] for r in pending.collect())
+    ev = warehouse.stage(evaluated(spark, tables_dir, pending, landed_rows(t.file_arrivals, to_check)), "checks")
     gate = q.gate(ev)
-    status = warehouse.stage(admission.admit(arr.pair(t.file_arrivals), ledger, gate, reprocess), "status")
+    status = warehouse.stage(admission.admit(paired, ledger, gate, reprocess), "status")
     loaded = sorted(r[0] for r in status.filter(F.col("status") == admission.LOADED)
                     .select("date_str").collect())
 
     # 2. quality outputs and failure events: independent writes, run as concurrent jobs
     rejected = gate.filter(~F.col("passed"))
-    violations = (q.violations(bookings(spark, tables_dir), BOOKING_RULES, "booking_id")
-                  .unionByName(q.violations(customers_checked(spark, tables_dir), CUSTOMER_RULES, "customer_id")))
+    checked = landed_rows(t.file_arrivals, to_check)
+    violations = (q.violations(bookings(spark, tables_dir).filter(checked), BOOKING_RULES, "booking_id")
+                  .unionByName(q.violations(customers_checked(spark, tables_dir).filter(checked), CUSTOMER_RULES, "customer_id")))
     listed = quarantine(arr.feed_files(t.file_arrivals), rejected, t.booking_feed, t.customer_feed)
     events = failure_events(status, job).withColumn("commit_seq", F.lit(seq).cast("bigint"))
     run_concurrently(
@@ -148,10 +170,8 @@ def run_load(spark: SparkSession, tables_dir: str, warehouse: Warehouse,
     if not loaded:
         return status.withColumn("bookings_dropped", F.lit(None).cast("bigint")).select(*STATUS.names)
 
-    files = [r[0] for r in arr.feed_files(t.file_arrivals)
-             .filter(F.col("date_str").isin(loaded)).select("object_key").collect()]
-    b = bookings(spark, tables_dir).filter(F.col("source_file").isin(files) & F.col("date_str").isin(loaded))
-    c = customers(spark, tables_dir).filter(F.col("source_file").isin(files) & F.col("date_str").isin(loaded))
+    rows = landed_rows(t.file_arrivals, loaded)
+    b, c = bookings(spark, tables_dir).filter(rows), customers(spark, tables_dir).filter(rows)
     # Bookings reduced once per (batch, customer, type) and listings per
     # (customer, batch): the fact, the dropped count and the growth check
     # all read these instead of the raw feeds.
@@ -169,21 +189,25 @@ def run_load(spark: SparkSession, tables_dir: str, warehouse: Warehouse,
 
     # 4. dimension
     step("dimension")
-    current = warehouse.current_dimension_version()
+    current, merging = warehouse.current_dimension_version(), loaded
+    if current is None:
+        first = first_dimension(c, loaded[0]).withColumn(SPEC.added_in, F.lit(loaded[0]))
+        current = warehouse.write_dimension(with_lineage(first, SPEC), warehouse.new_dimension_version(seq))
+        merging = loaded[1:]
     # Only open versions with a key can change; frozen history is not read.
     active = warehouse.read_dimension(current, active_only=True)
-    incoming = c.withColumn("valid_from", parse_day("valid_from"))
+    incoming = c.filter(F.col("date_str").isin(merging)).withColumn("valid_from", parse_day("valid_from"))
     try:
         merged = mg.scd2_merge(active, incoming, F.col("date_str"), F.col("date_str"), mg.Scd2Spec(), mode)
         version = warehouse.write_dimension_parts(merged, warehouse.new_dimension_version(seq), base=current)
     except Exception as exc:  # the event carries the error text, then the run fails
-        err = spark.createDataFrame([(d, str(exc)[:2000]) for d in loaded], "date_str string, error string")
-        warehouse.append_events(err.select(*_event(job, "scd_merge_failure", F.col("error")),
+        err = spark.createDataFrame([(d, str(exc)) for d in loaded], "date_str string, error string")
+        warehouse.append_events(err.select(*event_columns(job, "scd_merge_failure", F.col("error")),
                                            F.lit(seq).cast("bigint").alias("commit_seq")))
         raise
     step("growth")
     added = added_per_batch(warehouse.read_dimension(version, own_only=True), active)
-    growth = growth_per_batch(warehouse.dimension_rows(current), added, listings, loaded)
+    growth = growth_per_batch(warehouse.dimension_rows(current), added, listings, merging)
     anomalies = growth_events(growth, job).withColumn("commit_seq", F.lit(seq).cast("bigint"))
     warehouse.append_events(anomalies)
     dropped = tr.dropped_from_groups(groups, listings)
@@ -200,7 +224,7 @@ def run_load(spark: SparkSession, tables_dir: str, warehouse: Warehouse,
     if missing:
         ev_rows = spark.createDataFrame([(d,) for d in missing], "date_str string")
         warehouse.append_events(ev_rows.select(
-            *_event(job, "checkpoint_failure",
+            *event_columns(job, "checkpoint_failure",
                     F.concat(F.lit("Ledger read-back is missing "), F.col("date_str"))),
             F.lit(seq).cast("bigint").alias("commit_seq")))
         raise LoadFailure(f"ledger read-back is missing {missing}")
@@ -220,6 +244,39 @@ def daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_load(spark, tables_dir, new_warehouse(spark, tables_dir))
 
 
+def first_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dimension after the load into a warehouse without any table."""
+    wh = Warehouse(spark, fresh_dir(spark, "first-load"))
+    run_load(spark, tables_dir, wh)
+    version = wh.current_dimension_version()
+    columns = [f.name for f in DIMENSION.fields]
+    return wh.read_dimension(version).select(*columns) if version else spark.createDataFrame([], DIMENSION)
+
+
+NAMED_KEY = "source/customer-data/customers_2025-05-20.csv"
+
+
+def load_named_batch(spark: SparkSession, tables_dir: str, object_key: str = NAMED_KEY) -> DataFrame:
+    """Load the batch that a file belongs to, alone; one row of what was read and changed."""
+    label = spark.createDataFrame([(object_key,)], "object_key string").select(batch_label("object_key")).first()[0]
+    wh = new_warehouse(spark, tables_dir)
+
+    def sizes() -> list[int]:
+        is_open = F.count_if(F.col("valid_to") == F.lit(SPEC.open_end))
+        return list(wh.read_dimension(wh.current_dimension_version()).agg(F.count("*"), is_open).first())
+
+    of_batch = F.col("date_str") == label
+    before = sizes()
+    status = run_load(spark, tables_dir, wh, batches=[label]).first()["status"]
+    fact = booking_fact(spark, tables_dir).filter(of_batch).count() if status == admission.LOADED else 0
+    feeds = [feed(spark, tables_dir).filter(of_batch).count() for feed in (bookings, customers)]
+    return spark.createDataFrame([(label, status, *feeds, fact, *before, *sizes())], NAMED_LOAD)
+
+
+NAMED_LOAD = """date_str string, status string, booking_rows bigint, customer_rows bigint, fact_rows bigint,
+    dimension_rows_before bigint, open_rows_before bigint, dimension_rows_after bigint, open_rows_after bigint"""
+
+
 def daily_load_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact table after the daily load, read back from storage."""
     wh = new_warehouse(spark, tables_dir)

@@ -10,7 +10,7 @@ from batchmart.operators import merge as mg
 from batchmart.plans import admission
 from batchmart.plans.facts import BOOKING_FACT_SQL, booking_fact
 from batchmart.plans.feeds import customers
-from batchmart.plans.quality import QUALITY_GATE_SQL, quality_gate
+from batchmart.plans.quality import QUALITY_GATE_SQL, gate_verdicts
 from batchmart.plans.sql_snippets import CUSTOMERS, day
 from batchmart.schemas import DIMENSION, FACT_KEYS
 from batchmart.session import fresh_dir
@@ -179,7 +179,7 @@ def check_row_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The per-batch counts are staged once; anomalies become audit events.
     """
-    passing = quality_gate(spark, tables_dir).filter(F.col("passed")).select("date_str")
+    passing = gate_verdicts(spark, tables_dir).filter(F.col("passed")).select("date_str")
     incoming = incoming_versions(spark, tables_dir).join(passing, "date_str", "left_semi")
     wh = Warehouse(spark, fresh_dir(spark, "row-growth"))
     growth = wh.stage(mg.independent_growth(Tables(spark, tables_dir).customer_dim, incoming, "date_str", SPEC),

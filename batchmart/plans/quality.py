@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchmart.functions import parse_day
 from batchmart.operators import arrivals as arr
 from batchmart.operators import quality as q
+from batchmart.plans.events import JOB_NAME, event_columns
 from batchmart.plans.feeds import bookings, customers
 from batchmart.plans.sql_snippets import BOOKINGS, CUSTOMERS, FEED_FILES, day
 from batchmart.rules import BOOKING_RULES, CUSTOMER_RULES
@@ -27,13 +30,18 @@ def expected_batches(arrivals: DataFrame) -> DataFrame:
     return arr.feed_files(arrivals).select("date_str").distinct()
 
 
-def evaluated(spark: SparkSession, tables_dir: str, batches: DataFrame | None = None) -> DataFrame:
-    """All 19 verdicts per expected batch, as an ordered array ``checks``."""
+def evaluated(spark: SparkSession, tables_dir: str, batches: DataFrame | None = None,
+              rows: Column | None = None) -> DataFrame:
+    """All 19 verdicts per expected batch, as an ordered array ``checks``.
+
+    ``rows`` restricts both feeds to the files of ``batches``.
+    """
     if batches is None:
         batches = expected_batches(Tables(spark, tables_dir).file_arrivals)
+    rows = F.lit(True) if rows is None else rows
     return q.evaluate(batches, [
-        (BOOKING_RULES, q.profile(bookings(spark, tables_dir), BOOKING_RULES)),
-        (CUSTOMER_RULES, q.profile(customers_checked(spark, tables_dir), CUSTOMER_RULES)),
+        (BOOKING_RULES, q.profile(bookings(spark, tables_dir).filter(rows), BOOKING_RULES)),
+        (CUSTOMER_RULES, q.profile(customers_checked(spark, tables_dir).filter(rows), CUSTOMER_RULES)),
     ])
 
 
@@ -128,11 +136,20 @@ FROM f LEFT JOIN t ON t.date_str = f.date_str AND t.ordinal = f.failed_ordinal
 """
 
 
-def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+def gate_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per expected batch: the verdict of the 19 checks taken in order."""
     return q.gate(evaluated(spark, tables_dir))
 
 
+def quality_gate(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The gate's verdicts, with an audit event for every rejected batch."""
+    wh = warehouse or Warehouse(spark, fresh_dir(spark, "quality-gate"))
+    gate = wh.stage(gate_verdicts(spark, tables_dir), "gate")
+    wh.append_events(gate.filter(~F.col("passed")).select(
+        *event_columns(JOB_NAME, "data_quality_failure", F.col("message")), F.lit(None).cast("bigint").alias("commit_seq")))
+    return gate
+
+
 CHECK_NON_EMPTY_SQL = f"""
 SELECT date_str, feed, total AS rows, passed FROM ({_CHECKS_SQL}) t WHERE rule = 'non_empty'
 """
@@ -144,18 +161,17 @@ def check_non_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
              .select("date_str", "feed", F.col("total").alias("rows"), "passed"))
 
 
-def _present(spark, tables_dir):
-    b = bookings(spark, tables_dir).select("date_str", F.lit("bookings").alias("feed"))
-    c = customers(spark, tables_dir).select("date_str", F.lit("customers").alias("feed"))
-    return b.union(c).distinct()
-
-
 def _per_present_feed(spark: SparkSession, tables_dir: str, rule: str) -> DataFrame:
-    """Verdicts of one rule over batches present in each feed."""
-    present = _present(spark, tables_dir)
-    all_batches = present.select("date_str").distinct()
-    return (q.checks_of(evaluated(spark, tables_dir, all_batches), rule)
-             .join(present, ["date_str", "feed"], "left_semi"))
+    """Verdicts of one rule over batches present in each feed that has such checks.
+
+    Only this rule's counters are computed, from the columns that it names.
+    """
+    found = []
+    for rules, feed in ((BOOKING_RULES, bookings), (CUSTOMER_RULES, customers_checked)):
+        chosen = q.only(rules, rule)
+        if chosen.checks:
+            found.append(q.verdicts(q.profile(feed(spark, tables_dir), chosen), chosen))
+    return reduce(DataFrame.unionByName, found)
 
 
 CHECK_UNIQUE_SQL = f"""
@@ -280,7 +296,7 @@ LEFT JOIN n ON n.source_file = f.object_key
 def quarantine_rejected_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed files of batches the gate rejects, with their row counts and reason."""
     t = Tables(spark, tables_dir)
-    rejected = quality_gate(spark, tables_dir).filter(~F.col("passed"))
+    rejected = gate_verdicts(spark, tables_dir).filter(~F.col("passed"))
     listed = quarantine(arr.feed_files(t.file_arrivals), rejected, t.booking_feed, t.customer_feed)
     wh = Warehouse(spark, fresh_dir(spark, "quarantine"))
     wh.write_quality("quarantine", listed)

@@ -3,6 +3,7 @@
 Layout::
 
     <root>/fact/date_str=<label>/...      booking fact, partitioned by batch
+    <root>/publishes/...                  which staged fact partitions were being published
     <root>/dimension/<version>/part=...   the parts one commit wrote (frozen, active)
     <root>/dimension/_manifests/<version> the parts that make up each version
     <root>/ledger/...                     append-only ledger of loaded batches
@@ -12,8 +13,9 @@ Layout::
 
 Writes are ordered so that a run can stop anywhere and be started again:
 
-* the fact is upserted by key into the affected partitions only (dynamic
-  partition overwrite from a staged result), which is idempotent;
+* the fact is upserted by key into the affected partitions only, from a
+  staged result that is noted first; if a run stops while it replaces
+  partitions, the next upsert or read starts by replacing them again;
 * a dimension version is written to a new folder, its manifest last, and
   only becomes current when a ledger row names it, so an unfinished run
   leaves no visible change;
@@ -51,6 +53,8 @@ AUDIT = T.StructType([
     T.StructField("commit_seq", T.LongType()),
 ])
 
+PUBLISHES = "stage string, finished boolean"
+
 SPEC = Scd2Spec()
 INITIAL_VERSION = "v000000-initial"
 DIMENSION_STORED = T.StructType(DIMENSION.fields + [
@@ -130,6 +134,7 @@ class Warehouse:
 
     def read_fact(self, dates: Sequence[str] | None = None) -> DataFrame:
         """The fact table; with ``dates`` only those partitions are listed and read."""
+        self.finish_publish()
         if not _exists(self.spark, self.fact_path):
             return self.spark.createDataFrame([], FACT)
         df = self.spark.read.schema(FACT).parquet(self.fact_path)
@@ -150,9 +155,27 @@ class Warehouse:
         merged = upsert(self.read_fact(dates), source, FACT_KEYS)
         stage = self.staging("fact")
         for_partitioned_write(merged).write.mode("overwrite").partitionBy("date_str").parquet(stage)
-        staged = self.spark.read.schema(FACT).parquet(stage).select(*[f.name for f in FACT.fields])
+        self._note_publish(stage, False)
         if before_publish is not None:
             before_publish()
+        self._publish(stage)
+        self._note_publish(stage, True)
+
+    def finish_publish(self) -> None:
+        """Replace the partitions again that a stopped run was replacing."""
+        if not _exists(self.spark, self.path("publishes")):
+            return
+        noted = self.spark.read.schema(PUBLISHES).parquet(self.path("publishes"))
+        for row in noted.groupBy("stage").agg(F.max("finished").alias("finished")).filter(~F.col("finished")).collect():
+            self._publish(row["stage"])
+            self._note_publish(row["stage"], True)
+
+    def _note_publish(self, stage: str, finished: bool) -> None:
+        note = self.spark.createDataFrame([(stage, finished)], PUBLISHES)
+        note.coalesce(1).write.mode("append").parquet(self.path("publishes"))
+
+    def _publish(self, stage: str) -> None:
+        staged = self.spark.read.schema(FACT).parquet(stage).select(*[f.name for f in FACT.fields])
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy("date_str").parquet(self.fact_path))
 
@@ -275,7 +298,8 @@ class Warehouse:
     def read_events(self) -> DataFrame:
         if not _exists(self.spark, self.audit_path):
             return self.spark.createDataFrame([], AUDIT)
-        return self.spark.read.schema(AUDIT).parquet(self.audit_path)
+        # A run that was stopped and started again repeats its events under the same commit.
+        return self.spark.read.schema(AUDIT).parquet(self.audit_path).distinct()
 
     def write_quality(self, name: str, df: DataFrame) -> None:
         """Write a per-batch quality output, replacing only its batches' partitions."""

@@ -24,21 +24,19 @@ def test_same_rows_as_plain_join(spark, sides, how):
     plain = big.join(small, "k", how)
     if how in ("inner", "left"):
         plain = plain.select("k", "v", "w")
-    got = salted_join(big, small, ["k"], how, tasks=8, min_rows=10)
+    got = salted_join(big, small, ["k"], how, tasks=8)
     assert spark_rows(got) == spark_rows(plain)
 
 
 def test_hot_key_is_split(spark, sides):
     big, _ = sides
-    hot = {r.k: r._salts for r in hot_keys(big, ["k"], tasks=8, min_rows=10).collect()}
+    hot = {r.k: r._salts for r in hot_keys(big, ["k"], tasks=8).collect()}
     assert set(hot) == {1} and hot[1] >= 4
 
 
-def test_jobs_with_hot_customer_split(spark, medium_dir, monkeypatch):
-    """With a low threshold the heavy customer is salted; results do not change."""
-    from batchmart.operators import joins
+def test_jobs_with_hot_customer_split(spark, medium_dir):
+    """With many tasks the heavy customer is salted; results do not change."""
     from batchmart.plans.feeds import bookings
-    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 20)
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "1000")
     try:

@@ -40,7 +40,7 @@ def test_fact_reads_only_requested_partitions(spark, small_dir, tmp_path):
 
 
 def test_gate_scans_each_feed_for_counters_and_keys_only(spark, small_dir):
-    text = plan(quality.quality_gate(spark, small_dir))
+    text = plan(quality.gate_verdicts(spark, small_dir))
     booking_scans = [line for line in text.splitlines() if "booking_feed.parquet" in line]
     assert 1 <= len(booking_scans) <= 2
     assert any("ReadSchema: struct<booking_id:bigint,source_file:string>" in line for line in booking_scans)
