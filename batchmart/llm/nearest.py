@@ -20,8 +20,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchmart.llm.tables import checkpointed
-
 SHARD_ROWS = 8192
 QUERY_BLOCK = 4096
 TREES = 32

@@ -47,7 +47,8 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     distinct = checkpointed(rows.where(valid).groupBy("label", "v").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     lists = None
     for audit in range(AUDITS):
-        lists = shorter(first_lists(distinct, threshold, audit), threshold) if lists is None else shorter(lists.unionByName(first_lists(distinct, threshold, audit)), threshold)
+        first = first_lists(distinct, threshold, audit)
+        lists = shorter(first if lists is None else lists.unionByName(first), threshold)
         for _ in range(ROUNDS):
             lists = shorter(lists.unionByName(introductions(lists, distinct)), threshold)
         groups = checkpointed(connected_components(lists.where(F.col("cosine") >= threshold), "id", "near").withColumnRenamed("node", "id"))
