@@ -109,6 +109,12 @@ def launches(arrivals: DataFrame) -> DataFrame:
     return notes.select("event_id", "event_time", "object_key", "date_str", "feed", launch.alias("launch"))
 
 
+def launch_order(decisions: DataFrame) -> list[str]:
+    """Batches in the order of their first launch, from the rows of ``launches``."""
+    first = decisions.filter(F.col("launch")).groupBy("date_str").agg(F.min(F.struct("event_time", "event_id")).alias("first"))
+    return [r[0] for r in first.orderBy("first").select("date_str").collect()]
+
+
 def out_of_order(ready: DataFrame) -> DataFrame:
     """Ready batches that became ready after some newer batch did.
 

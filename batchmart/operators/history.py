@@ -87,3 +87,15 @@ def classify(dim: DataFrame, updates: DataFrame, key: str, tracked: list[str]) -
     ref = F.when(new, "new").when(plain_differs(inc, old), "changed").otherwise("unchanged")
     safe = F.when(new, "new").when(null_safe_differs(inc, old), "changed").otherwise("unchanged")
     return joined.select(*updates.columns, ref.alias("label_ref"), safe.alias("label_null_safe"))
+
+
+def rebuilt(versions: DataFrame, key: str, valid_from: str, order: list[str], open_end) -> DataFrame:
+    """Give every version of a key the start of the next one as its end, the last one ``open_end``.
+
+    Versions of a key are ordered by ``valid_from``, then by ``order``, NULL
+    first. From a key's first start on, exactly one version is then valid each
+    day. A key's window holds its distinct versions.
+    """
+    own = Window.partitionBy(key).orderBy(valid_from, *order)
+    return versions.withColumn("valid_to", F.lead(valid_from, 1).over(own)).withColumn(
+        "valid_to", F.coalesce("valid_to", F.lit(open_end)))

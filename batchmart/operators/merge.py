@@ -27,7 +27,7 @@ Rows with a NULL key never match and are always inserted open.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -192,21 +192,25 @@ def independent_growth(dim: DataFrame, updates: DataFrame, by: str = "date_str",
                        spec: Scd2Spec = Scd2Spec()) -> DataFrame:
     """Row counts of merging each batch alone into ``dim`` by the close-only rule.
 
-    A close-only merge only ever adds the incoming rows that find no open
-    version of their key (NULL keys included); closing a version changes no
-    count. So ``rows_after = rows_before + unmatched`` per batch, computed with
-    one anti-join against the open keys instead of one merge per batch.
+    Every batch meets its own copy of the open versions that it lists, and all
+    batches are merged at once, keyed by batch and key. The dimension's other
+    rows take no part in a batch's merge and are only counted.
     """
-    key = spec.key
+    key = F.col(spec.key)
+    own_key = F.when(key.isNotNull(), F.struct(by, spec.key))
+    listed = updates.filter(key.isNotNull()).select(by, spec.key).distinct()
+    met = (dim.filter((F.col(spec.valid_to) == F.lit(spec.open_end)) & key.isNotNull())
+              .join(listed, spec.key).withColumn("own_key", own_key))
+    merged = scd2_merge(met, updates.withColumn("own_key", own_key), F.lit(0), F.col(by),
+                        replace(spec, key="own_key"), CLOSE_ONLY)
+    batch = F.coalesce(F.col("own_key")[by], F.col(spec.added_in)).alias(by)
+    counts = (updates.select(by, F.lit(1).alias("incoming"), F.lit(0).alias("growth"))
+              .unionByName(met.select(by, F.lit(0).alias("incoming"), F.lit(-1).alias("growth")))
+              .unionByName(merged.select(batch, F.lit(0).alias("incoming"), F.lit(1).alias("growth")))
+              .groupBy(by).agg(F.sum("incoming").alias("incoming"), F.sum("growth").alias("growth")))
     before = dim.agg(F.count(F.lit(1)).alias("rows_before"))
-    open_keys = (dim.filter((F.col(spec.valid_to) == F.lit(spec.open_end)) & F.col(key).isNotNull())
-                    .select(key).distinct())
-    unmatched = updates.join(open_keys, key, "left_anti").groupBy(by).agg(F.count(F.lit(1)).alias("_added"))
-    incoming = updates.groupBy(by).agg(F.count(F.lit(1)).alias("incoming"))
-    zero = F.lit(0).cast("bigint")
-    out = (incoming.join(unmatched, by, "left").crossJoin(F.broadcast(before))
-                   .select(by, "rows_before", "incoming",
-                           (F.col("rows_before") + F.coalesce("_added", zero)).alias("rows_after")))
+    out = counts.crossJoin(F.broadcast(before)).select(
+        by, "rows_before", "incoming", (F.col("rows_before") + F.col("growth")).alias("rows_after"))
     return out.withColumn("anomaly", F.col("rows_after") > F.col("rows_before") + F.col("incoming"))
 
 

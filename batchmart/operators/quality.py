@@ -191,13 +191,12 @@ def checks_of(evaluated: DataFrame, rule: str) -> DataFrame:
                      .filter(F.col("rule") == F.lit(rule)))
 
 
-def violations(df: DataFrame, rules: FeedRules, row_id: str, extra_null: dict[str, Column] | None = None) -> DataFrame:
-    """One row per feed row and broken rule (row-level view of the counters).
+def broken_rules(rules: FeedRules, extra_null: dict[str, Column] | None = None) -> Column:
+    """Array of the row-level rules that a feed row breaks, each with its column.
 
     Uniqueness and emptiness are properties of a batch, not of a row, so only
-    not-null, non-negative and completeness ('blank') rules list rows. Each
-    row carries an array of the rules it breaks, which is exploded; rows that
-    break nothing produce no output.
+    not-null, non-negative and completeness ('blank') rules count. ``extra_null``
+    gives another condition than NULL for columns that must hold a value.
     """
     extra_null = extra_null or {}
     hits = []
@@ -211,9 +210,13 @@ def violations(df: DataFrame, rules: FeedRules, row_id: str, extra_null: dict[st
         elif c.rule == COMPLETENESS:
             cond = (F.col(c.segment_col) == F.lit(c.segment)) & ~is_filled(c.column)
             hits.append(F.when(cond, F.struct(F.lit("blank").alias("rule"), F.lit(c.column).alias("column_name"))))
-    broken = F.array_compact(F.array(*hits))
+    return F.array_compact(F.array(*hits))
+
+
+def violations(df: DataFrame, rules: FeedRules, row_id: str) -> DataFrame:
+    """One row per feed row and broken rule (row-level view of the counters)."""
     return (df.select(F.lit(rules.feed).alias("feed"), "date_str", "source_file",
-                      F.col(row_id).alias("row_id"), broken.alias("_broken"))
+                      F.col(row_id).alias("row_id"), broken_rules(rules).alias("_broken"))
               .filter(F.size("_broken") > 0)
               .select("feed", "date_str", "source_file", "row_id", F.inline("_broken")))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -113,3 +115,21 @@ def orphans(bookings: DataFrame, customers: DataFrame, dim_keys: DataFrame) -> D
     return (lost.join(known, "customer_id", "left")
                 .select("date_str", "source_file", "booking_id", "customer_id",
                         F.coalesce("in_dimension", F.lit(False)).alias("in_dimension")))
+
+
+def reconcile(stored: DataFrame, expected: DataFrame, keys: Sequence[str], amount: str = "total_amount_sum",
+              quantity: str = "total_quantity_sum") -> DataFrame:
+    """Keys whose stored and expected measures disagree, with the finding and both sides.
+
+    'missing' is only expected, 'stale' only stored, 'different' differs in a
+    measure. NULL equals only NULL, in keys and measures. Both sides meet in
+    one aggregate, so NULL keys need no join of their own.
+    """
+    side = lambda df, name: df.select(*keys, F.lit(name).alias("side"), F.struct(
+        F.col(amount).alias("amount"), F.col(quantity).alias("quantity")).alias("measures"))
+    of = lambda name: F.max(F.when(F.col("side") == name, F.col("measures"))).alias(name)
+    met = side(stored, "stored").unionByName(side(expected, "expected")).groupBy(*keys).agg(of("stored"), of("expected"))
+    finding = (F.when(F.col("stored").isNull(), "missing").when(F.col("expected").isNull(), "stale")
+                .when(~F.col("stored").eqNullSafe(F.col("expected")), "different"))
+    return met.withColumn("finding", finding).filter(F.col("finding").isNotNull()).select(
+        *keys, "finding", *[F.col(s)[m].alias(f"{s}_{m}") for s in ("stored", "expected") for m in ("amount", "quantity")])

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from batchmart.functions import parse_day
+from batchmart.operators import history, stats
 from batchmart.operators import transforms as tr
 from batchmart.plans.feeds import bookings, customers
 from batchmart.schemas import FACT_KEYS
+from batchmart.sources.tables import Tables
 
 # SQL stating the fact aggregate, over views named like the tables.
 BOOKING_FACT_SQL = """
@@ -134,3 +137,80 @@ FROM b JOIN c ON b.customer_id = c.customer_id AND b.date_str = c.date_str
 def enrich_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bookings joined to their customer's row in the same batch's customers file."""
     return tr.enrich(bookings(spark, tables_dir), customers(spark, tables_dir))
+
+
+FACT_RECONCILIATION_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT date_str FROM processed_ledger
+  WHERE date_str IN (SELECT replace(split_part(source_file, '_', -1), '.csv', '') FROM booking_feed)
+), s AS (SELECT * FROM fact_prior WHERE date_str IN (SELECT date_str FROM d)),
+e AS (SELECT * FROM ({BOOKING_FACT_SQL}) f WHERE date_str IN (SELECT date_str FROM d)),
+j AS (
+  SELECT COALESCE(s.date_str, e.date_str) AS date_str, COALESCE(s.booking_type, e.booking_type) AS booking_type,
+         COALESCE(s.customer_id, e.customer_id) AS customer_id,
+         CASE WHEN s.date_str IS NULL THEN 'missing' WHEN e.date_str IS NULL THEN 'stale'
+              WHEN s.total_amount_sum IS DISTINCT FROM e.total_amount_sum
+                OR s.total_quantity_sum IS DISTINCT FROM e.total_quantity_sum THEN 'different' END AS finding,
+         s.total_amount_sum AS stored_amount, e.total_amount_sum AS expected_amount,
+         s.total_quantity_sum AS stored_quantity, e.total_quantity_sum AS expected_quantity
+  FROM s FULL JOIN e ON s.date_str = e.date_str AND s.customer_id IS NOT DISTINCT FROM e.customer_id
+                    AND s.booking_type IS NOT DISTINCT FROM e.booking_type
+)
+SELECT * FROM j WHERE finding IS NOT NULL
+"""
+
+
+def fact_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the stored fact of processed batches disagrees with their files.
+
+    Only batches whose bookings are still at hand are compared. Both feeds are
+    reduced to those batches before they are aggregated.
+    """
+    t = Tables(spark, tables_dir)
+    b, c = bookings(spark, tables_dir), customers(spark, tables_dir)
+    at_hand = b.select("date_str").distinct()
+    done = t.processed_ledger.select("date_str").distinct().join(at_hand, "date_str", "left_semi")
+    kept = lambda df: df.join(done, "date_str", "left_semi")
+    return stats.reconcile(kept(t.fact_prior), tr.booking_fact(kept(b), kept(c)), FACT_KEYS).select(
+        "date_str", "booking_type", "customer_id", "finding", "stored_amount", "expected_amount",
+        "stored_quantity", "expected_quantity")
+
+
+# A state stands in capitals before a five-digit postcode that ends a line.
+STATE_AND_POSTCODE = r" ([A-Z]{2}) [0-9]{5}(?=[\r\n]|\z)"
+
+NET_COST_BY_STATE_SQL = r"""
+WITH f AS (
+  SELECT *, row_number() OVER () AS n,
+         CASE WHEN regexp_matches(date_str, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN TRY_CAST(date_str AS DATE) END AS day
+  FROM fact_prior
+), v AS (
+  SELECT f.n, d.customer_address AS address,
+         row_number() OVER (PARTITION BY f.n ORDER BY d.valid_from DESC, d.customer_address DESC NULLS LAST) AS place
+  FROM f JOIN customer_dim d ON f.customer_id = d.customer_id AND d.valid_from <= f.day AND f.day < d.valid_to
+), s AS (
+  SELECT n, regexp_extract_all(address, ' ([A-Z]{2}) [0-9]{5}(?:[\r\n]|\z)', 1)[-1] AS state FROM v WHERE place = 1
+)
+SELECT left(f.date_str, 7) AS month, s.state, CAST(SUM(total_amount_sum) AS DECIMAL(28, 2)) AS net_total,
+       CAST(SUM(total_quantity_sum) AS BIGINT) AS quantity_total, COUNT(DISTINCT customer_id) AS customers
+FROM f LEFT JOIN s ON f.n = s.n GROUP BY ALL
+"""
+
+
+def net_cost_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly net cost and quantity per customer state, by the address valid on each batch's day.
+
+    The fact is summed per customer and day first, so a customer's versions
+    are looked up once a day and every fact row counts once.
+    """
+    t = Tables(spark, tables_dir)
+    daily = t.fact_prior.groupBy("customer_id", "date_str").agg(
+        F.sum("total_amount_sum").alias("net"), F.sum("total_quantity_sum").alias("quantity")).withColumn("day", parse_day("date_str"))
+    seen = history.attach_as_of(daily, t.customer_dim, "customer_id", "day", ["customer_address", "valid_from", "valid_to"])
+    placed = seen.groupBy("customer_id", "date_str").agg(
+        F.first("net").alias("net"), F.first("quantity").alias("quantity"),
+        F.max(F.struct("valid_from", "customer_address"))["customer_address"].alias("address"))
+    state = F.try_element_at(F.regexp_extract_all("address", F.lit(STATE_AND_POSTCODE), F.lit(1)), F.lit(-1))
+    return placed.groupBy(F.substring("date_str", 1, 7).alias("month"), state.alias("state")).agg(
+        F.sum("net").cast("decimal(28,2)").alias("net_total"), F.sum("quantity").cast("bigint").alias("quantity_total"),
+        F.count_distinct("customer_id").alias("customers"))

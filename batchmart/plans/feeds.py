@@ -2,17 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from batchmart.operators.arrivals import feed_files
 from batchmart.operators.transforms import with_batch
 from batchmart.sources.tables import Tables
 
 
-def bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bookings(spark: SparkSession, tables: str | Tables) -> DataFrame:
     """booking_feed with ``date_str`` taken from each row's source file."""
-    return with_batch(Tables(spark, tables_dir).booking_feed)
+    return with_batch(Tables.of(spark, tables).booking_feed)
 
 
-def customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def customers(spark: SparkSession, tables: str | Tables) -> DataFrame:
     """customer_feed with ``date_str`` taken from each row's source file."""
-    return with_batch(Tables(spark, tables_dir).customer_feed)
+    return with_batch(Tables.of(spark, tables).customer_feed)
+
+
+def landed_rows(arrivals: DataFrame, batches: Sequence[str]) -> Column:
+    """Condition on feed rows of ``batches``, with a range of file names per batch and feed.
+
+    The ranges can be tested on a Parquet file's statistics, so files of other
+    batches are skipped.
+    """
+    files = feed_files(arrivals).filter(F.col("date_str").isin(list(batches)))
+    ranges = files.groupBy("date_str", "feed").agg(F.min("object_key").alias("first"), F.max("object_key").alias("last")).collect()
+    named = reduce(Column.__or__, [F.col("source_file").between(r["first"], r["last"]) for r in ranges], F.lit(False))
+    return named & F.col("date_str").isin(list(batches))

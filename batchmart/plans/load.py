@@ -22,9 +22,8 @@ read once per step with the loaded batches' file paths pushed to the scan.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,13 +36,14 @@ from batchmart.operators.merge import with_lineage
 from batchmart.plans import admission
 from batchmart.plans.events import JOB_NAME, event_columns
 from batchmart.plans.facts import booking_fact
-from batchmart.plans.feeds import bookings, customers
+from batchmart.plans.feeds import bookings, customers, landed_rows
 from batchmart.plans.merges import growth_events
 from batchmart.plans.quality import customers_checked, evaluated, quarantine
 from batchmart.plans.sinks import first_dimension
 from batchmart.rules import BOOKING_RULES, CUSTOMER_RULES
-from batchmart.schemas import DIMENSION
+from batchmart.schemas import BOOKING_FEED, CUSTOMER_FEED, DIMENSION
 from batchmart.session import fresh_dir, run_concurrently
+from batchmart.sources.csv import read_landed
 from batchmart.sources.tables import Tables
 from batchmart.sources.warehouse import SPEC, Warehouse
 
@@ -107,25 +107,14 @@ def growth_per_batch(before_rows: int, added: DataFrame, incoming: DataFrame,
                       (F.col("rows_after") > F.col("rows_before") + F.col("incoming")).alias("anomaly"))
 
 
-def landed_rows(arrivals: DataFrame, batches: Sequence[str]) -> Column:
-    """Condition on feed rows of ``batches``, with a range of file names per batch and feed.
-
-    The ranges can be tested on a Parquet file's statistics, so files of other
-    batches are skipped.
-    """
-    files = arr.feed_files(arrivals).filter(F.col("date_str").isin(list(batches)))
-    ranges = files.groupBy("date_str", "feed").agg(F.min("object_key").alias("first"), F.max("object_key").alias("last")).collect()
-    named = reduce(Column.__or__, [F.col("source_file").between(r["first"], r["last"]) for r in ranges], F.lit(False))
-    return named & F.col("date_str").isin(list(batches))
-
-
-def run_load(spark: SparkSession, tables_dir: str, warehouse: Warehouse,
+def run_load(spark: SparkSession, tables: str | Tables, warehouse: Warehouse,
              reprocess: Sequence[str] = (), batches: Sequence[str] | None = None, mode: str = mg.CLOSE_ONLY,
              job: str = JOB_NAME, on_step: Callable[[str], None] | None = None) -> DataFrame:
     """Run the load over every landed batch and return one status row per batch.
 
-    ``batches`` names the only batches to look at; one that has not landed is
-    unpaired. Batches in the ledger are not read again, and a warehouse
+    ``tables`` is a folder of tables, or tables of any origin. ``batches``
+    names the only batches to look at, which are applied in that order rather
+    than by label; one that has not landed is unpaired. Batches in the ledger are not read again, and a warehouse
     without tables gets them: the first loaded batch becomes the dimension.
     ``reprocess`` names batches to load again although the ledger lists
     them. ``mode`` is the SCD2 merge (close-only, the load's default, or
@@ -134,7 +123,8 @@ def run_load(spark: SparkSession, tables_dir: str, warehouse: Warehouse,
     'ledger:verify'), for progress reporting.
     """
     step = on_step or (lambda name: None)
-    t = Tables(spark, tables_dir)
+    t = Tables.of(spark, tables)
+    stages_before = len(warehouse.stages)
     ledger = warehouse.read_ledger()
     seq = warehouse.next_commit_seq()
 
@@ -148,17 +138,19 @@ def run_load(spark: SparkSession, tables_dir: str, warehouse: Warehouse,
     done = ledger.filter(~F.col("date_str").isin(list(reprocess))) if reprocess else ledger
     pending = paired.filter("ready").join(done, "date_str", "left_anti").select("date_str")
     to_check = sorted(r[0] for r in pending.collect())
-    ev = warehouse.stage(evaluated(spark, tables_dir, pending, landed_rows(t.file_arrivals, to_check)), "checks")
+    ev = warehouse.stage(evaluated(spark, t, pending, landed_rows(t.file_arrivals, to_check)), "checks")
     gate = q.gate(ev)
     status = warehouse.stage(admission.admit(paired, ledger, gate, reprocess), "status")
     loaded = sorted(r[0] for r in status.filter(F.col("status") == admission.LOADED)
                     .select("date_str").collect())
+    if batches is not None:
+        loaded.sort(key=list(batches).index)
 
     # 2. quality outputs and failure events: independent writes, run as concurrent jobs
     rejected = gate.filter(~F.col("passed"))
     checked = landed_rows(t.file_arrivals, to_check)
-    violations = (q.violations(bookings(spark, tables_dir).filter(checked), BOOKING_RULES, "booking_id")
-                  .unionByName(q.violations(customers_checked(spark, tables_dir).filter(checked), CUSTOMER_RULES, "customer_id")))
+    violations = (q.violations(bookings(spark, t).filter(checked), BOOKING_RULES, "booking_id")
+                  .unionByName(q.violations(customers_checked(spark, t).filter(checked), CUSTOMER_RULES, "customer_id")))
     listed = quarantine(arr.feed_files(t.file_arrivals), rejected, t.booking_feed, t.customer_feed)
     events = failure_events(status, job).withColumn("commit_seq", F.lit(seq).cast("bigint"))
     run_concurrently(
@@ -171,7 +163,7 @@ def run_load(spark: SparkSession, tables_dir: str, warehouse: Warehouse,
         return status.withColumn("bookings_dropped", F.lit(None).cast("bigint")).select(*STATUS.names)
 
     rows = landed_rows(t.file_arrivals, loaded)
-    b, c = bookings(spark, tables_dir).filter(rows), customers(spark, tables_dir).filter(rows)
+    b, c = bookings(spark, t).filter(rows), customers(spark, t).filter(rows)
     # Bookings reduced once per (batch, customer, type) and listings per
     # (customer, batch): the fact, the dropped count and the growth check
     # all read these instead of the raw feeds.
@@ -198,7 +190,8 @@ def run_load(spark: SparkSession, tables_dir: str, warehouse: Warehouse,
     active = warehouse.read_dimension(current, active_only=True)
     incoming = c.filter(F.col("date_str").isin(merging)).withColumn("valid_from", parse_day("valid_from"))
     try:
-        merged = mg.scd2_merge(active, incoming, F.col("date_str"), F.col("date_str"), mg.Scd2Spec(), mode)
+        place = F.array_position(F.lit(merging), F.col("date_str")) if merging else F.lit(0)
+        merged = mg.scd2_merge(active, incoming, place, F.col("date_str"), mg.Scd2Spec(), mode)
         version = warehouse.write_dimension_parts(merged, warehouse.new_dimension_version(seq), base=current)
     except Exception as exc:  # the event carries the error text, then the run fails
         err = spark.createDataFrame([(d, str(exc)) for d in loaded], "date_str string, error string")
@@ -211,6 +204,7 @@ def run_load(spark: SparkSession, tables_dir: str, warehouse: Warehouse,
     anomalies = growth_events(growth, job).withColumn("commit_seq", F.lit(seq).cast("bigint"))
     warehouse.append_events(anomalies)
     dropped = tr.dropped_from_groups(groups, listings)
+    temporary = warehouse.stages[stages_before:]
     result = warehouse.stage(
         status.join(dropped, "date_str", "left")
               .withColumn("bookings_dropped",
@@ -228,6 +222,7 @@ def run_load(spark: SparkSession, tables_dir: str, warehouse: Warehouse,
                     F.concat(F.lit("Ledger read-back is missing "), F.col("date_str"))),
             F.lit(seq).cast("bigint").alias("commit_seq")))
         raise LoadFailure(f"ledger read-back is missing {missing}")
+    warehouse.remove_stages(temporary)
     return result
 
 
@@ -312,6 +307,48 @@ def reprocess_batch(spark: SparkSession, tables_dir: str, reprocess: Sequence[st
     return wh.read_fact(list(reprocess))
 
 
+FACT_STATE_BATCH = "2025-05-31"
+
+
+def fact_at_batch(spark: SparkSession, tables_dir: str, batch: str = FACT_STATE_BATCH) -> DataFrame:
+    """The fact table as it stood after ``batch`` was loaded, although an older one was reloaded since."""
+    wh = new_warehouse(spark, tables_dir)
+    run_load(spark, tables_dir, wh)
+    run_load(spark, tables_dir, wh, reprocess=REPROCESS[:1], batches=REPROCESS[:1])
+    return wh.read_fact(after_batch=batch)
+
+
+def load_launched_batches(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Per feed-file notification whether its batch has both files, after loading those that do."""
+    wh = warehouse or new_warehouse(spark, tables_dir)
+    decisions = arr.launches(Tables(spark, tables_dir).file_arrivals)
+    run_load(spark, tables_dir, wh, batches=arr.launch_order(decisions))
+    return decisions
+
+
+def load_files(spark: SparkSession, landing: str, tables: Tables, warehouse: Warehouse) -> DataFrame:
+    """Run the load from CSV files under ``landing``, whose keys ``tables.file_arrivals`` lists.
+
+    Files of batches that the ledger lists are not opened. The parsed rows are
+    staged, as files whose values span lines are slow to parse again.
+    """
+    files = arr.feed_files(tables.file_arrivals).join(warehouse.read_ledger(), "date_str", "left_anti").collect()
+    feeds = {}
+    for name, kind, schema in (("booking_feed", arr.FEEDS[0], BOOKING_FEED), ("customer_feed", arr.FEEDS[1], CUSTOMER_FEED)):
+        rows = read_landed(spark, landing, [f["object_key"] for f in files if f["feed"] == kind], schema)
+        feeds[name] = warehouse.stage(rows, name)
+    return run_load(spark, Tables(spark, tables.root, feeds), warehouse)
+
+
+def resubmit(spark: SparkSession, tables: Tables, warehouse: Warehouse, batches: Sequence[str]) -> DataFrame:
+    """Load the corrected files of rejected ``batches``; a status row per batch with its fact rows."""
+    status = run_load(spark, tables, warehouse, batches=sorted(batches))
+    added = booking_fact(spark, tables).groupBy("date_str").agg(F.count("*").alias("rows"))
+    put = F.when(F.col("status") == admission.LOADED, F.col("rows"))
+    return status.join(added, "date_str", "left").select(
+        "date_str", "status", "failed_ordinal", "message", F.coalesce(put, F.lit(0)).cast("bigint").alias("fact_rows"))
+
+
 # SQL stating the load's outputs over the input tables.
 _STATUS_CORE_SQL = """
 WITH g AS ({gate}), p AS ({paired}), d AS ({summary}),
@@ -372,6 +409,9 @@ SELECT 'booking_load' AS job_name, date_str,
 FROM st WHERE status <> 'loaded'
 """
 
+FACT_AT_BATCH_SQL = _fact_after_sql(
+    f"date_str IN (SELECT date_str FROM st WHERE status = 'loaded' AND date_str <= '{FACT_STATE_BATCH}')")
+
 _REPROCESS_SQL_CORE = """
 WITH g AS ({gate}), p AS ({paired}),
 ok AS (SELECT p.date_str FROM p JOIN g ON p.date_str = g.date_str

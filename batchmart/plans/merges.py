@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from batchmart.functions import parse_day
 from batchmart.operators import merge as mg
+from batchmart.operators.history import rebuilt
 from batchmart.plans import admission
 from batchmart.plans.facts import BOOKING_FACT_SQL, booking_fact
-from batchmart.plans.feeds import customers
+from batchmart.plans.feeds import customers, landed_rows
 from batchmart.plans.quality import QUALITY_GATE_SQL, gate_verdicts
 from batchmart.plans.sql_snippets import CUSTOMERS, day
 from batchmart.schemas import DIMENSION, FACT_KEYS
 from batchmart.session import fresh_dir
 from batchmart.sources.tables import Tables
-from batchmart.sources.warehouse import Warehouse
+from batchmart.sources.warehouse import INITIAL_VERSION, Warehouse
 
 SPEC = mg.Scd2Spec()
 DIM_COLUMNS = [f.name for f in DIMENSION.fields]
@@ -122,32 +123,70 @@ def scd2_complete(spark: SparkSession, tables_dir: str, batch: str = SINGLE_BATC
     return _single_batch(spark, tables_dir, mg.COMPLETE, batch)
 
 
-def backfill(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
-    """Every loadable batch folded into customer_dim in ascending batch order.
+def backfill(spark: SparkSession, tables_dir: str, mode: str) -> Warehouse:
+    """A warehouse whose dimension has every loadable batch merged, in ascending batch order.
 
-    The result keeps lineage columns (``added_in``, ``closed_in``) so the
-    version after each batch can be read back with ``merge.version_after``.
+    One fold applies all batches. The ledger gets a row per batch, so the
+    version after each of them reads back with ``Warehouse.dimension_after``.
     """
     t = Tables(spark, tables_dir)
-    batches = admission.loadable(spark, tables_dir)
-    incoming = incoming_versions(spark, tables_dir).join(batches, "date_str", "left_semi")
-    return merge_batches(t.customer_dim, incoming, mode)
+    wh = Warehouse(spark, fresh_dir(spark, f"backfill-{mode}"))
+    wh.initialize(None, t.customer_dim, None)
+    applied = sorted(r[0] for r in admission.loadable(spark, tables_dir).collect())
+    incoming = incoming_versions(spark, tables_dir).filter(landed_rows(t.file_arrivals, applied))
+    merged = merge_batches(wh.read_dimension(INITIAL_VERSION, active_only=True), incoming, mode)
+    wh.commit(applied, 1, wh.write_dimension_parts(merged, wh.new_dimension_version(1), base=INITIAL_VERSION))
+    return wh
 
 
-def scd2_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Complete SCD2 merge applied batch after batch over the whole window.
+def latest_dimension(wh: Warehouse) -> DataFrame:
+    return wh.read_dimension(wh.current_dimension_version())
 
-    The written snapshot carries each row's ``added_in`` / ``closed_in``
-    batch, so the version after every batch can be read back from it.
-    """
-    merged = backfill(spark, tables_dir, mg.COMPLETE)
-    return written_version(spark, merged, "scd2-backfill").select(*DIM_COLUMNS)
+
+def scd2_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete SCD2 merge applied batch after batch over the whole window."""
+    return latest_dimension(backfill(spark, tables_dir, mg.COMPLETE)).select(*DIM_COLUMNS)
 
 
 def scd2_backfill_close_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The close-only merge applied batch after batch, as the daily load does."""
-    merged = backfill(spark, tables_dir, mg.CLOSE_ONLY)
-    return written_version(spark, merged, "scd2-backfill-close-only").select(*DIM_COLUMNS)
+    return latest_dimension(backfill(spark, tables_dir, mg.CLOSE_ONLY)).select(*DIM_COLUMNS)
+
+
+REBUILD_CUSTOMER_HISTORY_SQL = f"""
+WITH g AS ({QUALITY_GATE_SQL}),
+v AS (
+  SELECT customer_id, customer_name, customer_address, phone_number, email, valid_from, NULL AS date_str FROM customer_dim
+  UNION ALL
+  SELECT customer_id, customer_name, customer_address, phone_number, email, {day('valid_from')}, date_str
+  FROM {CUSTOMERS} c WHERE date_str IN (SELECT date_str FROM g WHERE passed)
+), d AS (
+  SELECT customer_id, customer_name, customer_address, phone_number, email, valid_from, MAX(date_str) AS listed
+  FROM v WHERE customer_id IS NOT NULL GROUP BY ALL
+)
+SELECT customer_id, customer_name, customer_address, phone_number, email, valid_from,
+       COALESCE(lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST, listed NULLS FIRST,
+                customer_name NULLS FIRST, customer_address NULLS FIRST, phone_number NULLS FIRST, email NULLS FIRST),
+                DATE '9999-12-31') AS valid_to
+FROM d
+"""
+
+
+def rebuild_customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history with every known version of a customer, without gaps or overlaps.
+
+    Versions come from the stored dimension and from all customers files that
+    pass the quality gate, in whatever order they were loaded.
+    """
+    passing = gate_verdicts(spark, tables_dir).filter(F.col("passed")).select("date_str")
+    listed = incoming_versions(spark, tables_dir).join(passing, "date_str", "left_semi")
+    stored = Tables(spark, tables_dir).customer_dim.withColumn("date_str", F.lit(None).cast("string"))
+    columns = [SPEC.key, *SPEC.tracked]
+    versions = (stored.select(*columns, "date_str").unionByName(listed.select(*columns, "date_str"))
+                .filter(F.col(SPEC.key).isNotNull()).groupBy(*columns).agg(F.max("date_str").alias("last_listed")))
+    ordered = ["last_listed", "customer_name", "customer_address", "phone_number", "email"]
+    return written_version(spark, mg.with_lineage(rebuilt(versions, SPEC.key, "valid_from", ordered, SPEC.open_end), SPEC),
+                           "rebuilt-history").select(*DIM_COLUMNS)
 
 
 CHECK_ROW_GROWTH_SQL = f"""
@@ -202,14 +241,15 @@ def backfill_changes(spark: SparkSession, tables_dir: str, mode: str = mg.CLOSE_
     ``closed_in``), so one fold yields the audit of every batch. The running
     open count is a window over one row per batch.
     """
-    merged = backfill(spark, tables_dir, mode)
+    wh = backfill(spark, tables_dir, mode)
+    merged = latest_dimension(wh)
     initial_open = merged.filter(F.col("added_in").isNull()).agg(
         F.count_if((F.col("valid_to") == F.lit(mg.OPEN_END)) | F.col("closed_in").isNotNull()).alias("n"))
     inserted = (merged.filter(F.col("added_in").isNotNull())
                 .groupBy(F.col("added_in").alias("date_str")).agg(F.count(F.lit(1)).alias("inserted")))
     closed = (merged.filter(F.col("closed_in").isNotNull())
               .groupBy(F.col("closed_in").alias("date_str")).agg(F.count(F.lit(1)).alias("closed")))
-    batches = admission.loadable(spark, tables_dir)
+    batches = wh.read_ledger().select("date_str")
     zero = F.lit(0).cast("bigint")
     per = (batches.join(inserted, "date_str", "left").join(closed, "date_str", "left")
                   .select("date_str", F.coalesce("inserted", zero).alias("inserted"),
@@ -243,13 +283,5 @@ AUDIT_BATCH = "2025-05-31"
 
 def dimension_at_batch(spark: SparkSession, tables_dir: str, batch: str = AUDIT_BATCH,
                        mode: str = mg.CLOSE_ONLY) -> DataFrame:
-    """The dimension as it stood after the load applied ``batch`` (and every earlier batch).
-
-    One fold over all loadable batches records which batch added and closed
-    each row; the version after ``batch`` drops later additions and reopens
-    versions closed later, without re-running any merge.
-    """
-    merged = backfill(spark, tables_dir, mode)
-    applied = [r[0] for r in admission.loadable(spark, tables_dir)
-               .filter(F.col("date_str") <= F.lit(batch)).collect()]
-    return mg.version_after(merged, applied, SPEC)
+    """The dimension as it stood after the load applied ``batch`` (and every earlier batch)."""
+    return backfill(spark, tables_dir, mode).dimension_after(batch)

@@ -7,17 +7,20 @@ inside values). The batch label comes from each file's own path through the
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from batchmart.functions import batch_label, parse_day
+from batchmart.session import run_concurrently
 
 
 def read_feed(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType | None = None,
-              multiline: bool = False, infer: bool = False) -> DataFrame:
+              multiline: bool = False, infer: bool = False, landing: str | None = None) -> DataFrame:
     """Read CSV feed files and add ``date_str`` from each file's path.
 
     With a declared ``schema`` no inference pass runs. ``infer=True`` infers
@@ -25,6 +28,7 @@ def read_feed(spark: SparkSession, paths: str | Sequence[str], schema: T.StructT
     ``multiline`` allows quoted values that span lines; such files cannot be
     split, so a batch should arrive as several files for parallelism.
     Leading and trailing spaces are kept, and empty fields read as NULL.
+    ``landing`` adds ``source_file``, each file's path below that folder.
     """
     reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
               .option("multiLine", multiline)
@@ -36,7 +40,36 @@ def read_feed(spark: SparkSession, paths: str | Sequence[str], schema: T.StructT
         reader = reader.option("inferSchema", True)
     paths = [paths] if isinstance(paths, str) else list(paths)
     df = reader.csv(paths)
-    return df.withColumn("date_str", batch_label(F.col("_metadata.file_path")))
+    path = F.col("_metadata.file_path")
+    added = {"date_str": batch_label(path)}
+    if landing is not None:
+        folder = re.sub(r"^\w+:(//[^/]*)?", "", landing).rstrip("/") + "/"
+        added["source_file"] = F.substring_index(path, folder, -1)
+    return df.withColumns(added)
+
+
+def read_landed(spark: SparkSession, landing: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+    """Feed rows of the files ``keys`` below ``landing``, with the columns of ``schema``.
+
+    Each file's own header says which column stands where; a column that it
+    lacks is NULL, as is empty text. Values may span lines.
+    """
+    def header(key: str) -> tuple[str, ...]:
+        return tuple(read_feed(spark, f"{landing}/{key}", multiline=True).drop("date_str").columns)
+
+    found = run_concurrently(*[partial(header, key) for key in keys])
+    out = [spark.createDataFrame([], schema)]
+    for columns in sorted(set(found)):
+        declared = T.StructType([schema[c] if c in schema.names else T.StructField(c, T.StringType()) for c in columns])
+        files = [f"{landing}/{key}" for key, names in zip(keys, found) if names == columns]
+        rows = read_feed(spark, files, declared, multiline=True, landing=landing)
+        out.append(rows.select(*[_value(rows, field) for field in schema]))
+    return reduce(DataFrame.unionByName, out)
+
+
+def _value(rows: DataFrame, field: T.StructField) -> Column:
+    value = F.col(field.name) if field.name in rows.columns else F.lit(None).cast(field.dataType)
+    return (F.nullif(value, F.lit("")) if field.dataType == T.StringType() else value).alias(field.name)
 
 
 BOOKING_TYPES = {
@@ -58,7 +91,7 @@ CUSTOMER_TEXT = T.StructType([
 
 def read_bookings_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Bookings CSV with inferred types, widened to the load's column types."""
-    df = read_feed(spark, paths, infer=True)
+    df = read_feed(spark, paths, infer=True, multiline=True)
     cols = [F.col(c).cast(t).alias(c) if c in df.columns else F.lit(None).cast(t).alias(c)
             for c, t in BOOKING_TYPES.items()]
     return df.select(*cols, "date_str")

@@ -25,17 +25,26 @@ class Tables:
     """The input tables of one environment, read lazily from ``root``.
 
     ``root`` holds one ``<name>.parquet`` per table. Nothing is read until a
-    table is used, and every use is a fresh lazy scan.
+    table is used, and every use is a fresh lazy scan. ``given`` names tables
+    that are taken from DataFrames instead, such as feeds read from CSV files.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, given: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.given = given or {}
+
+    @classmethod
+    def of(cls, spark: SparkSession, source: str | Tables) -> Tables:
+        """The tables of a folder, or ``source`` itself if it is tables already."""
+        return source if isinstance(source, Tables) else cls(spark, source)
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, f"{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
+        if name in self.given:
+            return self.given[name]
         return read_table(self.spark, self.path(name), TABLE_SCHEMAS.get(name))
 
     @property

@@ -2,8 +2,8 @@
 
 Layout::
 
-    <root>/fact/date_str=<label>/...      booking fact, partitioned by batch
-    <root>/publishes/...                  which staged fact partitions were being published
+    <root>/fact/version=<id>/date_str=<label>/...   booking fact: the partitions each publish wrote
+    <root>/publishes/...                  which batches each publish replaced
     <root>/dimension/<version>/part=...   the parts one commit wrote (frozen, active)
     <root>/dimension/_manifests/<version> the parts that make up each version
     <root>/ledger/...                     append-only ledger of loaded batches
@@ -13,9 +13,8 @@ Layout::
 
 Writes are ordered so that a run can stop anywhere and be started again:
 
-* the fact is upserted by key into the affected partitions only, from a
-  staged result that is noted first; if a run stops while it replaces
-  partitions, the next upsert or read starts by replacing them again;
+* the fact is upserted by key into new copies of the affected partitions,
+  which become current together when the publish is noted;
 * a dimension version is written to a new folder, its manifest last, and
   only becomes current when a ledger row names it, so an unfinished run
   leaves no visible change;
@@ -34,7 +33,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from batchmart.operators.merge import Scd2Spec, upsert, with_lineage
+from batchmart.operators.merge import Scd2Spec, upsert, version_after, with_lineage
 from batchmart.schemas import DIMENSION, FACT, FACT_KEYS
 from batchmart.session import run_concurrently
 
@@ -43,6 +42,7 @@ LEDGER = T.StructType([
     T.StructField("recorded_at", T.TimestampType()),
     T.StructField("commit_seq", T.LongType()),
     T.StructField("dimension", T.StringType()),
+    T.StructField("position", T.IntegerType()),
 ])
 
 AUDIT = T.StructType([
@@ -53,7 +53,7 @@ AUDIT = T.StructType([
     T.StructField("commit_seq", T.LongType()),
 ])
 
-PUBLISHES = "stage string, finished boolean"
+PUBLISHES = "number long, version string, dates array<string>"
 
 SPEC = Scd2Spec()
 INITIAL_VERSION = "v000000-initial"
@@ -80,12 +80,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _publishes_until(publishes: list[dict], batch: str) -> list[dict]:
+    """The publishes up to the first load of ``batch``, the last one cut after it."""
+    loaded = [(d, i) for i, p in enumerate(publishes) for d in p["dates"] or []]
+    reached = max((d for d, _ in loaded if d <= batch), default=None)
+    if reached is None:
+        return [p for p in publishes if p["dates"] is None][:1]
+    last = next(i for d, i in loaded if d == reached)
+    dates = publishes[last]["dates"]
+    return publishes[:last] + [publishes[last] | {"dates": dates[:dates.index(reached) + 1]}]
+
+
 class Warehouse:
     """The fact, dimension, ledger and audit tables of one deployment."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.stages: list[str] = []
         self._manifests: dict[str, list[tuple[str, str, int]]] = {}
 
     # paths -----------------------------------------------------------------
@@ -105,7 +117,15 @@ class Warehouse:
         return self.path("audit")
 
     def staging(self, name: str) -> str:
-        return self.path("staging", f"{name}-{uuid.uuid4().hex[:12]}")
+        self.stages.append(self.path("staging", f"{name}-{uuid.uuid4().hex[:12]}"))
+        return self.stages[-1]
+
+    def remove_stages(self, stages: Sequence[str]) -> None:
+        """Delete intermediate results that this object wrote and nobody reads any more."""
+        for path in set(stages) & set(self.stages):
+            hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+            self.stages.remove(path)
 
     # set-up ----------------------------------------------------------------
     def initialize(self, fact: DataFrame | None, dimension: DataFrame | None,
@@ -122,62 +142,76 @@ class Warehouse:
         if ledger is not None and not _exists(self.spark, self.ledger_path):
             actions.append(lambda: (ledger.select("date_str", "recorded_at",
                                                   F.lit(None).cast("bigint").alias("commit_seq"),
-                                                  F.lit(None).cast("string").alias("dimension"))
+                                                  F.lit(None).cast("string").alias("dimension"),
+                                                  F.lit(None).cast("int").alias("position"))
                                     .coalesce(1).write.mode("append").parquet(self.ledger_path)))
         run_concurrently(*actions)
 
     # fact ------------------------------------------------------------------
+    #
+    # Every publish writes its partitions to a folder of its own and then notes
+    # which batches they replace. Readers take each batch from its latest noted
+    # publish, so a run that stops before the note changes nothing, and earlier
+    # states of the table stay readable.
+
     def create_fact(self, fact: DataFrame) -> None:
         """Write a whole fact table, partitioned by batch label."""
-        (for_partitioned_write(fact.select(*[f.name for f in FACT.fields]))
-             .write.mode("overwrite").partitionBy("date_str").parquet(self.fact_path))
+        self.replace_fact(fact, None)
 
-    def read_fact(self, dates: Sequence[str] | None = None) -> DataFrame:
-        """The fact table; with ``dates`` only those partitions are listed and read."""
-        self.finish_publish()
-        if not _exists(self.spark, self.fact_path):
+    def replace_fact(self, rows: DataFrame, dates: Sequence[str] | None, before_publish=None) -> None:
+        """Replace the partitions of ``dates`` (None: the whole table) with ``rows``, in one step."""
+        version = uuid.uuid4().hex[:12]
+        (for_partitioned_write(rows.select(*FACT.names))
+             .write.partitionBy("date_str").parquet(os.path.join(self.fact_path, f"version={version}")))
+        if before_publish is not None:
+            before_publish()
+        number = max((p["number"] for p in self._publishes()), default=0) + 1
+        note = self.spark.createDataFrame([(number, version, None if dates is None else list(dates))], PUBLISHES)
+        note.coalesce(1).write.mode("append").parquet(self.path("publishes"))
+
+    def read_fact(self, dates: Sequence[str] | None = None, after_batch: str | None = None) -> DataFrame:
+        """The fact table; with ``dates`` only those partitions are listed and read.
+
+        ``after_batch`` gives the table as it stood when that batch had just
+        been loaded for the first time. If it never was, the last batch loaded
+        before it (by label) counts, or else the table as it was created.
+        """
+        publishes = self._publishes()
+        if after_batch is not None:
+            publishes = _publishes_until(publishes, after_batch)
+        if not publishes:
             return self.spark.createDataFrame([], FACT)
-        df = self.spark.read.schema(FACT).parquet(self.fact_path)
+        whole, latest = "", {}
+        for p in publishes:
+            if p["dates"] is None:
+                whole, latest = p["version"], {}
+            else:
+                latest |= dict.fromkeys(p["dates"], p["version"])
+        # An empty label is stored like a missing one.
+        label = F.coalesce("date_str", F.lit(""))
+        current = (F.concat_ws("/", "version", label).isin([f"{v}/{d}" for d, v in latest.items()])
+                   | ((F.col("version") == whole) & ~label.isin(list(latest))))
+        stored = T.StructType([*FACT.fields, T.StructField("version", T.StringType())])
+        df = self.spark.read.schema(stored).parquet(self.fact_path).filter(current)
         if dates is not None:
-            df = df.filter(F.col("date_str").isin(list(dates)))
-        return df.select(*[f.name for f in FACT.fields])
+            df = df.filter(label.isin(list(dates)))
+        return df.select(*FACT.names)
 
     def upsert_fact(self, source: DataFrame, dates: Sequence[str],
                     before_publish=None) -> None:
         """Upsert ``source`` (rows of ``dates`` only) into the fact by key.
 
-        Only the partitions of ``dates`` are read and rewritten. The merged
-        partitions are staged first, so the overwrite reads nothing it
-        replaces, and a retry recomputes the same partitions.
+        Only the partitions of ``dates`` are read and written, once.
         """
-        if not dates:
-            return
-        merged = upsert(self.read_fact(dates), source, FACT_KEYS)
-        stage = self.staging("fact")
-        for_partitioned_write(merged).write.mode("overwrite").partitionBy("date_str").parquet(stage)
-        self._note_publish(stage, False)
-        if before_publish is not None:
-            before_publish()
-        self._publish(stage)
-        self._note_publish(stage, True)
+        if dates:
+            self.replace_fact(upsert(self.read_fact(dates), source, FACT_KEYS), dates, before_publish)
 
-    def finish_publish(self) -> None:
-        """Replace the partitions again that a stopped run was replacing."""
+    def _publishes(self) -> list[dict]:
+        """Every publish in order, with its batches in the order they were applied."""
         if not _exists(self.spark, self.path("publishes")):
-            return
-        noted = self.spark.read.schema(PUBLISHES).parquet(self.path("publishes"))
-        for row in noted.groupBy("stage").agg(F.max("finished").alias("finished")).filter(~F.col("finished")).collect():
-            self._publish(row["stage"])
-            self._note_publish(row["stage"], True)
-
-    def _note_publish(self, stage: str, finished: bool) -> None:
-        note = self.spark.createDataFrame([(stage, finished)], PUBLISHES)
-        note.coalesce(1).write.mode("append").parquet(self.path("publishes"))
-
-    def _publish(self, stage: str) -> None:
-        staged = self.spark.read.schema(FACT).parquet(stage).select(*[f.name for f in FACT.fields])
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("date_str").parquet(self.fact_path))
+            return []
+        rows = self.spark.read.schema(PUBLISHES).parquet(self.path("publishes")).collect()
+        return sorted((r.asDict() for r in rows), key=lambda p: p["number"])
 
     # dimension -------------------------------------------------------------
     #
@@ -261,6 +295,23 @@ class Warehouse:
                .orderBy(F.col("commit_seq").desc()).select("dimension").first())
         return row[0] if row is not None else initial
 
+    def dimension_after(self, batch: str) -> DataFrame:
+        """The dimension as it stood when ``batch`` had just been applied for the first time.
+
+        Each ledger row of a batch names a stored version and the batch's place
+        in it; what later batches of that version did is undone from the rows'
+        lineage. If the batch was never applied, the last one before it (by
+        label) counts, or else the initial version.
+        """
+        rows = self.read_ledger().filter(F.col("dimension").isNotNull()).collect()
+        steps = sorted(rows, key=lambda r: (r["commit_seq"], r["position"]))
+        reached = max((r["date_str"] for r in steps if r["date_str"] <= batch), default=None)
+        if reached is None:
+            return self.read_dimension(INITIAL_VERSION).select(*SPEC.columns)
+        labels = [r["date_str"] for r in steps]
+        last = labels.index(reached)
+        return version_after(self.read_dimension(steps[last]["dimension"]), labels[:last + 1], SPEC)
+
     # ledger ----------------------------------------------------------------
     def read_ledger(self) -> DataFrame:
         if not _exists(self.spark, self.ledger_path):
@@ -275,15 +326,16 @@ class Warehouse:
                before_verify=None) -> list[str]:
         """Append one ledger row per loaded batch, then read the ledger back.
 
-        Returns the loaded batches missing from the read-back ledger (empty
-        when the commit is durable).
+        ``dates`` are in the order in which they were applied. Returns the
+        loaded batches missing from the read-back ledger (empty when the
+        commit is durable).
         """
         if not dates:
             return []
-        rows = self.spark.createDataFrame([(d,) for d in dates], "date_str string")
+        rows = self.spark.createDataFrame([(d, i) for i, d in enumerate(dates)], "date_str string, position int")
         (rows.select("date_str", F.current_timestamp().alias("recorded_at"),
                      F.lit(seq).cast("bigint").alias("commit_seq"),
-                     F.lit(dimension).cast("string").alias("dimension"))
+                     F.lit(dimension).cast("string").alias("dimension"), "position")
              .coalesce(1).write.mode("append").parquet(self.ledger_path))
         if before_verify is not None:
             before_verify()
@@ -306,10 +358,15 @@ class Warehouse:
         (for_partitioned_write(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("date_str").parquet(self.path("quality", name)))
 
-    def read_quality(self, name: str, schema: T.StructType) -> DataFrame:
+    def read_quality(self, name: str, schema: T.StructType | str) -> DataFrame:
         """A quality output read back with its declared schema (batch labels stay text)."""
         return self.spark.read.schema(schema).parquet(self.path("quality", name))
 
+    def read_quarantine(self, schema: T.StructType | str) -> DataFrame:
+        """Files of batches that failed the quality gate when last checked."""
+        report = self.spark.read.schema("date_str string, passed boolean").parquet(self.path("quality", "report"))
+        return self.read_quality("quarantine", schema).join(report.filter(~F.col("passed")), "date_str", "left_semi")
+
     def stage_path(self, df: DataFrame, name: str) -> str:
         """Write an intermediate result to a new staging folder; return the folder."""
         path = self.staging(name)

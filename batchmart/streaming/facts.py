@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from batchmart.operators.transforms import keep_positive
-from batchmart.schemas import BOOKING_FEED, CUSTOMER_FEED, FACT, FACT_KEYS
+from batchmart.schemas import BOOKING_FEED, CUSTOMER_FEED, FACT_KEYS
 from batchmart.functions import batch_label
 from batchmart.sources.warehouse import Warehouse
 from batchmart.streaming.common import read_epochs, run_available, touched, write_epoch
@@ -78,12 +78,7 @@ class FactStream:
             F.col("date_str").isin(dates))
         lp = read_epochs(self.spark, self.root, "listing_partials", LISTING_PARTIALS).filter(
             F.col("date_str").isin(dates))
-        fresh = fact_from_partials(bp, lp)
-        stage = self.fact.staging("fact")
-        fresh.write.mode("overwrite").partitionBy("date_str").parquet(stage)
-        staged = self.spark.read.schema(FACT).parquet(stage).select(*FACT.names)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("date_str").parquet(self.fact.fact_path))
+        self.fact.replace_fact(fact_from_partials(bp, lp), dates)
 
     def _on_bookings(self, batch: DataFrame, epoch: int) -> None:
         write_epoch(booking_partials(batch), self.root, "booking_partials", epoch)

@@ -41,3 +41,21 @@ def test_customers_keep_line_breaks_and_leading_zeros(spark, tmp_path):
     assert rows[8].customer_address == "2 Side St\nVillage" and rows[8].phone_number is None
     assert rows[8].valid_from is None and rows[8].valid_to is None
     assert rows[8].date_str == "2025-01-01"
+
+
+def test_landed_files_are_read_by_their_own_headers(spark, tmp_path):
+    """Made-up files: one with reversed columns and a value over two lines, one with a header only."""
+    from batchmart.schemas import BOOKING_COLUMNS, BOOKING_FEED
+    from batchmart.sources.csv import read_landed
+    values = dict(zip(BOOKING_COLUMNS, ["1", "7", "2025-05-01", "90", "Hotel", "2", "", "", '"Sea,\nView ""A"""', '""']))
+    for name, columns, rows in (("bookings_a.csv", BOOKING_COLUMNS, [values]), ("bookings_b.csv", BOOKING_COLUMNS[::-1], [values] * 2),
+                                ("bookings_c.csv", BOOKING_COLUMNS, [])):
+        lines = [columns] + [[r[c] for c in columns] for r in rows]
+        (tmp_path / "in").mkdir(exist_ok=True)
+        (tmp_path / "in" / name).write_text("".join(",".join(line) + "\n" for line in lines))
+    got = read_landed(spark, str(tmp_path), [f"in/bookings_{x}.csv" for x in "abc"], BOOKING_FEED)
+    rows = got.collect()
+    assert sorted(r.source_file for r in rows) == ["in/bookings_a.csv"] + ["in/bookings_b.csv"] * 2
+    assert {(r.booking_id, r.customer_id, r.amount, r.discount, r.hotel_name, r.flight_number) for r in rows} == {
+        (1, 7, 90, None, 'Sea,\nView "A"', None)}
+    assert read_landed(spark, str(tmp_path), [], BOOKING_FEED).count() == 0

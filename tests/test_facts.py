@@ -3,7 +3,7 @@
 import pytest
 
 from batchmart.plans import facts
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, duck_rows
 
 FACT_COLUMNS = ["booking_type", "customer_id", "date_str", "total_amount_sum", "total_quantity_sum"]
 
@@ -37,3 +37,14 @@ def test_listed_twice_doubles(spark):
     rows = booking_fact(b, c).collect()
     assert len(rows) == 1
     assert rows[0].total_amount_sum == 180 and rows[0].total_quantity_sum == 6
+
+
+def test_reconciliation_matches_sql(spark, medium_dir):
+    assert_same_rows(facts.fact_reconciliation(spark, medium_dir), medium_dir, facts.FACT_RECONCILIATION_SQL)
+
+
+def test_net_cost_by_state_matches_sql_and_counts_every_row_once(spark, medium_dir):
+    report = facts.net_cost_by_state(spark, medium_dir)
+    assert_same_rows(report, medium_dir, facts.NET_COST_BY_STATE_SQL)
+    total = duck_rows(medium_dir, "SELECT CAST(SUM(total_quantity_sum) AS BIGINT) FROM fact_prior")[0][0]
+    assert sum(r.quantity_total or 0 for r in report.collect()) == total

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import shutil
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,18 +34,18 @@ def test_named_batch_loads_alone(spark, small_dir):
     assert missing.dimension_rows_before == missing.dimension_rows_after
 
 
-def test_stop_while_partitions_are_replaced_loses_no_rows(spark, small_dir, monkeypatch):
+def test_stop_before_a_publish_is_noted_changes_nothing(spark, small_dir):
     whole, stopped = (load.new_warehouse(spark, small_dir, n) for n in ("test-whole", "test-stopped"))
     load.run_load(spark, small_dir, whole, reprocess=load.REPROCESS)
+    before = spark_rows(stopped.read_fact())
 
-    def stop(stage):
-        # The partition is gone and its replacement has not arrived.
-        shutil.rmtree(os.path.join(stopped.fact_path, f"date_str={load.REPROCESS[0]}"))
-        raise RuntimeError("stopped")
+    def stop(step):
+        if step == "fact:publish":
+            raise RuntimeError("stopped")
 
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(stopped, "_publish", stop)
-        load.run_load(spark, small_dir, stopped, reprocess=load.REPROCESS)
+    with pytest.raises(RuntimeError, match="stopped"):
+        load.run_load(spark, small_dir, stopped, reprocess=load.REPROCESS, on_step=stop)
+    assert spark_rows(stopped.read_fact()) == before
     load.run_load(spark, small_dir, stopped, reprocess=load.REPROCESS)
     assert spark_rows(stopped.read_fact()) == spark_rows(whole.read_fact())
     assert spark_rows(stopped.read_events()) == spark_rows(whole.read_events())

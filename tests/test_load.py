@@ -107,3 +107,24 @@ def test_rows_added_per_batch_add_up_to_the_new_version(spark, loaded):
                                  wh.read_dimension(INITIAL_VERSION, active_only=True)).collect()
     assert all(r.added >= 0 for r in added)
     assert wh.dimension_rows(INITIAL_VERSION) + sum(r.added for r in added) == wh.dimension_rows(version)
+
+
+def test_fact_state_of_a_batch_outlives_later_loads(spark, medium_dir):
+    assert_same_rows(load.fact_at_batch(spark, medium_dir), medium_dir, load.FACT_AT_BATCH_SQL)
+
+
+def test_corrected_batch_leaves_the_quarantine(spark, small_dir):
+    """The faulty rows of one rejected batch are left out, as a producer's corrected file would."""
+    from pyspark.sql import functions as F
+    from batchmart.sources.tables import Tables
+    t, wh = Tables(spark, small_dir), load.new_warehouse(spark, small_dir, "test-resubmit")
+    rejected = load.run_load(spark, small_dir, wh).filter("failed_ordinal = 8").first()
+    assert rejected is not None
+    schema = "object_key string, date_str string, feed string, rows long, failed_ordinal int, message string"
+    listed = lambda: {r.date_str for r in wh.read_quarantine(schema).collect()}
+    before = listed()
+    bookings = t.booking_feed.filter("amount >= 0 AND quantity >= 0 AND discount >= 0")
+    status = load.resubmit(spark, Tables(spark, small_dir, {"booking_feed": bookings}), wh, [rejected.date_str]).first()
+    assert status.status == "loaded" and status.fact_rows == wh.read_fact([rejected.date_str]).count()
+    assert before - listed() == {rejected.date_str}
+    assert wh.read_ledger().filter(F.col("date_str") == rejected.date_str).count() == 1

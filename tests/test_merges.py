@@ -181,3 +181,34 @@ def test_dimension_at_batch_matches_a_fold_stopped_there(spark, medium_dir):
     key = lambda t: tuple((v is None, str(v)) for v in t)
     got = spark_rows(m.dimension_at_batch(spark, medium_dir))
     assert sorted(got, key=key) == sorted((tuple(r) for r in want), key=key)
+
+
+@pytest.mark.parametrize("mode", [mg.CLOSE_ONLY, mg.COMPLETE])
+def test_every_batch_of_a_backfill_has_its_version(spark, small_dir, mode):
+    dim, batches = _inputs(small_dir)
+    wh = m.backfill(spark, small_dir, mode)
+    labels = [r.date_str for r in wh.read_ledger().orderBy("position").collect()]
+    assert len(labels) == len(batches)
+    key = lambda t: tuple((v is None, str(v)) for v in t)
+    for n in (1, len(labels) // 2, len(labels)):
+        want = ref.fold([tuple(r) for r in dim], batches[:n], mode)
+        got = spark_rows(wh.dimension_after(labels[n - 1]))
+        assert sorted(got, key=key) == sorted((tuple(r) for r in want), key=key)
+
+
+def test_a_faulty_merge_is_seen_as_an_anomaly(spark, monkeypatch):
+    dim = spark.createDataFrame([(1, "Ann", "A St", "555", "a@x", D1, OPEN)], DIM_SCHEMA)
+    inc = spark.createDataFrame([(1, "Ann B", "A St", "555", "a@x", D2, None, "b1")], DIM_SCHEMA + ", date_str string")
+    assert [tuple(r) for r in mg.independent_growth(dim, inc).collect()] == [("b1", 1, 1, 1, False)]
+    merge = mg.scd2_merge
+
+    def thrice(*args, **kwargs):
+        merged = merge(*args, **kwargs)
+        return merged.union(merged).union(merged)
+
+    monkeypatch.setattr(mg, "scd2_merge", thrice)
+    assert [tuple(r) for r in mg.independent_growth(dim, inc).collect()] == [("b1", 1, 1, 3, True)]
+
+
+def test_rebuilt_history_matches_sql(spark, medium_dir):
+    assert_same_rows(m.rebuild_customer_history(spark, medium_dir), medium_dir, m.REBUILD_CUSTOMER_HISTORY_SQL)

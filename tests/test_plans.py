@@ -3,6 +3,7 @@
 import pytest
 
 from batchmart.plans import batches, dimension, facts, feed_stats, merges, quality
+from batchmart.sources.tables import Tables
 from batchmart.sources.warehouse import Warehouse
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
@@ -52,7 +53,7 @@ def test_open_version_filter_reaches_the_scan(spark, small_dir):
 
 
 def test_fold_shuffles_once_by_key(spark, small_dir):
-    text = plan(merges.backfill(spark, small_dir, "complete"))
+    text = plan(merges.merge_batches(Tables(spark, small_dir).customer_dim, merges.incoming_versions(spark, small_dir), "complete"))
     fold_exchanges = [line for line in text.splitlines()
                       if "Exchange hashpartitioning(customer_id" in line and "REPARTITION_BY_COL" in line]
     assert len(fold_exchanges) == 1

@@ -26,10 +26,10 @@ def test_upsert_rewrites_only_affected_partitions(spark, small_dir, tmp_path):
     wh.initialize(Tables(spark, small_dir).fact_prior, None, None)
 
     def files(label):
-        folder = os.path.join(wh.fact_path, f"date_str={label}")
-        return {f: os.stat(os.path.join(folder, f)).st_mtime_ns for f in os.listdir(folder)}
+        return set(wh.read_fact([label]).inputFiles())
 
     untouched = files("2025-04-01")
+    assert untouched
     source = booking_fact(spark, small_dir).filter(F.col("date_str") == "2025-05-05")
     wh.upsert_fact(source, ["2025-05-05"])
     assert files("2025-04-01") == untouched
