@@ -26,7 +26,7 @@ def test_upsert_rewrites_only_affected_partitions(spark, small_dir, tmp_path):
     wh.initialize(Tables(spark, small_dir).fact_prior, None, None)
 
     def files(label):
-        return set(wh.read_fact([label]).inputFiles())
+        return {r[0] for r in wh.read_fact([label]).select(F.input_file_name()).distinct().collect()}
 
     untouched = files("2025-04-01")
     assert untouched
