@@ -75,7 +75,7 @@ class ArrivalOrderLoader:
 
     def apply(self, ready: DataFrame, epoch: int) -> None:
         admitted = self.admitted(ready).select("date_str", "ready_at")
-        dates = [r[0] for r in admitted.select("date_str").collect()]
+        dates = [r[0] for r in admitted.orderBy("ready_at", "date_str").select("date_str").collect()]
         if not dates:
             return
         incoming = (customers(self.spark, self.tables_dir).filter(F.col("date_str").isin(dates))
@@ -84,7 +84,9 @@ class ArrivalOrderLoader:
         base = self.latest_version(before=epoch)
         merged = mg.scd2_merge(self.warehouse.read_dimension(base, active_only=True), incoming,
                                F.struct("ready_at", "date_str"), F.col("date_str"), SPEC, self.mode)
-        self.warehouse.write_dimension_parts(merged, self._version(epoch), base=base)
+        version = self.warehouse.write_dimension_parts(merged, self._version(epoch), base=base)
+        # A row per batch, from which the version after each one reads back.
+        self.warehouse.commit(dates, epoch + 1, version)
 
     def run(self, arrival_source: str, max_files: int | None = 1) -> None:
         self.tracker.run(arrival_source, max_files)
