@@ -68,40 +68,62 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Fingerprints link when they differ in at most ``max_bits`` bits; component_id is the smallest id
     reachable by links, the document's own included. Null and empty texts link with one another.
-    Rows with a null id get a null component unless other rows share it. An empty table gives none.
+    component_id is null where all reachable rows have a null id. An empty table gives none.
     """
     prints = checkpointed(docs.select(F.col(id_col).cast("long").alias("id"), fingerprints(text_col, words).alias("fingerprint")))
+    groups = fingerprint_groups(prints, max_bits)
+    first = groups.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    return prints.join(groups.join(first, "group"), "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 4,
+                            max_bits: int = 4) -> DataFrame:
+    """Exactly one row of each group of near-duplicates, with all columns of ``docs``.
+
+    The row with the smallest id stays, one without an id only where its group has no other. Of rows
+    that repeat an id and text one stays; different texts under one id are different documents.
+    """
+    text_key = F.xxhash64(text_col)
+    prints = checkpointed(docs.select(F.col(id_col).alias("id"), text_key.alias("text_key"), fingerprints(text_col, words).alias("fingerprint")))
+    first = F.min(F.struct(F.isnull("id").alias("without_id"), "id", "text_key")).alias("first")
+    kept = prints.join(fingerprint_groups(prints, max_bits), "fingerprint").groupBy("group").agg(first).select("first.*")
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col(id_col).alias("id"), text_key.alias("text_key"))
+    same = rows["id"].eqNullSafe(kept["id"]) & (rows["text_key"] == kept["text_key"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["id", "text_key"]).select("row.*")
+
+
+def fingerprint_groups(prints: DataFrame, max_bits: int) -> DataFrame:
+    """(fingerprint, first_id, group) of every distinct fingerprint; a group has one number, its smallest fingerprint."""
     distinct = checkpointed(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
-    links = trie_links(distinct, max_bits)
-    groups = connected_components(links)
-    found = distinct.join(groups, distinct.first_id == groups.node, "left").select(
-        "fingerprint", F.coalesce("component", "first_id").alias("component_id"))
-    return prints.join(found, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    linked = connected_components(trie_links(distinct.select("fingerprint"), max_bits))
+    return distinct.join(linked, distinct["fingerprint"] == linked["node"], "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("group"))
 
 
 def trie_links(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Links (a, b) between first ids that connect all fingerprints within ``max_bits`` bits."""
+    """Links (a, b) that connect all distinct fingerprints within ``max_bits`` bits."""
     bit = [F.sum(F.shiftrightunsigned("fingerprint", i).bitwiseAND(F.lit(1))).alias(str(i)) for i in range(64)]
     total, *ones = prints.agg(F.count("*"), *bit).first()
     # Distances do not depend on the order of the bits; evenly set ones first split the trie evenly.
     order = sorted(range(64), key=lambda i: abs(2 * (ones[i] or 0) - total))
     depth = max(3, math.ceil(math.log2(max(1, total) / SUBTREE)))
     prefix = sum((F.shiftleft(F.shiftrightunsigned("fingerprint", b).bitwiseAND(F.lit(1)), i) for i, b in enumerate(order[:depth])), F.lit(0).cast("long"))
-    node = prints.where("first_id IS NOT NULL").select("first_id", "fingerprint", prefix.alias("node"))
+    node = prints.select("fingerprint", prefix.alias("node"))
     # Subtrees to meet: all prefixes that differ in no more bits than the budget, each pair once.
     masks = [m for m in range(1 << depth) if m.bit_count() <= max_bits]
     near = F.explode(F.array(*map(F.lit, masks)).cast("array<long>")).alias("mask")
     sides = node.select("*", near).withColumn("other", F.col("node").bitwiseXOR(F.col("mask"))).select(
-        "first_id", "fingerprint", F.least("node", "other").alias("low"), F.greatest("node", "other").alias("high"),
+        "fingerprint", F.least("node", "other").alias("low"), F.greatest("node", "other").alias("high"),
         (F.col("node") > F.col("other")).alias("second"))
 
     def walk(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        ids, found = rows["first_id"].to_numpy(), reorder(rows["fingerprint"].to_numpy().view(np.uint64), order)
-        by = np.argsort(found, kind="stable")
-        ids, found, second = ids[by], found[by], rows["second"].to_numpy()[by]
+        prints = rows["fingerprint"].to_numpy()
+        found = reorder(prints.view(np.uint64), order)
+        by = np.argsort(found)
+        prints, found, second = prints[by], found[by], rows["second"].to_numpy()[by]
         roots = forest(found, second, key[0] == key[1], max_bits)
         linked = roots != np.arange(len(roots))
-        return pd.DataFrame({"a": ids[linked], "b": ids[roots[linked]]})
+        return pd.DataFrame({"a": prints[linked], "b": prints[roots[linked]]})
 
     return sides.groupBy("low", "high").applyInPandas(walk, "a long, b long")
 
