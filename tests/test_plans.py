@@ -37,7 +37,8 @@ def test_fact_reads_only_requested_partitions(spark, small_dir, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     wh.create_fact(facts.booking_fact(spark, small_dir))
     text = plan(wh.read_fact(["2025-05-05"]))
-    assert "PartitionFilters: [isnotnull(date_str" in text and "2025-05-05" in text
+    filters = text.split("PartitionFilters: [")[1].split("], PushedFilters")[0]
+    assert "date_str" in filters and "= 2025-05-05" in filters and "DataFilters: []" in text
 
 
 def test_gate_scans_each_feed_for_counters_and_keys_only(spark, small_dir):
