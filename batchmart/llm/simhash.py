@@ -85,11 +85,19 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     """
     text_key = F.xxhash64(text_col)
     prints = checkpointed(docs.select(F.col(id_col).alias("id"), text_key.alias("text_key"), fingerprints(text_col, words).alias("fingerprint")))
-    first = F.min(F.struct(F.isnull("id").alias("without_id"), "id", "text_key")).alias("first")
-    kept = prints.join(fingerprint_groups(prints, max_bits), "fingerprint").groupBy("group").agg(first).select("first.*")
+    keys = prints.join(fingerprint_groups(prints, max_bits), "fingerprint").groupBy("group", "id", "text_key").agg(F.count("*").alias("copies"))
+    place = F.struct(F.isnull("id").alias("without_id"), "id", "text_key")
+    stays = (place.eqNullSafe(F.col("first"))).alias("stays")
+    ranked = keys.join(keys.groupBy("group").agg(F.min(place).alias("first")), "group").select("id", "text_key", "copies", stays)
+    # Most rows stay as they are, so only the others are looked up, and only repeated rows are shuffled.
+    others = checkpointed(ranked.where("NOT stays OR copies > 1"))
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col(id_col).alias("id"), text_key.alias("text_key"))
-    same = rows["id"].eqNullSafe(kept["id"]) & (rows["text_key"] == kept["text_key"])
-    return rows.join(kept, same, "left_semi").dropDuplicates(["id", "text_key"]).select("row.*")
+
+    def matched(keys: DataFrame, how: str) -> DataFrame:
+        return rows.join(keys, rows["id"].eqNullSafe(keys["id"]) & (rows["text_key"] == keys["text_key"]), how)
+
+    repeated = matched(others.where("stays"), "left_semi").dropDuplicates(["id", "text_key"])
+    return matched(others, "left_anti").unionByName(repeated).select("row.*")
 
 
 def fingerprint_groups(prints: DataFrame, max_bits: int) -> DataFrame:
