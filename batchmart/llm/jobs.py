@@ -111,21 +111,23 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tokens of the corpus by source and language, after three batches of changes.
+    """Tokens of all documents by source and language, after four batches of changes.
 
-    Documents enter with an estimate from their length, the tokenizer's exact counts revise it, and
-    toxic documents are taken down again.
+    Documents enter with an estimate from their length and the tokenizer's exact counts revise it.
+    Toxic documents are taken down for review and then return, so the totals cover them too.
     """
     docs = read(spark, tables_dir, "documents")
     toxic = read(spark, tables_dir, "labels").where("toxic = 1").select("doc_id")
     counted = checkpointed(docs.select("doc_id", "source", "lang", F.lit(VOCABULARY).alias("tokenizer"),
                                        mixing.estimated_tokens().alias("estimate"), F.size(tokenizer(spark).encode("text")).cast("long").alias("exact")))
-    changes = lambda old, new: counted.select("source", "lang", "tokenizer", old.cast("long").alias("old_tokens"), new.cast("long").alias("new_tokens"))
+    changes = lambda rows, old, new: rows.select("source", "lang", "tokenizer", old.cast("long").alias("old_tokens"), new.cast("long").alias("new_tokens"))
     counts = TokenCounts(spark, fresh_dir(spark, "token-counts"))
-    counts.commit("arrival", changes(F.lit(None), F.col("estimate")))
-    counts.commit("exact counts", changes(F.col("estimate"), F.col("exact")))
-    taken = counted.join(toxic, "doc_id", "left_semi")
-    counts.commit("takedown", taken.select("source", "lang", "tokenizer", F.col("exact").alias("old_tokens"), F.lit(None).cast("long").alias("new_tokens")))
+    counts.commit("arrival", changes(counted, F.lit(None), F.col("estimate")))
+    counts.commit("exact counts", changes(counted, F.col("estimate"), F.col("exact")))
+    taken = F.col("exact"), F.lit(None)
+    reviewed = counted.join(toxic, "doc_id", "left_semi")
+    counts.commit("takedown", changes(reviewed, *taken))
+    counts.commit("return", changes(reviewed, *reversed(taken)))
     return counts.totals()
 
 

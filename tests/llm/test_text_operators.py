@@ -142,6 +142,6 @@ def test_token_totals_follow_signed_changes_once(spark):
 
 @pytest.mark.parametrize("job", [jobs.token_totals])
 def test_token_totals_equal_a_fresh_count(spark, small_dir, job):
-    kept = jobs.read(spark, small_dir, "documents").join(jobs.read(spark, small_dir, "labels").where("toxic = 1"), "doc_id", "left_anti")
-    fresh = jobs.token_digests(kept).selectExpr("count(*)", "sum(n_tokens)").first()
+    assert jobs.read(spark, small_dir, "labels").where("toxic = 1").count()
+    fresh = jobs.token_digests(jobs.read(spark, small_dir, "documents")).selectExpr("count(*)", "sum(n_tokens)").first()
     assert job(spark, small_dir).selectExpr("sum(documents)", "sum(tokens)").first() == fresh
