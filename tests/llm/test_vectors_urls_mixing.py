@@ -96,3 +96,12 @@ def test_epochs_repeat_whole_and_then_in_part(spark):
     assert [(r.epoch, r["count"]) for r in chosen.groupBy("epoch").count().orderBy("epoch").collect()] == [(0, 100), (1, 100), (2, 50)]
     assert mix(docs, 9.0, epochs=3).count() == 300
     assert mix(docs.limit(0), 0.5).count() == 0
+
+
+def test_long_documents_do_not_shut_out_others(spark):
+    # In en, long documents stand among short ones; those of de are longer than the whole budget.
+    rows = [(i, "en", "a", 900 if i % 10 == 0 else 1) for i in range(100)] + [(i, "en", "b", 1) for i in range(100, 9000)] + [(i, "de", "a", 40_000) for i in range(9000, 9002)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, source string, n long")
+    budget = sum(n for *_, n in rows) * 0.1
+    chosen = mix(docs, 0.1).agg(F.sum("n"), F.count_distinct("doc_id"), F.count("*")).first()
+    assert 0.999 * budget - 1 <= chosen[0] <= budget and chosen[1] == chosen[2]
