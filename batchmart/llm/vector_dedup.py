@@ -8,18 +8,20 @@
 4. Links are the list entries at or above the threshold. A list full of links is saturated: its
    vector has more. All vectors of a linked group are then compared with one another, in blocks, so
    lists grow to whatever the group needs. Only counts leave a block, never its pairs.
-5. The audit compares a few vectors with all others. If links between groups were missed, further
-   orders are tried, up to ``AUDITS`` times.
+5. Some vectors get an artificial partner just above the threshold, so that recall is known even where
+   links are rare. The more vectors a label has, the more orders it takes to find the partners:
+   further ones are tried until enough are found. A second audit compares a few vectors with all
+   others. If either still falls short after ``AUDITS`` searches, the job fails.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchmart.llm.components import connected_components
@@ -30,7 +32,8 @@ LIST = 8                # neighbours per list
 ORDERS, ROUNDS = 6, 2
 CHUNK = 256             # neighbours in an order that are compared
 BLOCK = 2048            # vectors of linked groups that are compared at once
-AUDITED, AUDITS, RECALL = 256, 4, 0.99
+AUDITED, AUDITS, RECALL = 256, 16, 0.99
+PARTNERS = 2048         # artificial partners, at most one for eight vectors
 
 
 def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
@@ -45,15 +48,21 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("string").alias("label"), F.col(vector_col).cast("array<double>").alias("v"))
     valid = usable("v") & F.col("label").isNotNull() & F.col("id").isNotNull()
     distinct = checkpointed(rows.where(valid).groupBy("label", "v").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    searched, partners, real = with_partners(distinct, threshold)
     lists = None
     for audit in range(AUDITS):
-        first = first_lists(distinct, threshold, audit)
+        first = first_lists(searched, threshold, audit)
         lists = shorter(first if lists is None else lists.unionByName(first), threshold)
         for _ in range(ROUNDS):
-            lists = shorter(lists.unionByName(introductions(lists, distinct)), threshold)
-        groups = checkpointed(connected_components(lists.where(F.col("cosine") >= threshold), "id", "near").withColumnRenamed("node", "id"))
+            lists = shorter(lists.unionByName(introductions(lists, searched)), threshold)
+        links = lists.where(F.col("cosine") >= threshold)
+        if links.where(~real("id") & real("near")).select("id").distinct().count() < RECALL * partners:
+            continue
+        groups = checkpointed(connected_components(links.where(real("id") & real("near")), "id", "near").withColumnRenamed("node", "id"))
         if audited_recall(distinct, groups, threshold) >= RECALL:
             break
+    else:
+        raise RuntimeError(f"less than {RECALL:.0%} of the near-duplicate vectors were found in {AUDITS} searches")
     counted = distinct.join(link_counts(distinct, groups, threshold), "id", "left").join(groups, "id", "left").select(
         "label", "v", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
     linked = rows.where(valid).join(counted, ["label", "v"]).select("id", "n_links", "component_id")
@@ -61,6 +70,35 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     return linked.unionByName(alone).select(F.col("id").alias(id_col), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
+def with_partners(distinct: DataFrame, threshold: float) -> tuple[DataFrame, int, Callable[[str], Column]]:
+    """``distinct`` with artificial partners, their number, and a test whether an id is none of theirs."""
+    count, top = distinct.agg(F.count("*"), F.max("id")).first()
+    number = min(PARTNERS, count // 8)
+    if not number:
+        return distinct, 0, lambda column: F.lit(True)
+    first = min(top + 1, 2 ** 63 - 1 - number)
+    while distinct.where(F.col("id").between(first, first + number - 1)).take(1):
+        first -= number
+    cosine = threshold + (1 - threshold) / 10
+
+    def partner(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        draw, at = np.random.default_rng(0), first
+        for rows in batches:
+            made = []
+            for v in rows["v"]:
+                unit = v / np.linalg.norm(v)
+                aside = draw.standard_normal(len(v))
+                aside -= (aside @ unit) * unit
+                made.append(cosine * unit + math.sqrt(1 - cosine ** 2) * aside / max(np.linalg.norm(aside), 1e-9))
+            yield rows.assign(id=np.arange(at, at + len(rows)), v=made)
+            at += len(rows)
+
+    chosen = distinct.select("label", "v", "id").orderBy(F.xxhash64("id", F.lit(1)), "id").limit(number).coalesce(1)
+    partners = chosen.mapInPandas(partner, "label string, v array<double>, id long")
+    searched = checkpointed(distinct.select("label", "v", "id").unionByName(partners))
+    return searched, number, lambda column: ~F.col(column).between(first, first + number - 1)
+
+
 def units(rows: pd.DataFrame) -> np.ndarray:
     matrix = np.stack(rows["v"].to_numpy())
     return matrix / np.sqrt((matrix ** 2).sum(axis=1, keepdims=True))

@@ -62,6 +62,19 @@ def test_vector_groups_equal_all_pairs(spark, monkeypatch):
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i, *_ in ODD)
 
 
+def test_rare_vector_pairs_are_searched_for_until_found(spark, monkeypatch):
+    for name, value in {"ORDERS": 1, "ROUNDS": 0, "CHUNK": 64, "AUDITED": 1}.items():
+        monkeypatch.setattr(vector_dedup, name, value)  # so that one search misses many pairs
+    draw = np.random.default_rng(2)
+    base = draw.standard_normal((3000, 32))
+    base[:60] = base[60:120] + draw.standard_normal((60, 32)) * 0.16
+    unit = base / np.linalg.norm(base, axis=1)[:, None]
+    pairs = [i for i in range(60) if unit[i] @ unit[i + 60] >= 0.981]
+    found = vector_dedup.near_duplicates(vectors(spark, [(i, v.tolist(), 1) for i, v in enumerate(base)])).where("n_links > 0")
+    ids = {r.vec_id for r in found.collect()}
+    assert len(pairs) >= 40 and len(ids & {*pairs}) >= 0.95 * len(pairs) and max(ids) < 120
+
+
 def test_url_rules(spark):
     pages = [None, "no scheme", "http://A.Example.COM/en/1?x", "http://www.example.com/en/", "https://example.com", "http://x.net/es/#a",
              "http://x.net/ES/", "http://notexample.com/en/a", "http://e.org/?u=http://x.net/es/", "http://example.com/english"]
