@@ -7,12 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchmart.llm import bpe, language, licenses, mixing, nearest, quality, simhash, urls, vector_dedup
+from batchmart.llm import bpe, byte_bpe, clustering, language, licenses, mixing, nearest, quality, simhash, urls, vector_dedup
 from batchmart.llm.tables import checkpointed, read
 from batchmart.llm.token_counts import TokenCounts
 from batchmart.session import fresh_dir
 
 VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 # Documents of at least this quality score are kept.
 GOOD_ENOUGH = 0.3
@@ -32,6 +33,16 @@ def token_digests(docs: DataFrame) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def byte_encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count and digests of every document's byte-level token ids and of the bytes decoded from them."""
+    tokens = byte_bpe.ByteTokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], BYTE_VOCABULARY))
+    docs = read(spark, tables_dir, "documents").select("doc_id", tokens.encode("text").alias("ids"))
+    return docs.withColumn("decoded", tokens.decode("ids")).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest id of its near-duplicates."""
     found = simhash.near_duplicates(read(spark, tables_dir, "documents"), words=4, max_bits=4)
@@ -105,6 +116,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 
 
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every complete vector after five rounds around 40 centroids."""
+    return clustering.cluster(read(spark, tables_dir, "embeddings"), clusters=40, rounds=5, size=64, seed=2)
+
+
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links, group and survivor of every vector among those of its label."""
     return vector_dedup.near_duplicates(read(spark, tables_dir, "embeddings"), threshold=0.98)
