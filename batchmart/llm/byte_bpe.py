@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from batchmart.llm.bpe import parts
 
 # Words with the space before them, numbers, other signs, and white space, each encoded by itself.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-STATES = 300_000        # kept at most; then building starts anew
-PIECES = 300_000        # encoded pieces after which those not met lately go
+SPLIT = r"'(?:[stmd]|re|ve|ll)| ?(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
+STATES = 120_000        # states and pairs of tokens kept at most; then building starts anew
+PIECES = 150_000        # encoded pieces after which those not met lately go
 LONG_PIECE = 64         # characters; longer pieces are not kept
 DECODED = 65_536        # tokens decoded at once
 
@@ -42,7 +42,6 @@ class Transducer:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.beginnings = {token[:i] for token in ranks for i in range(1, len(token))}
-        self.fitting: dict[tuple[int, int], bool] = {}
         self.merges: dict[int, tuple] = {}
         # Tokens that merging can lead to; others stand only for a piece of just their bytes.
         self.reached = {token: rank for token, rank in ranks.items() if self.merged(token) == [token]}
@@ -50,18 +49,19 @@ class Transducer:
 
     def restart(self) -> None:
         # A state: tokens that became certain on the way into it, the last certain one, and for each position
-        # where a token may begin the bytes since then and the tokens up to it.
-        self.states: list[tuple] = []
+        # where a token may begin the bytes since then and the tokens up to it. Its number leaves room for the
+        # next byte, and is odd above that if tokens became certain.
+        self.states: dict[int, tuple] = {}
         self.numbers: dict[tuple, int] = {}
         self.moves: dict[int, int] = {}
-        self.certain: list[tuple] = []
+        self.fitting: dict[tuple[int, int], bool] = {}
         self.number((), -1, ((b"", ()),))
 
     def number(self, *state) -> int:
-        found = self.numbers.setdefault(state, len(self.states))
-        if found == len(self.states):
-            self.states.append(state)
-            self.certain.append(state[0])
+        found = self.numbers.get(state)
+        if found is None:
+            self.numbers[state] = found = len(self.states) << 9 | (256 if state[0] else 0)
+            self.states[found] = state
         return found
 
     def merged(self, text: bytes, parts: int = 1) -> list[bytes]:
@@ -117,30 +117,36 @@ class Transducer:
                 still.append((since, path))
         still.append((b"", ended))
         common = 0
-        while all(len(path) > common and path[common] == ended[common] for _, path in still):
-            common += 1
-            if common == len(ended):
-                break
+        for token in ended:
+            for _, path in still:
+                if len(path) <= common or path[common] != token:
+                    break
+            else:
+                common += 1
+                continue
+            break
         if common:
             before = ended[common - 1]
             still = [(since, path[common:]) for since, path in still]
         if all(path for _, path in still):
             before = -1  # no longer needed, and states that differ in it alone are one
-        self.moves[at << 8 | byte] = found = self.number(ended[:common], before, tuple(still))
+        self.moves[at | byte] = found = self.number(ended[:common], before, tuple(still))
         return found
 
     def encode(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
             return [self.ranks[piece]]
-        if len(self.states) > STATES:
+        if len(self.states) > STATES or len(self.fitting) > STATES:
             self.restart()
-        at, ids, moves, certain = 0, [], self.moves, self.certain
+        at, ids, moves, states = 0, [], self.moves, self.states
         for byte in piece:
-            key = at << 8 | byte
-            at = moves[key] if key in moves else self.move(at, byte)
-            if certain[at]:
-                ids += certain[at]
-        ids += self.states[at][2][-1][1]
+            try:
+                at = moves[at | byte]
+            except KeyError:
+                at = self.move(at, byte)
+            if at & 256:
+                ids += states[at][0]
+        ids += states[at][2][-1][1]
         return ids
 
 

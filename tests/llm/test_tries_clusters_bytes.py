@@ -14,6 +14,8 @@ import tiktoken
 from batchmart.llm import byte_bpe, clustering, conversation_trie, jobs
 from tests.llm.test_text_operators import ODD, odd_docs
 
+# The split pattern published with the vocabulary.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], jobs.BYTE_VOCABULARY)
 
 
@@ -25,7 +27,7 @@ def bytes_bpe():
 
 @pytest.fixture(scope="module")
 def known(bytes_bpe):
-    return tiktoken.Encoding("known", pat_str=byte_bpe.SPLIT, mergeable_ranks=bytes_bpe.transducer.ranks, special_tokens={})
+    return tiktoken.Encoding("known", pat_str=PATTERN, mergeable_ranks=bytes_bpe.transducer.ranks, special_tokens={})
 
 
 def made_up_texts(count):
@@ -52,7 +54,7 @@ def test_output_lags_behind_by_few_tokens(bytes_bpe):
     bytes_bpe.transducer.restart()
     for text in ("ab" * 5000, "a" * 5000, " the" * 2000, "日" * 2000):
         bytes_bpe.transducer.encode(text.encode())
-    assert max(len(path) for _, _, positions in bytes_bpe.transducer.states for _, path in positions) < 12
+    assert max(len(path) for _, _, positions in bytes_bpe.transducer.states.values() for _, path in positions) < 12
 
 
 def test_decoding_across_blocks_and_cut_characters(monkeypatch, bytes_bpe):
