@@ -29,8 +29,8 @@ from batchmart.llm.bpe import parts
 
 # Words with the space before them, numbers, other signs, and white space, each encoded by itself.
 SPLIT = r"'(?:[stmd]|re|ve|ll)| ?(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
-STATES = 120_000        # states and pairs of tokens kept at most; then building starts anew
-PIECES = 150_000        # encoded pieces after which those not met lately go
+STATES = 200_000        # states and pairs of tokens kept at most; then building starts anew
+PIECES = 200_000        # encoded pieces after which those not met lately go
 LONG_PIECE = 64         # characters; longer pieces are not kept
 DECODED = 65_536        # tokens decoded at once
 
@@ -81,15 +81,13 @@ class Transducer:
             self.merges[token] = tuple(self.ranks[part] for part in self.merged(text, 2)) if len(text) > 1 else ()
         return self.merges[token]
 
-    def fits(self, left: int, right: int) -> bool:
+    def fits(self, pair: tuple[int, int]) -> bool:
         """Whether the two tokens stay as they are when their bytes are encoded together.
 
         Takes back the merges that made the two, the latest first. If the parts that then touch have a
         merge that comes before the one taken back, it would have joined them across the border.
         """
-        if (left, right) in self.fitting:
-            return self.fitting[left, right]
-        a, b, before = left, right, len(self.tokens)
+        (a, b), before = pair, len(self.tokens)
         while (rank := self.ranks.get(self.tokens[a] + self.tokens[b], len(self.tokens))) >= before:
             parts_a, parts_b = self.halves(a), self.halves(b)
             if not parts_a and not parts_b:
@@ -100,18 +98,19 @@ class Transducer:
                 a, before = parts_a[1], a
             else:
                 b, before = parts_b[0], b + 1
-        self.fitting[left, right] = fits = rank >= before
+        self.fitting[pair] = fits = rank >= before
         return fits
 
     def move(self, at: int, byte: int) -> int:
         """The state after one more byte."""
         _, before, positions = self.states[at]
-        read, ended, still = bytes((byte,)), None, []
+        read, ended, still, fitting = bytes((byte,)), None, [], self.fitting
         for since, path in positions:
             since += read
             if ended is None and (rank := self.reached.get(since)) is not None:
-                last = path[-1] if path else before
-                if last < 0 or self.fits(last, rank):
+                pair = path[-1] if path else before, rank
+                fits = fitting.get(pair)
+                if fits or pair[0] < 0 or fits is None and self.fits(pair):
                     ended = *path, rank
             if since in self.beginnings:
                 still.append((since, path))
