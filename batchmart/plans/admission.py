@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from batchmart.operators import arrivals as arr
 from batchmart.operators import quality as q
+from batchmart.plans.feeds import landed_files, rows_of
 from batchmart.plans.quality import evaluated
 from batchmart.sources.tables import Tables
 
@@ -47,11 +48,15 @@ def admit(paired: DataFrame, ledger: DataFrame | None, gate: DataFrame,
 
 def batch_status(spark: SparkSession, tables_dir: str, ledger: DataFrame | None = None,
                  reprocess: Sequence[str] = ()) -> DataFrame:
-    """Admission status of every batch of feed files in ``tables_dir``."""
+    """Admission status of every batch of feed files in ``tables_dir``; only files of pending batches are read."""
     t = Tables(spark, tables_dir)
     if ledger is None:
         ledger = t.processed_ledger
-    return admit(arr.pair(t.file_arrivals), ledger, q.gate(evaluated(spark, tables_dir)), reprocess)
+    paired = arr.pair(t.file_arrivals)
+    waiting = arr.pending(paired, ledger, reprocess)
+    to_check = sorted(r[0] for r in waiting.collect())
+    rows = rows_of(landed_files(t.file_arrivals, to_check), to_check)
+    return admit(paired, ledger, q.gate(evaluated(spark, t, waiting, rows)), reprocess)
 
 
 def loadable(spark: SparkSession, tables_dir: str, ledger: DataFrame | None = None,

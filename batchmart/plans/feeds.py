@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +22,18 @@ def customers(spark: SparkSession, tables: str | Tables) -> DataFrame:
     return with_batch(Tables.of(spark, tables).customer_feed)
 
 
-def landed_rows(arrivals: DataFrame, batches: Sequence[str]) -> Column:
-    """Condition on feed rows of ``batches``, with a range of file names per batch and feed.
+def landed_files(arrivals: DataFrame, batches: Sequence[str]) -> dict[str, list[str]]:
+    """Names of the feed files that landed for each of ``batches``."""
+    found: dict[str, list[str]] = {}
+    for file in feed_files(arrivals).filter(F.col("date_str").isin(list(batches))).collect():
+        found.setdefault(file["date_str"], []).append(file["object_key"])
+    return found
 
-    The ranges can be tested on a Parquet file's statistics, so files of other
-    batches are skipped.
+
+def rows_of(files: dict[str, list[str]], batches: Sequence[str]) -> Column:
+    """Condition on the feed rows of ``batches``.
+
+    The scan tests it on a Parquet file's statistics, so files of other batches are
+    skipped. It stays one expression however many batches there are.
     """
-    files = feed_files(arrivals).filter(F.col("date_str").isin(list(batches)))
-    ranges = files.groupBy("date_str", "feed").agg(F.min("object_key").alias("first"), F.max("object_key").alias("last")).collect()
-    named = reduce(Column.__or__, [F.col("source_file").between(r["first"], r["last"]) for r in ranges], F.lit(False))
-    return named & F.col("date_str").isin(list(batches))
+    return F.col("source_file").isin([name for d in batches for name in files.get(d, [])])

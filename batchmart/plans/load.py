@@ -36,7 +36,7 @@ from batchmart.operators.merge import with_lineage
 from batchmart.plans import admission
 from batchmart.plans.events import JOB_NAME, event_columns
 from batchmart.plans.facts import booking_fact
-from batchmart.plans.feeds import bookings, customers, landed_rows
+from batchmart.plans.feeds import bookings, customers, landed_files, rows_of
 from batchmart.plans.merges import growth_events
 from batchmart.plans.quality import customers_checked, evaluated, quarantine
 from batchmart.plans.sinks import first_dimension
@@ -138,7 +138,9 @@ def run_load(spark: SparkSession, tables: str | Tables, warehouse: Warehouse,
     done = ledger.filter(~F.col("date_str").isin(list(reprocess))) if reprocess else ledger
     pending = paired.filter("ready").join(done, "date_str", "left_anti").select("date_str")
     to_check = sorted(r[0] for r in pending.collect())
-    ev = warehouse.stage(evaluated(spark, t, pending, landed_rows(t.file_arrivals, to_check)), "checks")
+    files = landed_files(t.file_arrivals, to_check)
+    checked = rows_of(files, to_check)
+    ev = warehouse.stage(evaluated(spark, t, pending, checked), "checks")
     gate = q.gate(ev)
     status = warehouse.stage(admission.admit(paired, ledger, gate, reprocess), "status")
     loaded = sorted(r[0] for r in status.filter(F.col("status") == admission.LOADED)
@@ -148,10 +150,9 @@ def run_load(spark: SparkSession, tables: str | Tables, warehouse: Warehouse,
 
     # 2. quality outputs and failure events: independent writes, run as concurrent jobs
     rejected = gate.filter(~F.col("passed"))
-    checked = landed_rows(t.file_arrivals, to_check)
     violations = (q.violations(bookings(spark, t).filter(checked), BOOKING_RULES, "booking_id")
                   .unionByName(q.violations(customers_checked(spark, t).filter(checked), CUSTOMER_RULES, "customer_id")))
-    listed = quarantine(arr.feed_files(t.file_arrivals), rejected, t.booking_feed, t.customer_feed)
+    listed = quarantine(arr.feed_files(t.file_arrivals), rejected, t.booking_feed.filter(checked), t.customer_feed.filter(checked))
     events = failure_events(status, job).withColumn("commit_seq", F.lit(seq).cast("bigint"))
     run_concurrently(
         lambda: warehouse.write_quality("report", q.report(ev)),
@@ -162,7 +163,7 @@ def run_load(spark: SparkSession, tables: str | Tables, warehouse: Warehouse,
     if not loaded:
         return status.withColumn("bookings_dropped", F.lit(None).cast("bigint")).select(*STATUS.names)
 
-    rows = landed_rows(t.file_arrivals, loaded)
+    rows = rows_of(files, loaded)
     b, c = bookings(spark, t).filter(rows), customers(spark, t).filter(rows)
     # Bookings reduced once per (batch, customer, type) and listings per
     # (customer, batch): the fact, the dropped count and the growth check
@@ -181,15 +182,15 @@ def run_load(spark: SparkSession, tables: str | Tables, warehouse: Warehouse,
 
     # 4. dimension
     step("dimension")
-    current, merging = warehouse.current_dimension_version(), loaded
-    if current is None:
-        first = first_dimension(c, loaded[0]).withColumn(SPEC.added_in, F.lit(loaded[0]))
-        current = warehouse.write_dimension(with_lineage(first, SPEC), warehouse.new_dimension_version(seq))
-        merging = loaded[1:]
-    # Only open versions with a key can change; frozen history is not read.
-    active = warehouse.read_dimension(current, active_only=True)
-    incoming = c.filter(F.col("date_str").isin(merging)).withColumn("valid_from", parse_day("valid_from"))
     try:
+        current, merging = warehouse.current_dimension_version(), loaded
+        if current is None:
+            first = first_dimension(c, loaded[0]).withColumn(SPEC.added_in, F.lit(loaded[0]))
+            current = warehouse.write_dimension(with_lineage(first, SPEC), warehouse.new_dimension_version(seq))
+            merging = loaded[1:]
+        # Only open versions with a key can change; frozen history is not read.
+        active = warehouse.read_dimension(current, active_only=True)
+        incoming = c.filter(F.col("date_str").isin(merging)).withColumn("valid_from", parse_day("valid_from"))
         place = F.array_position(F.lit(merging), F.col("date_str")) if merging else F.lit(0)
         merged = mg.scd2_merge(active, incoming, place, F.col("date_str"), mg.Scd2Spec(), mode)
         version = warehouse.write_dimension_parts(merged, warehouse.new_dimension_version(seq), base=current)

@@ -10,7 +10,7 @@ from batchmart.operators import merge as mg
 from batchmart.operators.history import rebuilt
 from batchmart.plans import admission
 from batchmart.plans.facts import BOOKING_FACT_SQL, booking_fact
-from batchmart.plans.feeds import customers, landed_rows
+from batchmart.plans.feeds import customers, landed_files, rows_of
 from batchmart.plans.quality import QUALITY_GATE_SQL, gate_verdicts
 from batchmart.plans.sql_snippets import CUSTOMERS, day
 from batchmart.schemas import DIMENSION, FACT_KEYS
@@ -133,7 +133,7 @@ def backfill(spark: SparkSession, tables_dir: str, mode: str) -> Warehouse:
     wh = Warehouse(spark, fresh_dir(spark, f"backfill-{mode}"))
     wh.initialize(None, t.customer_dim, None)
     applied = sorted(r[0] for r in admission.loadable(spark, tables_dir).collect())
-    incoming = incoming_versions(spark, tables_dir).filter(landed_rows(t.file_arrivals, applied))
+    incoming = incoming_versions(spark, tables_dir).filter(rows_of(landed_files(t.file_arrivals, applied), applied))
     merged = merge_batches(wh.read_dimension(INITIAL_VERSION, active_only=True), incoming, mode)
     wh.commit(applied, 1, wh.write_dimension_parts(merged, wh.new_dimension_version(1), base=INITIAL_VERSION))
     return wh

@@ -157,7 +157,10 @@ SELECT date_str, feed, total AS rows, passed FROM ({_CHECKS_SQL}) t WHERE rule =
 
 def check_non_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per expected batch and feed; a feed with none fails."""
-    return (q.checks_of(evaluated(spark, tables_dir), q.NON_EMPTY)
+    rules = [(q.only(BOOKING_RULES, q.NON_EMPTY), bookings), (q.only(CUSTOMER_RULES, q.NON_EMPTY), customers)]
+    counted = q.evaluate(expected_batches(Tables(spark, tables_dir).file_arrivals),
+                         [(chosen, q.profile(feed(spark, tables_dir), chosen)) for chosen, feed in rules])
+    return (q.checks_of(counted, q.NON_EMPTY)
              .select("date_str", "feed", F.col("total").alias("rows"), "passed"))
 
 

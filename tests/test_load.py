@@ -3,8 +3,12 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from batchmart.plans import load
+from batchmart.plans.feeds import landed_files, rows_of
+from batchmart.sources.tables import Tables
+from batchmart.sources.warehouse import Warehouse
 from tests.conftest import assert_same_rows, duck_rows, spark_rows
 
 
@@ -128,3 +132,33 @@ def test_corrected_batch_leaves_the_quarantine(spark, small_dir):
     assert status.status == "loaded" and status.fact_rows == wh.read_fact([rejected.date_str]).count()
     assert before - listed() == {rejected.date_str}
     assert wh.read_ledger().filter(F.col("date_str") == rejected.date_str).count() == 1
+
+
+def test_ten_years_of_pending_batches_load_at_once(spark, tmp_path):
+    # Made-up feeds: one booking and one customer row in each of 3,650 batches.
+    days = spark.range(3650).selectExpr("date_format(date_add(DATE'2015-01-01', int(id)), 'yyyy-MM-dd') AS day", "id")
+    day = days.select("id", "day", F.format_string("landing/booking-data/bookings_%s.csv", "day").alias("b"),
+                      F.format_string("landing/customer-data/customers_%s.csv", "day").alias("c"))
+    tables = str(tmp_path / "tables")
+    day.selectExpr("id AS booking_id", "1L AS customer_id", "DATE(day) AS booking_date", "10 AS amount", "'Hotel' AS booking_type", "1 AS quantity", "2 AS discount",
+                   "'Completed' AS booking_status", "'Inn' AS hotel_name", "CAST(NULL AS string) AS flight_number", "b AS source_file").write.parquet(f"{tables}/booking_feed.parquet")
+    day.selectExpr("1L AS customer_id", "'A' AS customer_name", "'Street' AS customer_address", "CAST(NULL AS string) AS phone_number", "'a@b.example' AS email",
+                   "'2015-01-01' AS valid_from", "'9999-12-31' AS valid_to", "c AS source_file").write.parquet(f"{tables}/customer_feed.parquet")
+    day.selectExpr("explode(array(b, c)) AS object_key", "day").selectExpr("object_key AS event_id", "TIMESTAMP(day) AS event_time", "'ObjectCreated:Put' AS event_name",
+                                                                           "object_key", "1L AS size_bytes", "object_key AS etag").write.parquet(f"{tables}/file_arrivals.parquet")
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    status = load.run_load(spark, tables, wh, batches=[r.day for r in days.collect()])
+    assert [tuple(r) for r in status.groupBy("status").count().collect()] == [("loaded", 3650)]
+    assert wh.read_ledger().count() == wh.read_fact().count() == 3650
+    assert wh.read_dimension(wh.current_dimension_version()).count() == 1
+
+
+def test_files_of_other_batches_are_skipped(spark, small_dir, tmp_path):
+    feed = Tables(spark, small_dir).booking_feed
+    feed.repartitionByRange(20, "source_file").sortWithinPartitions("source_file").write.parquet(str(tmp_path / "feed"))
+    batch = ["2025-06-11"]
+    files = landed_files(Tables(spark, small_dir).file_arrivals, batch)
+    rows = spark.read.parquet(str(tmp_path / "feed")).filter(rows_of(files, batch))
+    pushed = rows._jdf.queryExecution().executedPlan().toString().split("PushedFilters: [")[1].split("]")[0]
+    assert "source_file" in pushed
+    assert rows.count() == feed.filter(F.col("source_file").contains(batch[0])).count() > 0

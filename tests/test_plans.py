@@ -36,7 +36,12 @@ def test_fact_pushes_filters_and_aggregates_before_the_shuffle(spark, small_dir)
 def test_fact_reads_only_requested_partitions(spark, small_dir, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     wh.create_fact(facts.booking_fact(spark, small_dir))
-    text = plan(wh.read_fact(["2025-05-05"]))
+    # Long enough for the whole filter: its attributes' numbers get longer as a session goes on.
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        text = plan(wh.read_fact(["2025-05-05"]))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     filters = text.split("PartitionFilters: [")[1].split("], PushedFilters")[0]
     assert "date_str" in filters and "= 2025-05-05" in filters and "DataFilters: []" in text
 
@@ -48,6 +53,12 @@ def test_gate_scans_each_feed_for_counters_and_keys_only(spark, small_dir):
     assert any("ReadSchema: struct<booking_id:bigint,source_file:string>" in line for line in booking_scans)
 
 
+def test_counting_rows_reads_only_file_names(spark, small_dir):
+    text = plan(quality.check_non_empty(spark, small_dir))
+    scans = [line for line in text.splitlines() if "_feed.parquet" in line]
+    assert len(scans) == 2 and all("ReadSchema: struct<source_file:string>" in line for line in scans)
+
+
 def test_open_version_filter_reaches_the_scan(spark, small_dir):
     text = plan(dimension.current_versions(spark, small_dir))
     assert "EqualTo(valid_to,9999-12-31)" in text
