@@ -179,6 +179,9 @@ class Warehouse:
         publishes = self._publishes()
         if after_batch is not None:
             publishes = _publishes_until(publishes, after_batch)
+        return self._fact_after(publishes, dates)
+
+    def _fact_after(self, publishes: list[dict], dates: Sequence[str] | None) -> DataFrame:
         if not publishes:
             return self.spark.createDataFrame([], FACT)
         whole, latest = "", {}
@@ -206,6 +209,16 @@ class Warehouse:
         if dates:
             self.replace_fact(upsert(self.read_fact(dates), source, FACT_KEYS), dates, before_publish)
 
+    def fact_writes(self) -> list[int]:
+        """Numbers of all writes to the fact, in order."""
+        return [p["number"] for p in self._publishes()]
+
+    def fact_before_and_after(self, write: int) -> tuple[DataFrame, DataFrame]:
+        """The partitions that one write replaced, as they were before it and after it."""
+        publishes = [p for p in self._publishes() if p["number"] <= write]
+        dates = publishes[-1]["dates"]
+        return self._fact_after(publishes[:-1], dates), self._fact_after(publishes, dates)
+
     def _publishes(self) -> list[dict]:
         """Every publish in order, with its batches in the order they were applied."""
         if not _exists(self.spark, self.path("publishes")):
