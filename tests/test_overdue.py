@@ -16,7 +16,7 @@ def test_each_overdue_batch_alerts_once(spark):
     def land(number, *files):
         rows = [(f"{number}-{i}", "ObjectCreated:Put", f"landing/{key}", 1, "e", at) for i, (key, at) in enumerate(files)]
         notes = spark.createDataFrame(rows, "event_id string, event_name string, object_key string, size_bytes long, etag string, at string")
-        notes.select("event_id", F.to_timestamp("at").alias("event_time"), "event_name", "object_key", "size_bytes", "etag").write.parquet(f"{landing}/part-{number}")
+        notes.select("event_id", F.to_timestamp("at").alias("event_time"), "event_name", "object_key", "size_bytes", "etag").coalesce(1).write.parquet(f"{landing}/part-{number}")
         alerts = OverdueAlerts(spark, os.path.join(root, "state"), warehouse, wait_hours=24)
         alerts.run(f"{landing}/part-*")
         return alerts
