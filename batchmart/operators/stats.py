@@ -112,7 +112,7 @@ def orphans(bookings: DataFrame, customers: DataFrame, dim_keys: DataFrame) -> D
     lost = salted_join(bookings, keys, ["customer_id", "date_str"], "left_anti")
     known = (dim_keys.filter(F.col("customer_id").isNotNull()).distinct()
                      .withColumn("in_dimension", F.lit(True)))
-    return (lost.join(known, "customer_id", "left")
+    return (salted_join(lost, known, ["customer_id"], "left")
                 .select("date_str", "source_file", "booking_id", "customer_id",
                         F.coalesce("in_dimension", F.lit(False)).alias("in_dimension")))
 

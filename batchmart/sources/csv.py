@@ -7,16 +7,16 @@ inside values). The batch label comes from each file's own path through the
 
 from __future__ import annotations
 
+import csv
 import re
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from batchmart.functions import batch_label, parse_day
-from batchmart.session import run_concurrently
 
 
 def read_feed(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType | None = None,
@@ -43,25 +43,37 @@ def read_feed(spark: SparkSession, paths: str | Sequence[str], schema: T.StructT
     path = F.col("_metadata.file_path")
     added = {"date_str": batch_label(path)}
     if landing is not None:
-        folder = re.sub(r"^\w+:(//[^/]*)?", "", landing).rstrip("/") + "/"
-        added["source_file"] = F.substring_index(path, folder, -1)
+        added["source_file"] = _below(landing)
     return df.withColumns(added)
 
 
+def headers(spark: SparkSession, landing: str, keys: Sequence[str]) -> dict[str, tuple[str, ...]]:
+    """Column names in the first line of every file, found in one pass over all files."""
+    lines = spark.read.text([f"{landing}/{key}" for key in keys]).select(
+        _below(landing).alias("key"), F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"), "value")
+    first = lines.groupBy("key").agg(F.min_by("value", "place").alias("line")).collect()
+    return {row["key"]: tuple(next(csv.reader([row["line"]]))) for row in first}
+
+
+def _below(landing: str) -> Column:
+    """Path of each row's file below the landing folder."""
+    folder = re.sub(r"^\w+:(//[^/]*)?", "", landing).rstrip("/") + "/"
+    return F.substring_index(F.col("_metadata.file_path"), folder, -1)
+
+
 def read_landed(spark: SparkSession, landing: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
     """Feed rows of the files ``keys`` below ``landing``, with the columns of ``schema``.
 
     Each file's own header says which column stands where; a column that it
     lacks is NULL, as is empty text. Values may span lines.
     """
-    def header(key: str) -> tuple[str, ...]:
-        return tuple(read_feed(spark, f"{landing}/{key}", multiline=True).drop("date_str").columns)
-
-    found = run_concurrently(*[partial(header, key) for key in keys])
+    if not keys:
+        return spark.createDataFrame([], schema)
+    found = headers(spark, landing, keys)
     out = [spark.createDataFrame([], schema)]
-    for columns in sorted(set(found)):
+    for columns in sorted(set(found.values())):
         declared = T.StructType([schema[c] if c in schema.names else T.StructField(c, T.StringType()) for c in columns])
-        files = [f"{landing}/{key}" for key, names in zip(keys, found) if names == columns]
+        files = [f"{landing}/{key}" for key, names in found.items() if names == columns]
         rows = read_feed(spark, files, declared, multiline=True, landing=landing)
         out.append(rows.select(*[_value(rows, field) for field in schema]))
     return reduce(DataFrame.unionByName, out)

@@ -22,8 +22,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents without a text in any known language."""
-    return docs.where(language.predict(jobs.language_model(docs), "text")["lang"] != language.UNDETERMINED)
+    """Drop the documents without a text in any known language; if no language is known, those without a letter."""
+    model = jobs.language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language.predict(model, "text")["lang"] != language.UNDETERMINED)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
