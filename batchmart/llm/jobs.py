@@ -77,8 +77,8 @@ def mixed(docs: DataFrame, max_epochs: int) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Licence notices found in every document."""
-    templates = spark.createDataFrame(list(licenses.NOTICES.items()), "license string, notice string")
+    """Licence notices, headers and full texts found in every document."""
+    templates = spark.createDataFrame(licenses.templates(), "license string, notice string")
     return licenses.find_licenses(read(spark, tables_dir, "documents"), templates)
 
 

@@ -8,14 +8,17 @@ shingles changed, shares at least 0.8 of 2.2 template lengths of shingles with i
 0.9999. Retrieved pairs are verified by the share of the template's shingles that the window holds.
 
 Before windows are cut, texts are dropped that cannot match. A match lacks at most a fifth of the
-template's shingles, so it has one of any few more than that. The template is represented by those
-with the longest words, and a text in which none of these words occurs is no match. The same holds
-for each window. This never drops a match. Everything is DataFrame functions.
+template's shingles. Each template is represented by a few long words that occur in more of its shingles
+than that, and a text in which none of these words occurs is no match. The same holds for each window. This
+never drops a match. Everything is DataFrame functions.
+
+Templates are the one-sentence notices below, and the full texts and file headers in ``license_texts``.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +42,12 @@ NOTICES = {
 }
 
 
+def templates() -> list[tuple[str, str]]:
+    """(license, notice) of every notice, file header and full text known."""
+    files = sorted((Path(__file__).parent / "license_texts").glob("*.txt"))
+    return [*NOTICES.items(), *((f.stem.removesuffix(".header"), f.read_text("utf-8")) for f in files)]
+
+
 def words_of(text: str) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
@@ -56,6 +65,17 @@ def minima(shingles: str) -> Column:
     return F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda band: F.array_min(F.transform(shingles, lambda s: F.xxhash64(band, s))))
 
 
+def anchors_of() -> Column:
+    """Words of which every match of a template has at least one: long ones that occur in many of its shingles."""
+    found = lambda word: F.size(F.filter("shingles", lambda s: F.contains(s, word)))
+    worth = F.transform(F.array_distinct("words"), lambda w: F.struct((found(w) * F.pow(F.length(w), F.lit(3))).alias("worth"), w.alias("word")))
+    start = F.struct(F.col("shingles").alias("without"), F.array().cast("array<string>").alias("anchors"))
+    # Anchors are added until fewer shingles are without one than a match must have.
+    more = lambda state, w: F.when(F.size(state["without"]) >= F.ceil(F.size("shingles") * CONTAINMENT), F.struct(
+        F.filter(state["without"], lambda s: ~F.contains(s, w["word"])).alias("without"), F.array_append(state["anchors"], w["word"]).alias("anchors"))).otherwise(state)
+    return F.aggregate(F.sort_array(worth, asc=False), start, more, lambda state: state["anchors"])
+
+
 def find_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document and licence whose notice it holds.
 
@@ -67,10 +87,8 @@ def find_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id",
     known = templates.where("license IS NOT NULL").select("license", words_of("notice").alias("words")).where("size(words) > 0").withColumn(
         "shingles", F.array_distinct(shingles_of("words")))
     known = known.withColumn("length", F.greatest(F.size("shingles"), F.lit(1)))
-    longest = F.transform("shingles", lambda s: F.array_max(F.transform(F.split(s, " "), lambda w: F.struct(F.length(w).alias("n"), w.alias("word")))))
-    enough = F.size("shingles") - F.ceil(F.size("shingles") * CONTAINMENT).cast("int") + 1
-    anchors = known.select(F.explode(F.slice(F.sort_array(longest, asc=False), 1, enough)["word"])).distinct()
-    anchors, lengths = [r[0] for r in anchors.collect()], [r[0] for r in known.select("length").distinct().collect()]
+    anchors = [r[0] for r in known.select(F.explode(anchors_of())).distinct().collect()]
+    lengths = [r[0] for r in known.select("length").distinct().collect()]
 
     def may_match(text: Column) -> Column:
         return reduce(Column.__or__, [F.contains(text, F.lit(a)) for a in anchors], F.lit(False))
@@ -78,7 +96,7 @@ def find_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id",
     # As the element of an array, the lower-cased text is made once for all words.
     texts = docs.where(F.exists(F.array(F.lower(text_col)), may_match)).select(F.col(id_col).alias("id"), words_of(text_col).alias("words"))
     sized = texts.select("id", shingles_of("words").alias("all")).withColumn(
-        "length", F.explode(F.array(*map(F.lit, sorted(lengths))).cast("array<int>")))
+        "length", F.explode(F.array(*map(F.lit, sorted(lengths))).cast("array<int>"))).where(F.size("all") >= F.floor(F.col("length") * CONTAINMENT))
     starts = F.sequence(F.lit(1), F.greatest(F.size("all"), F.lit(1)), F.col("length"))
     cut = F.transform(starts, lambda start: F.struct((start - 1).alias("first_word"), F.slice("all", start, F.col("length") * 2).alias("window")))
     windows = sized.select("id", "length", F.explode(cut).alias("w")).select("id", "length", "w.*").where(F.exists("window", may_match))

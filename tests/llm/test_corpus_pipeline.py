@@ -66,3 +66,8 @@ def test_the_whole_pipeline_ends_in_tokens_of_kept_documents(spark, tables):
     assert found and all(r.n_tokens == len(r.token_ids) > 0 for r in found)
     ids = [r.doc_id for r in found if r.doc_id is not None and r.doc_id != 5]
     assert len(ids) == len(set(ids))
+
+
+def test_without_any_language_label_all_texts_with_letters_stay(spark, tables):
+    docs = spark.createDataFrame([(1, "a text", None), (2, "12 34", None), (3, None, None), (4, "ein Text", None)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_unknown_language(spark, docs, tables).collect()) == [1, 4]

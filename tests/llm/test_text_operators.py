@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+import regex
 import xxhash
 from tokenizers import Tokenizer
 
@@ -130,6 +131,34 @@ def test_licenses_are_found_wherever_they_stand(spark):
     assert all(i < len(licenses.NOTICES) for i, _ in found)
 
 
+def plain_containments(text, known):
+    """Licences of which one stretch of the text, twice the template's length, holds 0.8 of the shingles."""
+    cut = lambda t: regex.findall(r"[\p{L}\p{N}]+", (t or "").lower())
+    shingles = lambda words: [" ".join(words[i:i + 5]) for i in range(max(1, len(words) - 4))] if words else []
+    found, mine = set(), shingles(cut(text))
+    for name, notice in known:
+        theirs = set(shingles(cut(notice)))
+        windows = (set(mine[i:i + 2 * len(theirs)]) for i in range(0, max(1, len(mine)), max(1, len(theirs))))
+        if theirs and any(len(theirs & w) >= 0.8 * len(theirs) for w in windows):
+            found.add(name)
+    return found
+
+
+def test_full_texts_headers_and_changed_copies_are_found(spark):
+    known = licenses.templates()
+    draw, filler = random.Random(9), "some other words of a longer document "
+    texts = []
+    for _, notice in known:
+        words = notice.split()
+        changed = [w if i % 60 or len(words) < 100 else "altered" for i, w in enumerate(words)]
+        broken = [w if draw.random() > 0.3 else "altered" for w in words]
+        texts += [filler * 9 + notice + filler * 3, " ".join(changed) + filler, " ".join(broken)]
+    found = licenses.find_licenses(odd_docs(spark, texts), spark.createDataFrame(known, "license string, notice string")).collect()
+    got = {i: {r.license for r in found if r.doc_id == i} for i in range(len(texts))}
+    assert got == {i: plain_containments(t, known) for i, t in enumerate(texts)}
+    assert all(name in got[3 * i] and name in got[3 * i + 1] for i, (name, _) in enumerate(known))
+
+
 def test_token_totals_follow_signed_changes_once(spark):
     counts = TokenCounts(spark, fresh_dir(spark, "test-tokens"))
     rows = lambda *r: spark.createDataFrame([(s, "en", "v1", a, b) for s, a, b in r], "source string, lang string, tokenizer string, old_tokens long, new_tokens long")
