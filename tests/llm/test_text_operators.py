@@ -163,6 +163,8 @@ def test_token_totals_follow_signed_changes_once(spark):
     counts = TokenCounts(spark, fresh_dir(spark, "test-tokens"))
     rows = lambda *r: spark.createDataFrame([(s, "en", "v1", a, b) for s, a, b in r], "source string, lang string, tokenizer string, old_tokens long, new_tokens long")
     assert counts.totals().count() == 0
+    assert counts.commit("0", rows(("a", None, 1)).limit(0)) and not counts.commit("0", rows(("a", None, 1)))
+    assert counts.totals().count() == 0
     assert counts.commit("1", rows(("a", None, 10), ("a", None, 5), (None, None, 7)))
     assert not counts.commit("1", rows(("a", None, 10)))
     assert counts.commit("2", rows(("a", 10, 12), ("a", 5, None), (None, 7, None)))
