@@ -39,7 +39,8 @@ class TokenCounts:
             F.sum(there("new_tokens") - there("old_tokens")).alias("documents"),
             F.sum(F.coalesce("new_tokens", F.lit(0)) - F.coalesce("old_tokens", F.lit(0))).cast("long").alias("tokens"))
         # A row that adds nothing, so that a batch without changes is known too.
-        sums = sums.unionByName(self.spark.createDataFrame([(None, None, None, 0, 0)], sums.schema)).persist()
+        nothing = self.spark.createDataFrame([(None, None, None, 0, 0)], SCHEMA.split(", batch")[0])
+        sums = sums.unionByName(nothing).persist()
         try:
             stamped = sums.withColumns({"batch": F.lit(batch), "attempt": F.lit(uuid.uuid4().hex), "rows": F.lit(sums.count())})
             stamped.write.mode("append").parquet(self.path)
