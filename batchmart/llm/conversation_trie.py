@@ -28,7 +28,7 @@ SUBTREE = 8192      # rows below a node that may share a task
 JOINED_IDS = 256    # conversation ids in one piece of a node's list
 DIGEST = ["a", "b"]
 PARENT = ["up_a", "up_b"]
-NO_CHANGE = hashlib.sha256(b"").hexdigest()
+NO_IDS = hashlib.sha256(b"").hexdigest()
 
 
 def numbered(turns: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     ends = id_digests(placed.where("depth = length").select(*DIGEST, "conv_id").unionByName(turnless))
     return every.join(parents, PARENT, "left").join(ends, DIGEST, "left").select(
         "conv_id", "depth", F.coalesce("parent_conv_id", "top_conv_id").alias("parent_conv_id"), "n_convs", "n_children", "n_leaves", "saved_tokens",
-        F.coalesce("ends_sha256", F.lit(NO_CHANGE)).alias("ends_sha256"))
+        F.coalesce("ends_sha256", F.lit(NO_IDS)).alias("ends_sha256"))
 
 
 def prefixes(turns: DataFrame) -> DataFrame:
