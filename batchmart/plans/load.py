@@ -10,7 +10,7 @@
 3. fact - the loaded batches' aggregate is upserted into their partitions;
 4. dimension - the loaded batches are folded into the open versions of the
    committed dimension in ascending batch order and written as a new version
-   (history parts are reused, not rewritten); a row-growth check runs for
+   (closed history is not rewritten); a row-growth check runs for
    each batch and anomalies become events;
 5. ledger - one row per loaded batch is appended, naming the new snapshot,
    and read back; a missing row raises after a ``checkpoint_failure`` event.
@@ -164,7 +164,7 @@ def run_load(spark: SparkSession, tables: str | Tables, warehouse: Warehouse,
         return status.withColumn("bookings_dropped", F.lit(None).cast("bigint")).select(*STATUS.names)
 
     rows = rows_of(files, loaded)
-    b, c = bookings(spark, t).filter(rows), customers(spark, t).filter(rows)
+    b, c = bookings(spark, t).filter(rows), warehouse.without_erased(customers(spark, t).filter(rows))
     # Bookings reduced once per (batch, customer, type) and listings per
     # (customer, batch): the fact, the dropped count and the growth check
     # all read these instead of the raw feeds.
@@ -186,14 +186,16 @@ def run_load(spark: SparkSession, tables: str | Tables, warehouse: Warehouse,
         current, merging = warehouse.current_dimension_version(), loaded
         if current is None:
             first = first_dimension(c, loaded[0]).withColumn(SPEC.added_in, F.lit(loaded[0]))
-            current = warehouse.write_dimension(with_lineage(first, SPEC), warehouse.new_dimension_version(seq))
-            merging = loaded[1:]
-        # Only open versions with a key can change; frozen history is not read.
-        active = warehouse.read_dimension(current, active_only=True)
+            active, merging = warehouse.stage(with_lineage(first, SPEC), "first-dimension"), loaded[1:]
+            rows_before = active.count()
+        else:
+            # Only open versions with a key can change; closed history is counted, not read.
+            active = warehouse.read_dimension(current, open_only=True)
+            rows_before = warehouse.read_dimension(current).count()
         incoming = c.filter(F.col("date_str").isin(merging)).withColumn("valid_from", parse_day("valid_from"))
         place = F.array_position(F.lit(merging), F.col("date_str")) if merging else F.lit(0)
         merged = mg.scd2_merge(active, incoming, place, F.col("date_str"), mg.Scd2Spec(), mode)
-        version = warehouse.write_dimension_parts(merged, warehouse.new_dimension_version(seq), base=current)
+        version = warehouse.write_dimension(merged, warehouse.new_dimension_version(seq))
     except Exception as exc:  # the event carries the error text, then the run fails
         err = spark.createDataFrame([(d, str(exc)) for d in loaded], "date_str string, error string")
         warehouse.append_events(err.select(*event_columns(job, "scd_merge_failure", F.col("error")),
@@ -201,7 +203,7 @@ def run_load(spark: SparkSession, tables: str | Tables, warehouse: Warehouse,
         raise
     step("growth")
     added = added_per_batch(warehouse.read_dimension(version, own_only=True), active)
-    growth = growth_per_batch(warehouse.dimension_rows(current), added, listings, merging)
+    growth = growth_per_batch(rows_before, added, listings, merging)
     anomalies = growth_events(growth, job).withColumn("commit_seq", F.lit(seq).cast("bigint"))
     warehouse.append_events(anomalies)
     dropped = tr.dropped_from_groups(groups, listings)

@@ -134,8 +134,8 @@ def backfill(spark: SparkSession, tables_dir: str, mode: str) -> Warehouse:
     wh.initialize(None, t.customer_dim, None)
     applied = sorted(r[0] for r in admission.loadable(spark, tables_dir).collect())
     incoming = incoming_versions(spark, tables_dir).filter(rows_of(landed_files(t.file_arrivals, applied), applied))
-    merged = merge_batches(wh.read_dimension(INITIAL_VERSION, active_only=True), incoming, mode)
-    wh.commit(applied, 1, wh.write_dimension_parts(merged, wh.new_dimension_version(1), base=INITIAL_VERSION))
+    merged = merge_batches(wh.read_dimension(INITIAL_VERSION, open_only=True), incoming, mode)
+    wh.commit(applied, 1, wh.write_dimension(merged, wh.new_dimension_version(1)))
     return wh
 
 

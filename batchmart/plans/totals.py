@@ -36,9 +36,9 @@ class MonthlyTotals:
 
     def refresh(self) -> None:
         """Take in every write to the fact since the last refresh, reading only the partitions it replaced."""
-        last = self._last() or 0
+        last = self._last()
         for write in self.warehouse.fact_writes():
-            if write > last:
+            if last is None or write > last:
                 self._changes(write).write.mode("overwrite").parquet(self._path("changes", write))
                 changes = self.spark.read.parquet(self._path("changes", write))
                 self._added(self._stored(), changes).coalesce(1).write.mode("overwrite").parquet(self._path("totals", write))

@@ -1,23 +1,21 @@
-"""Storage of the load's tables in plain Parquet under one root folder.
+"""The load's tables in plain Parquet under one root folder.
 
 Layout::
 
-    <root>/fact/version=<id>/date_str=<label>/...   booking fact: the partitions each publish wrote
-    <root>/publishes/...                  which batches each publish replaced
-    <root>/dimension/<version>/part=...   the parts one commit wrote (frozen, active)
-    <root>/dimension/_manifests/<version> the parts that make up each version
+    <root>/fact/write=<n>/step=<i>/date_str=<label>/...   booking fact: the batches that each write replaced
+    <root>/dimension/erasure=<n>/version=<name>/open=<bool>/...   customer history: the rows each load wrote
+    <root>/erased/...                     ids of customers whose personal data must not be stored
     <root>/ledger/...                     append-only ledger of loaded batches
     <root>/audit/...                      append-only audit events
     <root>/quality/{report,violations,quarantine}/date_str=<label>/...
     <root>/staging/<uuid>/...             intermediate results of one run
 
-Writes are ordered so that a run can stop anywhere and be started again:
+Every table only grows. What is current, and what was current earlier, are
+filters on the columns in these paths. Writes are ordered so that a run can
+stop anywhere and be started again:
 
-* the fact is upserted by key into new copies of the affected partitions,
-  which become current together when the publish is noted;
-* a dimension version is written to a new folder, its manifest last, and
-  only becomes current when a ledger row names it, so an unfinished run
-  leaves no visible change;
+* a write to the fact or dimension goes to a hidden folder, which then gets its name;
+* a dimension version only becomes current when a ledger row names it;
 * ledger rows are appended last, in one file per commit, and read back.
 
 The design assumes one writer per warehouse at a time.
@@ -29,7 +27,7 @@ import os
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,14 +51,20 @@ AUDIT = T.StructType([
     T.StructField("commit_seq", T.LongType()),
 ])
 
-PUBLISHES = "number long, version string, dates array<string>"
-
 SPEC = Scd2Spec()
 INITIAL_VERSION = "v000000-initial"
+PERSONAL = ["customer_name", "customer_address", "phone_number", "email"]
 DIMENSION_STORED = T.StructType(DIMENSION.fields + [
     T.StructField(SPEC.added_in, T.StringType()),
     T.StructField(SPEC.closed_in, T.StringType()),
 ])
+FACT_STORED = T.StructType(FACT.fields + [T.StructField("write", T.IntegerType()), T.StructField("step", T.IntegerType())])
+
+
+
+def _label() -> Column:
+    """A row's batch; an empty label is stored like a missing one."""
+    return F.coalesce("date_str", F.lit("")).alias("date_str")
 
 
 def for_partitioned_write(df: DataFrame, column: str = "date_str") -> DataFrame:
@@ -80,17 +84,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _publishes_until(publishes: list[dict], batch: str) -> list[dict]:
-    """The publishes up to the first load of ``batch``, the last one cut after it."""
-    loaded = [(d, i) for i, p in enumerate(publishes) for d in p["dates"] or []]
-    reached = max((d for d, _ in loaded if d <= batch), default=None)
-    if reached is None:
-        return [p for p in publishes if p["dates"] is None][:1]
-    last = next(i for d, i in loaded if d == reached)
-    dates = publishes[last]["dates"]
-    return publishes[:last] + [publishes[last] | {"dates": dates[:dates.index(reached) + 1]}]
-
-
 class Warehouse:
     """The fact, dimension, ledger and audit tables of one deployment."""
 
@@ -98,7 +91,6 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.stages: list[str] = []
-        self._manifests: dict[str, list[tuple[str, str, int]]] = {}
 
     # paths -----------------------------------------------------------------
     def path(self, *parts: str) -> str:
@@ -137,7 +129,8 @@ class Warehouse:
         actions = []
         if fact is not None and not _exists(self.spark, self.fact_path):
             actions.append(lambda: self.create_fact(fact))
-        if dimension is not None and not _exists(self.spark, self.path("dimension")):
+        if dimension is not None and self.current_dimension_version() is None:
+            self.stages.append(self.dimension_path)
             actions.append(lambda: self.write_dimension(with_lineage(dimension, SPEC), INITIAL_VERSION))
         if ledger is not None and not _exists(self.spark, self.ledger_path):
             actions.append(lambda: (ledger.select("date_str", "recorded_at",
@@ -149,25 +142,49 @@ class Warehouse:
 
     # fact ------------------------------------------------------------------
     #
-    # Every publish writes its partitions to a folder of its own and then notes
-    # which batches they replace. Readers take each batch from its latest noted
-    # publish, so a run that stops before the note changes nothing, and earlier
-    # states of the table stay readable.
+    # A write replaces whole batches by adding their new rows; a batch's latest
+    # write counts. ``step`` is the batch's place among those of its write, so
+    # (write, step) orders all changes that the table ever saw.
 
     def create_fact(self, fact: DataFrame) -> None:
-        """Write a whole fact table, partitioned by batch label."""
-        self.replace_fact(fact, None)
-
-    def replace_fact(self, rows: DataFrame, dates: Sequence[str] | None, before_publish=None) -> None:
-        """Replace the partitions of ``dates`` (None: the whole table) with ``rows``, in one step."""
-        version = uuid.uuid4().hex[:12]
-        (for_partitioned_write(rows.select(*FACT.names))
-             .write.partitionBy("date_str").parquet(os.path.join(self.fact_path, f"version={version}")))
+        """Write the first rows of a fact table, partitioned by batch label."""
+        self._add_fact(fact, 0, F.lit(0))
+
+    def replace_fact(self, rows: DataFrame, dates: Sequence[str], before_publish=None) -> None:
+        """Replace the batches ``dates``, applied in that order, with ``rows``, in one step.
+
+        A batch without any of the rows stays as it is.
+        """
+        step = F.array_position(F.lit(list(dates)), _label())
+        self._add_fact(rows, max(self.fact_writes(), default=0) + 1, step, before_publish)
+
+    def _add_fact(self, rows: DataFrame, write: int, step: Column, before_publish=None) -> None:
+        rows = for_partitioned_write(rows.select(*FACT.names, step.cast("int").alias("step")))
+        self._publish(rows, ["step", "date_str"], os.path.join(self.fact_path, f"write={write}"), before_publish)
+
+    def _publish(self, rows: DataFrame, partitions: list[str], folder: str, before_publish=None) -> None:
+        """Write a new folder that appears at once with all of its rows."""
+        hidden = os.path.join(os.path.dirname(folder), f".{uuid.uuid4().hex}")
+        rows.write.partitionBy(*partitions).parquet(hidden)
         if before_publish is not None:
             before_publish()
-        number = max((p["number"] for p in self._publishes()), default=0) + 1
-        note = self.spark.createDataFrame([(number, version, None if dates is None else list(dates))], PUBLISHES)
-        note.coalesce(1).write.mode("append").parquet(self.path("publishes"))
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        fs = path(hidden).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path(folder)) or not fs.rename(path(hidden), path(folder)):
+            raise OSError(f"{folder} could not be written")
+
+    def _numbers(self, parent: str, column: str) -> list[int]:
+        """The numbers of the folders ``<column>=<number>`` in ``parent``, in order."""
+        if not _exists(self.spark, parent):
+            return []
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(parent)
+        found = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+        names = [f.getPath().getName().split("=") for f in found]
+        return sorted(int(name[1]) for name in names if name[0] == column)
+
+    def fact_writes(self) -> list[int]:
+        """Numbers of all writes to the fact, in order."""
+        return self._numbers(self.fact_path, "write")
 
     def read_fact(self, dates: Sequence[str] | None = None, after_batch: str | None = None) -> DataFrame:
         """The fact table; with ``dates`` only those partitions are listed and read.
@@ -176,29 +193,20 @@ class Warehouse:
         been loaded for the first time. If it never was, the last batch loaded
         before it (by label) counts, or else the table as it was created.
         """
-        publishes = self._publishes()
+        changes = self._fact_changes(dates if after_batch is None else None)
         if after_batch is not None:
-            publishes = _publishes_until(publishes, after_batch)
-        return self._fact_after(publishes, dates)
-
-    def _fact_after(self, publishes: list[dict], dates: Sequence[str] | None) -> DataFrame:
-        if not publishes:
-            return self.spark.createDataFrame([], FACT)
-        whole, latest = "", {}
-        for p in publishes:
-            if p["dates"] is None:
-                whole, latest = p["version"], {}
-            else:
-                latest |= dict.fromkeys(p["dates"], p["version"])
-        # An empty label is stored like a missing one.
-        label = F.coalesce("date_str", F.lit(""))
-        current = (F.concat_ws("/", "version", label).isin([f"{v}/{d}" for d, v in latest.items()])
-                   | ((F.col("version") == whole) & ~label.isin(list(latest))))
-        stored = T.StructType([*FACT.fields, T.StructField("version", T.StringType())])
-        df = self.spark.read.schema(stored).parquet(self.fact_path).filter(current)
-        if dates is not None:
-            df = df.filter(label.isin(list(dates)))
-        return df.select(*FACT.names)
+            loaded = [c for c in changes if c[0] > 0 and c[2] <= after_batch]
+            reached = max((c[2] for c in loaded), default=None)
+            last = min((c for c in loaded if c[2] == reached), default=(0, 0, ""))
+            changes = [c for c in changes if c[:2] <= last[:2]]
+        return self._fact_after(changes, dates)
+
+    def fact_before_and_after(self, write: int) -> tuple[DataFrame, DataFrame]:
+        """The batches that one write replaced, as they were before it and after it."""
+        changes = self._fact_changes()
+        dates = [date for number, _, date in changes if number == write]
+        before, after = ([c for c in changes if c[0] < end] for end in (write, write + 1))
+        return self._fact_after(before, dates), self._fact_after(after, dates)
 
     def upsert_fact(self, source: DataFrame, dates: Sequence[str],
                     before_publish=None) -> None:
@@ -209,109 +217,78 @@ class Warehouse:
         if dates:
             self.replace_fact(upsert(self.read_fact(dates), source, FACT_KEYS), dates, before_publish)
 
-    def fact_writes(self) -> list[int]:
-        """Numbers of all writes to the fact, in order."""
-        return [p["number"] for p in self._publishes()]
+    def _fact_rows(self, dates: Sequence[str] | None) -> DataFrame:
+        if not self.fact_writes():
+            return self.spark.createDataFrame([], FACT_STORED)
+        rows = self.spark.read.schema(FACT_STORED).parquet(self.fact_path)
+        return rows if dates is None else rows.filter(_label().isin(list(dates)))
 
-    def fact_before_and_after(self, write: int) -> tuple[DataFrame, DataFrame]:
-        """The partitions that one write replaced, as they were before it and after it."""
-        publishes = [p for p in self._publishes() if p["number"] <= write]
-        dates = publishes[-1]["dates"]
-        return self._fact_after(publishes[:-1], dates), self._fact_after(publishes, dates)
-
-    def _publishes(self) -> list[dict]:
-        """Every publish in order, with its batches in the order they were applied."""
-        if not _exists(self.spark, self.path("publishes")):
-            return []
-        rows = self.spark.read.schema(PUBLISHES).parquet(self.path("publishes")).collect()
-        return sorted((r.asDict() for r in rows), key=lambda p: p["number"])
+    def _fact_changes(self, dates: Sequence[str] | None = None) -> list[tuple[int, int, str]]:
+        """(write, step, batch) of every batch that a write replaced, in order."""
+        return sorted(tuple(r) for r in self._fact_rows(dates).select("write", "step", _label()).distinct().collect())
+
+    def _fact_after(self, changes: list[tuple[int, int, str]], dates: Sequence[str] | None) -> DataFrame:
+        latest = {date: f"{write}/{step}/{date}" for write, step, date in changes}
+        current = F.concat_ws("/", "write", "step", _label()).isin(list(latest.values()))
+        return self._fact_rows(dates).filter(current).select(*FACT.names)
 
     # dimension -------------------------------------------------------------
     #
-    # A dimension version is a manifest of parts. "Frozen" parts hold rows
-    # that can never change again (closed versions and rows with a NULL key);
-    # the single "active" part holds the open versions with a key. A new
-    # version reuses the frozen parts of its base, adds one frozen part with
-    # the rows frozen by this merge, and rewrites only the active part, so
+    # Closed versions and rows with a NULL key can never change again, so a load
+    # writes each of them once. It writes the open versions anew. A dimension
+    # version is its own open rows and the closed rows of all loads up to it, so
     # the cost of a load follows the open rows and the batch, not the history.
 
-    def _manifest_path(self, version: str) -> str:
-        return self.path("dimension", "_manifests", version)
-
-    def write_dimension_parts(self, dim: DataFrame, version: str, base: str | None = None) -> str:
-        """Write a version from the rows a merge produced on top of ``base``.
-
-        ``dim`` holds the new active rows and the newly frozen rows; one
-        write splits them into the version's two parts. The frozen parts of
-        ``base`` are carried over by reference. The manifest is written last,
-        so a version is visible only when complete.
-        """
-        inherited = [p for p in self.dimension_parts(base) if p[0] == "frozen"] if base else []
-        folder = self.path("dimension", version)
-        active = F.coalesce((F.col("valid_to") == F.lit(SPEC.open_end)) & F.col(SPEC.key).isNotNull(),
-                            F.lit(False))
-        # Part sizes are observed during the write itself, without another job.
-        sizes = Observation(f"dimension-{version}")
-        rows = dim.select(*DIMENSION_STORED.names,
-                          F.when(active, F.lit("active")).otherwise(F.lit("frozen")).alias("part"))
-        (rows.observe(sizes, F.count_if(active).alias("active"), F.count_if(~active).alias("frozen"))
-             .write.mode("overwrite").partitionBy("part").parquet(folder))
-        counts = sizes.get
-        parts = inherited + [(kind, os.path.join(folder, f"part={kind}"), int(counts.get(kind) or 0))
-                             for kind in ("frozen", "active")]
-        manifest = self.spark.createDataFrame(parts, "kind string, path string, rows long")
-        manifest.coalesce(1).write.mode("overwrite").parquet(self._manifest_path(version))
-        self._manifests[version] = parts
-        return version
-
     def write_dimension(self, dim: DataFrame, version: str) -> str:
-        """Write a whole dimension as a version with no base."""
-        return self.write_dimension_parts(dim, version)
-
-    def dimension_parts(self, version: str) -> list[tuple[str, str, int]]:
-        """(kind, path, rows) of every part of a version (a few rows of metadata).
-
-        Manifests never change once written, so each is read at most once.
-        """
-        if version not in self._manifests:
-            rows = self.spark.read.parquet(self._manifest_path(version)).collect()
-            self._manifests[version] = [(r.kind, r.path, r.rows) for r in rows]
-        return self._manifests[version]
-
-    def dimension_rows(self, version: str) -> int:
-        """Row count of a version, from its manifest."""
-        return sum(p[2] for p in self.dimension_parts(version))
+        """Write what a load leaves open and what it closed; ``version`` is a new name."""
+        is_open = F.coalesce((F.col("valid_to") == F.lit(SPEC.open_end)) & F.col(SPEC.key).isNotNull(), F.lit(False))
+        self._publish(dim.select(*DIMENSION_STORED.names, is_open.alias("open")), ["open"],
+                      os.path.join(self.dimension_path, f"version={version}"))
+        return version
 
     def new_dimension_version(self, seq: int) -> str:
         return f"v{seq:06d}-{uuid.uuid4().hex[:8]}"
 
-    def read_dimension(self, version: str, active_only: bool = False, own_only: bool = False) -> DataFrame:
-        """A dimension version: all parts, only its open versions with a key
-        (``active_only``), or only the parts this version wrote (``own_only``).
-
-        A part with no rows has no folder, so only parts holding rows are read.
+    def read_dimension(self, version: str, open_only: bool = False, own_only: bool = False) -> DataFrame:
+        """A dimension version: all rows, only its open versions with a key
+        (``open_only``), or only the rows that this version's load wrote (``own_only``).
         """
-        own = self.path("dimension", version) + "/"
-        paths = [p[1] for p in self.dimension_parts(version)
-                 if (p[0] == "active" or not active_only) and (p[1].startswith(own) or not own_only)
-                 and p[2] > 0]
-        if not paths:
-            return self.spark.createDataFrame([], DIMENSION_STORED)
-        return self.spark.read.schema(DIMENSION_STORED).parquet(*paths)
+        rows = self._dimension_rows()
+        own = F.col("version") == version
+        if open_only:
+            own = own & F.col("open")
+        elif not own_only:
+            own = own | (F.col("version").isin(self._versions_before(version)) & ~F.col("open"))
+        return rows.filter(own).select(*DIMENSION_STORED.names)
+
+    def _dimension_rows(self) -> DataFrame:
+        path_columns = [T.StructField("version", T.StringType()), T.StructField("open", T.BooleanType())]
+        return self.spark.read.schema(T.StructType(DIMENSION_STORED.fields + path_columns)).parquet(self.dimension_path)
+
+    @property
+    def dimension_path(self) -> str:
+        return self.path("dimension", f"erasure={max(self._numbers(self.path('dimension'), 'erasure'), default=0)}")
+
+    def _versions_before(self, version: str) -> list[str]:
+        """The initial version and those that the ledger names before ``version``."""
+        if version == INITIAL_VERSION:
+            return []
+        named = self.read_ledger().filter("dimension IS NOT NULL").groupBy("dimension").agg(F.min("commit_seq").alias("seq")).collect()
+        end = next((r.seq for r in named if r.dimension == version), None)
+        return [INITIAL_VERSION, *(r.dimension for r in named if end is None or r.seq < end)]
 
     def current_dimension_version(self) -> str | None:
         """The version named by the latest committed ledger row, else the initial one."""
-        initial = INITIAL_VERSION if _exists(self.spark, self._manifest_path(INITIAL_VERSION)) else None
-        if not _exists(self.spark, self.ledger_path):
-            return initial
         row = (self.read_ledger().filter(F.col("dimension").isNotNull())
                .orderBy(F.col("commit_seq").desc()).select("dimension").first())
-        return row[0] if row is not None else initial
+        if row is not None:
+            return row[0]
+        return INITIAL_VERSION if _exists(self.spark, os.path.join(self.dimension_path, f"version={INITIAL_VERSION}")) else None
 
     def dimension_after(self, batch: str) -> DataFrame:
         """The dimension as it stood when ``batch`` had just been applied for the first time.
 
-        Each ledger row of a batch names a stored version and the batch's place
+        Each ledger row of a batch names a version and the batch's place
         in it; what later batches of that version did is undone from the rows'
         lineage. If the batch was never applied, the last one before it (by
         label) counts, or else the initial version.
@@ -325,6 +302,31 @@ class Warehouse:
         last = labels.index(reached)
         return version_after(self.read_dimension(steps[last]["dimension"]), labels[:last + 1], SPEC)
 
+    def erase(self, customers: DataFrame) -> str:
+        """Write the history of all versions anew without the personal data of ``customers`` (customer_id).
+
+        Their ids are kept first, so that every later load leaves the data out
+        too, even if this run stops. Returns the folder of the history before. It is
+        deleted if this object made it; otherwise that is left to its owner.
+        """
+        customers.select(SPEC.key).distinct().write.mode("append").parquet(self.path("erased"))
+        before = self.dimension_path
+        if _exists(self.spark, before):
+            number = int(before.rsplit("=", 1)[1]) + 1
+            self._publish(self.without_erased(self._dimension_rows()), ["version", "open"], self.path("dimension", f"erasure={number}"))
+            self.stages += [self.dimension_path] if before in self.stages else []
+            self.remove_stages([before])
+        return before
+
+    def without_erased(self, rows: DataFrame) -> DataFrame:
+        """Customer rows with NULL for the personal data of erased customers."""
+        if not _exists(self.spark, self.path("erased")):
+            return rows
+        ids = self.spark.read.schema(f"{SPEC.key} bigint").parquet(self.path("erased")).distinct()
+        marked = rows.join(ids.withColumn("erased", F.lit(True)), SPEC.key, "left")
+        kept = [F.when(F.col("erased").isNull(), F.col(c)).alias(c) if c in PERSONAL else F.col(c) for c in rows.columns]
+        return marked.select(*kept)
+
     # ledger ----------------------------------------------------------------
     def read_ledger(self) -> DataFrame:
         if not _exists(self.spark, self.ledger_path):

@@ -4,10 +4,10 @@ The arrival tracker hands over batches the moment both feeds have landed.
 Each hand-off admits the batches that are not in the ledger and pass the
 quality gate, folds their customer rows into the latest dimension version in
 (ready_at, date_str) order, and writes the result as the version of that
-micro-batch (history parts are reused, only open versions are rewritten). A
-late older batch is therefore applied after newer ones, as an arrival-driven
-load applies it. A replayed micro-batch starts again from the version of the
-previous epoch, so it writes the same version.
+micro-batch (only open versions are rewritten). A late older batch is
+therefore applied after newer ones, as an arrival-driven load applies it. The
+ledger names the version last, so a replayed micro-batch is either skipped or
+starts again from the version before it.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from batchmart.plans.feeds import bookings, customers
 from batchmart.plans.quality import customers_checked
 from batchmart.rules import BOOKING_RULES, CUSTOMER_RULES
 from batchmart.sources.tables import Tables
-from batchmart.sources.warehouse import INITIAL_VERSION, SPEC, Warehouse, _exists
+from batchmart.sources.warehouse import SPEC, Warehouse
 from batchmart.streaming.arrivals import ArrivalTracker
 
 
@@ -40,28 +40,6 @@ class ArrivalOrderLoader:
         self.warehouse = Warehouse(spark, os.path.join(self.root, "warehouse"))
         self.warehouse.initialize(None, Tables(spark, tables_dir).customer_dim, None)
 
-    def _version(self, epoch: int) -> str:
-        return f"epoch-{epoch:09d}"
-
-    def latest_version(self, before: int | None = None) -> str:
-        """Name of the newest version written before epoch ``before`` (or the initial one).
-
-        A version counts only once its manifest exists, so a micro-batch that
-        stopped half-way is ignored and redone on replay.
-        """
-        folder = self.warehouse.path("dimension", "_manifests")
-        names = []
-        if _exists(self.spark, folder):
-            jvm = self.spark.sparkContext._jvm
-            path = jvm.org.apache.hadoop.fs.Path(folder)
-            fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-            for st in fs.listStatus(path):
-                name = st.getPath().getName()
-                if name.startswith("epoch-") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                    if before is None or int(name.split("-")[1]) < before:
-                        names.append(name)
-        return max(names) if names else INITIAL_VERSION
-
     def admitted(self, ready: DataFrame) -> DataFrame:
         """Ready batches not in the ledger that pass the quality gate."""
         t = Tables(self.spark, self.tables_dir)
@@ -74,6 +52,8 @@ class ArrivalOrderLoader:
         return fresh.join(gate.filter(F.col("passed")).select("date_str"), "date_str", "left_semi")
 
     def apply(self, ready: DataFrame, epoch: int) -> None:
+        if self.warehouse.read_ledger().filter(F.col("commit_seq") == epoch + 1).take(1):
+            return  # a replay of a micro-batch that had been committed
         admitted = self.admitted(ready).select("date_str", "ready_at")
         dates = [r[0] for r in admitted.orderBy("ready_at", "date_str").select("date_str").collect()]
         if not dates:
@@ -81,10 +61,10 @@ class ArrivalOrderLoader:
         incoming = (customers(self.spark, self.tables_dir).filter(F.col("date_str").isin(dates))
                     .withColumn("valid_from", parse_day("valid_from"))
                     .join(admitted, "date_str"))
-        base = self.latest_version(before=epoch)
-        merged = mg.scd2_merge(self.warehouse.read_dimension(base, active_only=True), incoming,
+        base = self.warehouse.current_dimension_version()
+        merged = mg.scd2_merge(self.warehouse.read_dimension(base, open_only=True), incoming,
                                F.struct("ready_at", "date_str"), F.col("date_str"), SPEC, self.mode)
-        version = self.warehouse.write_dimension_parts(merged, self._version(epoch), base=base)
+        version = self.warehouse.write_dimension(merged, self.warehouse.new_dimension_version(epoch + 1))
         # A row per batch, from which the version after each one reads back.
         self.warehouse.commit(dates, epoch + 1, version)
 
@@ -92,4 +72,4 @@ class ArrivalOrderLoader:
         self.tracker.run(arrival_source, max_files)
 
     def result(self) -> DataFrame:
-        return self.warehouse.read_dimension(self.latest_version()).select(*SPEC.columns)
+        return self.warehouse.read_dimension(self.warehouse.current_dimension_version()).select(*SPEC.columns)

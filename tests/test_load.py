@@ -93,24 +93,23 @@ def test_growth_anomaly_raises_an_event(spark):
                                         "row_count_after": 4, "expected_max": 2}
 
 
-def test_dimension_manifest_counts_match_the_rows(spark, loaded):
+def test_open_rows_of_the_dimension_are_stored_apart(loaded):
     wh, _ = loaded
     version = wh.current_dimension_version()
-    kinds = {p[0] for p in wh.dimension_parts(version)}
-    assert kinds == {"active", "frozen"}
-    assert wh.dimension_rows(version) == wh.read_dimension(version).count()
-    active = wh.read_dimension(version, active_only=True)
-    assert active.filter("valid_to <> date'9999-12-31' or customer_id is null").count() == 0
+    whole, opened = wh.read_dimension(version), wh.read_dimension(version, open_only=True)
+    is_open = "valid_to = date'9999-12-31' and customer_id is not null"
+    assert opened.filter(f"not ({is_open})").count() == 0
+    assert opened.count() == whole.filter(is_open).count() < whole.count()
 
 
-def test_rows_added_per_batch_add_up_to_the_new_version(spark, loaded):
+def test_rows_added_per_batch_add_up_to_the_new_version(loaded):
     from batchmart.sources.warehouse import INITIAL_VERSION
     wh, _ = loaded
     version = wh.current_dimension_version()
     added = load.added_per_batch(wh.read_dimension(version, own_only=True),
-                                 wh.read_dimension(INITIAL_VERSION, active_only=True)).collect()
+                                 wh.read_dimension(INITIAL_VERSION, open_only=True)).collect()
     assert all(r.added >= 0 for r in added)
-    assert wh.dimension_rows(INITIAL_VERSION) + sum(r.added for r in added) == wh.dimension_rows(version)
+    assert wh.read_dimension(INITIAL_VERSION).count() + sum(r.added for r in added) == wh.read_dimension(version).count()
 
 
 def test_fact_state_of_a_batch_outlives_later_loads(spark, medium_dir):
