@@ -53,9 +53,10 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 LISTED_URLS = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
                ("net", "/es/", "block"), ("net", "/fr/", "block")]
 
-# A mixture with long texts ahead of short ones and English ahead of other languages.
+# A mixture with long texts ahead of short ones and English ahead of other languages. Any further language,
+# and text without a language, gets a little.
 LONG_TEXT = 2000
-WEIGHTS = {"form": {"long": 0.6, "short": 0.4}, "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}, "source": {}}
+WEIGHTS = {"form": {"long": 0.6, "short": 0.4}, "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15, None: 0.02}, "source": {}}
 
 
 def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

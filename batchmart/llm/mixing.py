@@ -31,13 +31,13 @@ def estimated_tokens(text: str = "text") -> Column:
     return F.ceil(F.coalesce(F.octet_length(text), F.lit(0)) / 4).cast("long")
 
 
-def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str, float]], budget_share: float,
+def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str | None, float]], budget_share: float,
         tokens: Column | None = None, id_col: str = "doc_id", max_epochs: int = 1, seed: int = 0) -> DataFrame:
     """The chosen rows of ``docs`` with the added column ``epoch`` (from 0), one row per repetition.
 
     ``levels`` names the tree's levels from the top, each with the text expression that places a row;
-    ``weights`` has the weights of their values, 1 for a value without one. Null is a value of its
-    own. The budget is ``budget_share`` of all tokens of ``docs``; at most a thousandth of it is left
+    ``weights`` has the weights of their values; each value that is not listed, null included, has the
+    weight under the key None, or else 1. The budget is ``budget_share`` of all tokens of ``docs``; at most a thousandth of it is left
     where a document would still fit. Rows equal in id, tokens and leaf are taken or left together. Leaves without any token are kept once, as they cost nothing. A column named
     ``epoch`` is replaced. An empty table gives an empty result.
     """
@@ -60,7 +60,7 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str,
     return placed.select("row", F.explode(chosen["epoch"]).alias("epoch")).select("row.*", "epoch")
 
 
-def leaf_budgets(leaves: DataFrame, weights: list[dict[str, float]], budget: float, max_epochs: int) -> DataFrame:
+def leaf_budgets(leaves: DataFrame, weights: list[dict[str | None, float]], budget: float, max_epochs: int) -> DataFrame:
     """(leaf, size, budget): shares flow down level by level, shortages sideways.
 
     Take a node's children in order of capacity by weight. Up to some child all use their whole
@@ -70,8 +70,9 @@ def leaf_budgets(leaves: DataFrame, weights: list[dict[str, float]], budget: flo
     out = leaves.withColumn("budget", F.lit(float(budget)))
     for depth, table in enumerate(weights):
         path = [F.col(f"leaf.l{i}") for i in range(depth + 1)]
-        known = [x for value, weight in table.items() for x in (F.lit(value), F.lit(float(weight)))]
-        weight = F.coalesce(F.element_at(F.create_map(*known), path[-1]), F.lit(1.0)) if known else F.lit(1.0)
+        known = [x for value, weight in table.items() if value is not None for x in (F.lit(value), F.lit(float(weight)))]
+        other = F.lit(float(table.get(None, 1.0)))
+        weight = F.coalesce(F.element_at(F.create_map(*known), path[-1]), other) if known else other
         nodes = out.groupBy(F.struct(F.lit(0).alias("root"), *path[:-1]).alias("family"), F.struct(*path).alias("node")).agg(
             F.sum("size").alias("size"), F.first("budget").alias("above"), F.first(weight).alias("weight"))
         nodes = nodes.withColumn("capacity", F.when(F.col("weight") > 0, F.col("size") * float(max_epochs)).otherwise(0.0))

@@ -103,6 +103,13 @@ def test_shortages_go_to_siblings_before_other_families(spark):
     assert found == {("en", "a"): 300, ("en", "b"): 1200, ("de", "a"): 250, ("de", None): 250}
 
 
+def test_values_without_a_weight_share_the_weight_of_others(spark):
+    rows = [(i, lang, 1) for i, lang in enumerate(["en", "xx", None] * 1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, n long")
+    chosen = mixing.mix(docs, {"lang": F.col("lang")}, {"lang": {"en": 0.8, None: 0.1}}, 0.3, tokens=F.col("n"))
+    assert {r.lang: r["count"] for r in chosen.groupBy("lang").count().collect()} == {"en": 720, "xx": 90, None: 90}
+
+
 def test_epochs_repeat_whole_and_then_in_part(spark):
     docs = spark.createDataFrame([(i, "en", "a", 1) for i in range(100)], "doc_id long, lang string, source string, n long")
     chosen = mix(docs, 2.5, epochs=3)
