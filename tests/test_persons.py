@@ -37,13 +37,14 @@ def smallest_ids(rows):
     return sorted((x, p, counts[p]) for x, p in found.items())
 
 
+@pytest.mark.parametrize("few", [0, 10, 1000])
 @pytest.mark.parametrize("seed", [1, 2])
-def test_persons_equal_all_pairs(spark, seed):
+def test_persons_equal_all_pairs(spark, seed, few):
     draw = random.Random(seed)
     rows = [(f"r{draw.randint(0, 250)}", draw.choice([None, *("".join(draw.choices("aAbé", k=draw.randint(0, 5))) for _ in range(20))]),
              draw.choice([None, "", "  ", "x@a.example", "y@a.example", "z@a.example"]), draw.choice([None, "1", "2", "3"])) for _ in range(300)]
     table = spark.createDataFrame([*rows, (None, "aa", "x@a.example", "1")], "id string, name string, email string, phone string")
-    found = same_persons(table, "id", ascii_lower("name"), [F.col("email"), F.col("phone")])
+    found = same_persons(table, "id", ascii_lower("name"), [F.col("email"), F.col("phone")], few)
     assert sorted(map(tuple, found.collect())) == smallest_ids(rows)
 
 
