@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from batchmart.plans import load
+from batchmart.plans import load, recovery
 from batchmart.plans.feeds import landed_files, rows_of
 from batchmart.sources.tables import Tables
 from batchmart.sources.warehouse import Warehouse
@@ -73,6 +73,17 @@ def test_restart_after_each_stop_matches_uninterrupted(spark, medium_dir):
     assert spark_rows(dim) == spark_rows(scd2_backfill_close_only(spark, medium_dir))
 
 
+def test_restart_goes_on_from_completed_steps(spark, small_dir, monkeypatch):
+    written = []
+    publish = Warehouse._publish
+    monkeypatch.setattr(Warehouse, "_publish", lambda self, rows, partitions, folder, *more: (written.append(folder), publish(self, rows, partitions, folder, *more))[1])
+    wh, stopped = recovery.drill(spark, small_dir)
+    assert stopped == list(recovery.STOP_POINTS)
+    steps = [folder.removeprefix(wh.root).split("/")[1:] for folder in written]
+    assert sorted(name[1].rsplit("-", 1)[0] for name in steps if name[0] == "staging") == ["booking-groups", "checks", "checks", "fact-rows", "listings"]
+    assert sum(name[0] == "dimension" for name in steps) == 2  # the initial version and the load's
+
+
 def test_growth_anomaly_raises_an_event(spark):
     """Made-up snapshot: batch b1 added three versions from one incoming row."""
     import datetime
