@@ -18,6 +18,7 @@ import codecs
 import gc
 from array import array
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,8 @@ from batchmart.llm.bpe import parts
 
 # Words with the space before them, numbers, other signs, and white space, each encoded by itself.
 SPLIT = r"'(?:[stmd]|re|ve|ll)| ?(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
-STATES = 200_000        # states and pairs of tokens kept at most; then building starts anew
-PIECES = 200_000        # encoded pieces after which those not met lately go
+STATES = 120_000        # states and pairs of tokens kept at most; then building starts anew
+PIECES = 120_000        # encoded pieces after which those not met lately go
 LONG_PIECE = 64         # characters; longer pieces are not kept
 DECODED = 65_536        # tokens decoded at once
 
@@ -176,10 +177,18 @@ class ByteBpe:
 
     def __init__(self, content: bytes):
         lines = (line.split() for line in content.splitlines() if line)
-        self.transducer = Transducer({base64.b64decode(token): int(rank) for token, rank in lines})
-        self.pieces = Pieces(self.transducer)
+        self.tokens = {int(rank): base64.b64decode(token) for token, rank in lines}
         self.split = regex.compile(SPLIT)
 
+    # Made when a text is first encoded, as decoding needs the tokens alone.
+    @cached_property
+    def transducer(self) -> Transducer:
+        return Transducer({token: rank for rank, token in self.tokens.items()})
+
+    @cached_property
+    def pieces(self) -> Pieces:
+        return Pieces(self.transducer)
+
     def ids(self, text: str) -> bytes:
         if len(self.pieces) > PIECES:
             self.pieces.age()
@@ -188,7 +197,7 @@ class ByteBpe:
 
     def text(self, ids: np.ndarray) -> str:
         """The decoded text; bytes that are no character become U+FFFD."""
-        tokens, decoder = self.transducer.tokens, codecs.getincrementaldecoder("utf-8")("replace")
+        tokens, decoder = self.tokens, codecs.getincrementaldecoder("utf-8")("replace")
         found = [decoder.decode(b"".join([tokens[i] for i in ids[at:at + DECODED].tolist()])) for at in range(0, len(ids), DECODED)]
         return "".join(found) + decoder.decode(b"", final=True)
 
