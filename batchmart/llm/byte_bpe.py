@@ -4,8 +4,8 @@ A sequence of tokens is a text's encoding exactly when every two neighbours are
 bytes. So the encoding of any prefix ends in the one token that fits the encoding before it, and bytes can
 be read from left to right. A state of the transducer holds all positions where a token may still begin, each
 with the tokens that lead there and are not written yet. Tokens that all positions have in common are written
-at once, so output lags behind by a few bytes. States are made when a text first leads to them and kept for
-later texts.
+at once, on the way to the next state, so output lags behind by a few bytes. States are made when a text first
+leads to them and kept for later texts.
 
 Decoding joins the tokens' bytes and feeds them to an incremental UTF-8 decoder, which holds back a character
 that is cut by the end of a block of tokens.
@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import codecs
 import gc
+import marshal
 from array import array
 from collections.abc import Iterator
 from functools import cached_property
@@ -30,8 +31,8 @@ from batchmart.llm.bpe import parts
 
 # Words with the space before them, numbers, other signs, and white space, each encoded by itself.
 SPLIT = r"'(?:[stmd]|re|ve|ll)| ?(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
-STATES = 120_000        # states and pairs of tokens kept at most; then building starts anew
-PIECES = 120_000        # encoded pieces after which those not met lately go
+STATES = 180_000        # states and pairs of tokens kept at most; then building starts anew
+PIECES = 100_000        # encoded pieces after which those not met lately go
 LONG_PIECE = 64         # characters; longer pieces are not kept
 DECODED = 65_536        # tokens decoded at once
 
@@ -42,27 +43,40 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.beginnings = {token[:i] for token in ranks for i in range(1, len(token))}
         self.merges: dict[int, tuple] = {}
         # Tokens that merging can lead to; others stand only for a piece of just their bytes.
-        self.reached = {token: rank for token, rank in ranks.items() if self.merged(token) == [token]}
+        reached = {token: rank for token, rank in ranks.items() if self.merged(token) == [token]}
+        # Their bytes as a tree: nodes that lead on have the lower numbers, and node << 8 | byte leads to the next.
+        leading = dict.fromkeys(token[:i] for token in reached for i in range(len(token)))
+        nodes = {text: node for node, text in enumerate([*leading, *(token for token in reached if token not in leading)])}
+        self.leading = len(leading)
+        self.next = {nodes[text[:-1]] << 8 | text[-1]: node for text, node in nodes.items() if text}
+        self.ending = [reached.get(text) for text in nodes]
         self.restart()
 
     def restart(self) -> None:
-        # A state: tokens that became certain on the way into it, the last certain one, and for each position
-        # where a token may begin the bytes since then and the tokens up to it. Its number leaves room for the
-        # next byte, and is odd above that if tokens became certain.
-        self.states: dict[int, tuple] = {}
-        self.numbers: dict[tuple, int] = {}
+        # A state: the last token written, the tokens to write if the piece ends here, and for each position where
+        # a token may begin the node of the bytes since then and the tokens up to it. Its number leaves room for
+        # the next byte; a move's target has one more bit, set if tokens are written on the way. States are kept
+        # as bytes, which take a quarter of the memory.
+        self.packed: list[bytes] = []
+        self.numbers: dict[bytes, int] = {}
         self.moves: dict[int, int] = {}
-        self.fitting: dict[tuple[int, int], bool] = {}
-        self.number((), -1, ((b"", ()),))
+        self.written: dict[int, tuple[int, ...]] = {}
+        self.fitting: dict[int, bool] = {}
+        self.number(-1, (), ((0, ()),))
+
+    @property
+    def states(self) -> dict[int, tuple]:
+        """All states made since the last start, by number."""
+        return {number: marshal.loads(state) for state, number in self.numbers.items()}
 
     def number(self, *state) -> int:
-        found = self.numbers.get(state)
+        packed = marshal.dumps(state, 2)  # from version 3 on, equal states can have different bytes
+        found = self.numbers.get(packed)
         if found is None:
-            self.numbers[state] = found = len(self.states) << 9 | (256 if state[0] else 0)
-            self.states[found] = state
+            self.numbers[packed] = found = len(self.packed) << 9
+            self.packed.append(packed)
         return found
 
     def merged(self, text: bytes, parts: int = 1) -> list[bytes]:
@@ -82,13 +96,13 @@ class Transducer:
             self.merges[token] = tuple(self.ranks[part] for part in self.merged(text, 2)) if len(text) > 1 else ()
         return self.merges[token]
 
-    def fits(self, pair: tuple[int, int]) -> bool:
+    def fits(self, a: int, b: int) -> bool:
         """Whether the two tokens stay as they are when their bytes are encoded together.
 
         Takes back the merges that made the two, the latest first. If the parts that then touch have a
         merge that comes before the one taken back, it would have joined them across the border.
         """
-        (a, b), before = pair, len(self.tokens)
+        pair, before = a << 32 | b, len(self.tokens)
         while (rank := self.ranks.get(self.tokens[a] + self.tokens[b], len(self.tokens))) >= before:
             parts_a, parts_b = self.halves(a), self.halves(b)
             if not parts_a and not parts_b:
@@ -102,20 +116,24 @@ class Transducer:
         self.fitting[pair] = fits = rank >= before
         return fits
 
-    def move(self, at: int, byte: int) -> int:
-        """The state after one more byte."""
-        _, before, positions = self.states[at]
-        read, ended, still, fitting = bytes((byte,)), None, [], self.fitting
-        for since, path in positions:
-            since += read
-            if ended is None and (rank := self.reached.get(since)) is not None:
-                pair = path[-1] if path else before, rank
-                fits = fitting.get(pair)
-                if fits or pair[0] < 0 or fits is None and self.fits(pair):
+    def move(self, move: int) -> int:
+        """The state after one more byte, and whether tokens are written on the way."""
+        byte = move & 255
+        last, _, positions = marshal.loads(self.packed[move >> 9])
+        step, ending, leading, fitting = self.next, self.ending, self.leading, self.fitting
+        ended, still = None, []
+        for node, path in positions:
+            node = step.get(node << 8 | byte)
+            if node is None:
+                continue
+            if ended is None and (rank := ending[node]) is not None:
+                before = path[-1] if path else last
+                fits = before < 0 or fitting.get(before << 32 | rank)
+                if fits or fits is None and self.fits(before, rank):
                     ended = *path, rank
-            if since in self.beginnings:
-                still.append((since, path))
-        still.append((b"", ended))
+            if node < leading:
+                still.append((node, path))
+        still.append((0, ended))
         common = 0
         for token in ended:
             for _, path in still:
@@ -126,27 +144,30 @@ class Transducer:
                 continue
             break
         if common:
-            before = ended[common - 1]
-            still = [(since, path[common:]) for since, path in still]
-        if all(path for _, path in still):
-            before = -1  # no longer needed, and states that differ in it alone are one
-        self.moves[at | byte] = found = self.number(ended[:common], before, tuple(still))
+            last = ended[common - 1]
+            self.written[move] = ended[:common]
+            still = [(node, path[common:]) for node, path in still]
+        if all([path for _, path in still]):
+            last = -1  # no longer needed, and states that differ in it alone are one
+        self.moves[move] = found = self.number(last, still[-1][1], tuple(still)) | (256 if common else 0)
         return found
 
     def encode(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
             return [self.ranks[piece]]
-        if len(self.states) > STATES or len(self.fitting) > STATES:
+        if len(self.packed) > STATES or len(self.fitting) > STATES:
             self.restart()
-        at, ids, moves, states = 0, [], self.moves, self.states
+        at, ids, moves, written = 0, [], self.moves, self.written
         for byte in piece:
+            move = at | byte
             try:
-                at = moves[at | byte]
+                at = moves[move]
             except KeyError:
-                at = self.move(at, byte)
+                at = self.move(move)
             if at & 256:
-                ids += states[at][0]
-        ids += states[at][2][-1][1]
+                ids += written[move]
+                at ^= 256
+        ids += marshal.loads(self.packed[at >> 9])[1]
         return ids
 
 

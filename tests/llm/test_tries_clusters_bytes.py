@@ -57,6 +57,14 @@ def test_output_lags_behind_by_few_tokens(bytes_bpe):
     assert max(len(path) for _, _, positions in bytes_bpe.transducer.states.values() for _, path in positions) < 12
 
 
+def test_written_tokens_make_no_further_states(bytes_bpe):
+    bytes_bpe.transducer.restart()
+    draw = random.Random(4)
+    for _ in range(3000):
+        bytes_bpe.transducer.encode("".join(draw.choices("theransio", k=12)).encode())
+    assert len(bytes_bpe.transducer.states) < 17_000  # 18,849 if states also differ in the tokens written before them
+
+
 def test_decoding_across_blocks_and_cut_characters(monkeypatch, bytes_bpe):
     monkeypatch.setattr(byte_bpe, "DECODED", 1)
     ids = np.frombuffer(bytes_bpe.ids("日本🎉ñ"), np.int32)
