@@ -54,16 +54,15 @@ class ArrivalOrderLoader:
     def apply(self, ready: DataFrame, epoch: int) -> None:
         if self.warehouse.read_ledger().filter(F.col("commit_seq") == epoch + 1).take(1):
             return  # a replay of a micro-batch that had been committed
-        admitted = self.admitted(ready).select("date_str", "ready_at")
-        dates = [r[0] for r in admitted.orderBy("ready_at", "date_str").select("date_str").collect()]
+        dates = [r[0] for r in self.admitted(ready).orderBy("ready_at", "date_str").select("date_str").collect()]
         if not dates:
             return
         incoming = (customers(self.spark, self.tables_dir).filter(F.col("date_str").isin(dates))
-                    .withColumn("valid_from", parse_day("valid_from"))
-                    .join(admitted, "date_str"))
+                    .withColumn("valid_from", parse_day("valid_from")))
+        place = F.array_position(F.lit(dates), F.col("date_str"))  # rather than a join, which would repeat the quality gate
         base = self.warehouse.current_dimension_version()
         merged = mg.scd2_merge(self.warehouse.read_dimension(base, open_only=True), incoming,
-                               F.struct("ready_at", "date_str"), F.col("date_str"), SPEC, self.mode)
+                               place, F.col("date_str"), SPEC, self.mode)
         version = self.warehouse.write_dimension(merged, self.warehouse.new_dimension_version(epoch + 1))
         # A row per batch, from which the version after each one reads back.
         self.warehouse.commit(dates, epoch + 1, version)
