@@ -1,8 +1,14 @@
 """CSV feed readers on small hand-written files (all rows made up for the test)."""
 
 import datetime
+import threading
 
+from batchmart.plans import load
+from batchmart.schemas import BOOKING_FEED, CUSTOMER_FEED
+from batchmart.session import fresh_dir
 from batchmart.sources.csv import read_bookings_inferred, read_customers
+from batchmart.sources.tables import Tables
+from batchmart.sources.warehouse import Warehouse
 
 BOOKINGS_HEADER = ("booking_id,customer_id,booking_date,amount,booking_type,quantity,discount,"
                    "booking_status,hotel_name,flight_number\n")
@@ -59,3 +65,11 @@ def test_landed_files_are_read_by_their_own_headers(spark, tmp_path):
     assert {(r.booking_id, r.customer_id, r.amount, r.discount, r.hotel_name, r.flight_number) for r in rows} == {
         (1, 7, 90, None, 'Sea,\nView "A"', None)}
     assert read_landed(spark, str(tmp_path), [], BOOKING_FEED).count() == 0
+
+
+def test_both_feeds_are_parsed_at_the_same_time(spark, small_dir, monkeypatch):
+    both = threading.Barrier(2, timeout=30)
+    monkeypatch.setattr(load, "read_landed", lambda spark, landing, keys, schema: both.wait() >= 0 and spark.createDataFrame([], schema))
+    monkeypatch.setattr(load, "run_load", lambda spark, tables, warehouse: tables)
+    tables = load.load_files(spark, "landing", Tables(spark, small_dir), Warehouse(spark, fresh_dir(spark, "parsed")))
+    assert tables.booking_feed.columns == BOOKING_FEED.names and tables.customer_feed.columns == CUSTOMER_FEED.names
