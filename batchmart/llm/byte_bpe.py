@@ -17,6 +17,7 @@ import base64
 import codecs
 import gc
 import marshal
+import re
 from array import array
 from collections.abc import Iterator
 from functools import cached_property
@@ -29,10 +30,14 @@ from pyspark.sql import functions as F
 
 from batchmart.llm.bpe import parts
 
-# Words with the space before them, numbers, other signs, and white space, each encoded by itself.
-SPLIT = r"'(?:[stmd]|re|ve|ll)| ?(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
-STATES = 180_000        # states and pairs of tokens kept at most; then building starts anew
-PIECES = 100_000        # encoded pieces after which those not met lately go
+# Words with the space before them, numbers, other signs, and white space, each encoded by itself. The fields are
+# letters, digits and white space; plain ASCII text is split faster by the standard library and ranges.
+SPLIT = r" ?(?:[{0}]++|[{1}]++)|'(?:[stmd]|re|ve|ll)| ?[^{2}{0}{1}]++|[{2}]+(?![^{2}])|[{2}]+"
+STATES = 250_000        # states kept at most; then building starts anew
+PAIRS = 170_000         # pairs of tokens known to fit or not, kept at most
+OUTPUT = 32             # bits of a move's target below the number of the tokens written
+STATE = (1 << OUTPUT) - 1
+PIECES = 85_000         # encoded pieces after which those not met lately go
 LONG_PIECE = 64         # characters; longer pieces are not kept
 DECODED = 65_536        # tokens decoded at once
 
@@ -43,9 +48,11 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.merges: dict[int, tuple] = {}
+        # The two tokens whose merge makes each token; a single byte has none.
+        halves = {token: self.merged(token, 2) for token in ranks}
         # Tokens that merging can lead to; others stand only for a piece of just their bytes.
-        reached = {token: rank for token, rank in ranks.items() if self.merged(token) == [token]}
+        reached = {token: ranks[token] for token, found in halves.items() if len(found) <= 2}
+        self.merges = {rank: tuple(ranks[half] for half in halves[token]) if len(token) > 1 else () for token, rank in reached.items()}
         # Their bytes as a tree: nodes that lead on have the lower numbers, and node << 8 | byte leads to the next.
         leading = dict.fromkeys(token[:i] for token in reached for i in range(len(token)))
         nodes = {text: node for node, text in enumerate([*leading, *(token for token in reached if token not in leading)])}
@@ -55,56 +62,64 @@ class Transducer:
         self.restart()
 
     def restart(self) -> None:
-        # A state: the last token written, the tokens to write if the piece ends here, and for each position where
-        # a token may begin the node of the bytes since then and the tokens up to it. Its number leaves room for
-        # the next byte; a move's target has one more bit, set if tokens are written on the way. States are kept
-        # as bytes, which take a quarter of the memory.
+        # A state: the last token written, and for each position where a token may begin the node of the bytes since
+        # then and the tokens up to it; those of the last position are left to write if the piece ends here. Its
+        # number leaves room for the next byte. A move's target holds above the state's number that of the tokens
+        # written on the way, if any. States are kept as bytes, which take a quarter of the memory.
         self.packed: list[bytes] = []
         self.numbers: dict[bytes, int] = {}
         self.moves: dict[int, int] = {}
-        self.written: dict[int, tuple[int, ...]] = {}
+        self.written: list[tuple[int, ...]] = [()]
+        self.outputs: dict[tuple[int, ...], int] = {}
         self.fitting: dict[int, bool] = {}
-        self.number(-1, (), ((0, ()),))
+        self.number(-1, ((0, ()),))
 
     @property
     def states(self) -> dict[int, tuple]:
-        """All states made since the last start, by number."""
-        return {number: marshal.loads(state) for state, number in self.numbers.items()}
+        """All states made since the last start, by number: last token, tokens to write at the end, positions."""
+        found = {number: marshal.loads(state) for state, number in self.numbers.items()}
+        return {number: (last, positions[-1][1], positions) for number, (last, positions) in found.items()}
 
     def number(self, *state) -> int:
         packed = marshal.dumps(state, 2)  # from version 3 on, equal states can have different bytes
         found = self.numbers.get(packed)
         if found is None:
-            self.numbers[packed] = found = len(self.packed) << 9
+            self.numbers[packed] = found = len(self.packed) << 8
             self.packed.append(packed)
         return found
 
+    def output(self, tokens: tuple[int, ...]) -> int:
+        found = self.outputs.get(tokens)
+        if found is None:
+            self.outputs[tokens] = found = len(self.written) << OUTPUT
+            self.written.append(tokens)
+        return found
+
     def merged(self, text: bytes, parts: int = 1) -> list[bytes]:
         """Plain merging of a token's bytes by lowest rank, until ``parts`` are left."""
+        rank, none = self.ranks.get, len(self.tokens) + 2 ** 32
         found = [text[i:i + 1] for i in range(len(text))]
-        while len(found) > parts:
-            rank, i = min((self.ranks.get(a + b, len(self.tokens) + 2 ** 32), i) for i, (a, b) in enumerate(zip(found, found[1:])))
-            if rank not in self.tokens:
-                break
+        ranks = [rank(a + b, none) for a, b in zip(found, found[1:])]
+        while len(found) > parts and (lowest := min(ranks)) != none:
+            i = ranks.index(lowest)
             found[i:i + 2] = [found[i] + found[i + 1]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank(found[i - 1] + found[i], none)
+            if i < len(ranks):
+                ranks[i] = rank(found[i] + found[i + 1], none)
         return found
 
-    def halves(self, token: int) -> tuple[int, int]:
-        """The two tokens whose merge makes this one; a single byte has none."""
-        if token not in self.merges:
-            text = self.tokens[token]
-            self.merges[token] = tuple(self.ranks[part] for part in self.merged(text, 2)) if len(text) > 1 else ()
-        return self.merges[token]
-
     def fits(self, a: int, b: int) -> bool:
         """Whether the two tokens stay as they are when their bytes are encoded together.
 
         Takes back the merges that made the two, the latest first. If the parts that then touch have a
         merge that comes before the one taken back, it would have joined them across the border.
         """
-        pair, before = a << 32 | b, len(self.tokens)
-        while (rank := self.ranks.get(self.tokens[a] + self.tokens[b], len(self.tokens))) >= before:
-            parts_a, parts_b = self.halves(a), self.halves(b)
+        tokens, ranks, merges = self.tokens, self.ranks, self.merges
+        pair, before, none = a << 32 | b, len(tokens), len(tokens)
+        while (rank := ranks.get(tokens[a] + tokens[b], none)) >= before:
+            parts_a, parts_b = merges[a], merges[b]
             if not parts_a and not parts_b:
                 break
             # Equal merges happen from left to right, so of two equal tokens the right one came later, and
@@ -119,7 +134,7 @@ class Transducer:
     def move(self, move: int) -> int:
         """The state after one more byte, and whether tokens are written on the way."""
         byte = move & 255
-        last, _, positions = marshal.loads(self.packed[move >> 9])
+        last, positions = marshal.loads(self.packed[move >> 8])
         step, ending, leading, fitting = self.next, self.ending, self.leading, self.fitting
         ended, still = None, []
         for node, path in positions:
@@ -134,29 +149,30 @@ class Transducer:
             if node < leading:
                 still.append((node, path))
         still.append((0, ended))
-        common = 0
-        for token in ended:
-            for _, path in still:
-                if len(path) <= common or path[common] != token:
+        output = 0
+        if still[0][1]:  # otherwise the first position follows the last token written, and there is nothing to write
+            common = 0
+            for tokens in zip(*[path for _, path in still]):
+                if tokens.count(tokens[0]) < len(tokens):
                     break
-            else:
                 common += 1
-                continue
-            break
-        if common:
-            last = ended[common - 1]
-            self.written[move] = ended[:common]
-            still = [(node, path[common:]) for node, path in still]
-        if all([path for _, path in still]):
-            last = -1  # no longer needed, and states that differ in it alone are one
-        self.moves[move] = found = self.number(last, still[-1][1], tuple(still)) | (256 if common else 0)
+            if common:
+                last = ended[common - 1]
+                output = self.output(ended[:common])
+                still = [(node, path[common:]) for node, path in still]
+            if still[0][1]:
+                last = -1  # no longer needed, and states that differ in it alone are one
+        found = self.number(last, tuple(still))
+        self.moves[move] = found = found | output if output else found
         return found
 
     def encode(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
             return [self.ranks[piece]]
-        if len(self.packed) > STATES or len(self.fitting) > STATES:
+        if len(self.packed) > STATES:
             self.restart()
+        if len(self.fitting) > PAIRS:
+            self.fitting.clear()
         at, ids, moves, written = 0, [], self.moves, self.written
         for byte in piece:
             move = at | byte
@@ -164,10 +180,10 @@ class Transducer:
                 at = moves[move]
             except KeyError:
                 at = self.move(move)
-            if at & 256:
-                ids += written[move]
-                at ^= 256
-        ids += marshal.loads(self.packed[at >> 9])[1]
+            if at > STATE:
+                ids += written[at >> OUTPUT]
+                at &= STATE
+        ids += marshal.loads(self.packed[at >> 8])[1][-1][1]
         return ids
 
 
@@ -199,7 +215,8 @@ class ByteBpe:
     def __init__(self, content: bytes):
         lines = (line.split() for line in content.splitlines() if line)
         self.tokens = {int(rank): base64.b64decode(token) for token, rank in lines}
-        self.split = regex.compile(SPLIT)
+        self.split = regex.compile(SPLIT.format(r"\p{L}", r"\p{N}", r"\s"))
+        self.split_ascii = re.compile(SPLIT.format("A-Za-z", "0-9", r"\t-\r "))
 
     # Made when a text is first encoded, as decoding needs the tokens alone.
     @cached_property
@@ -210,11 +227,16 @@ class ByteBpe:
     def pieces(self) -> Pieces:
         return Pieces(self.transducer)
 
+    def forget(self) -> None:
+        """Give back the encoder's memory; the next text to encode builds it anew."""
+        for made in ("pieces", "transducer"):
+            self.__dict__.pop(made, None)
+
     def ids(self, text: str) -> bytes:
         if len(self.pieces) > PIECES:
             self.pieces.age()
-        pieces = self.pieces
-        return b"".join([pieces[p] for p in self.split.findall(text)])
+        pieces, split = self.pieces, self.split_ascii if text.isascii() else self.split
+        return b"".join([pieces[p] for p in split.findall(text)])
 
     def text(self, ids: np.ndarray) -> str:
         """The decoded text; bytes that are no character become U+FFFD."""
@@ -254,6 +276,7 @@ class ByteTokenizer:
         @F.arrow_udf("string")
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             bpe = loaded(shared)
+            bpe.forget()  # this worker may have encoded before, and another one does so now
             for arrays in parts(batches):
                 yield pa.array([bpe.text(x.values.to_numpy()) if x.is_valid else "" for x in arrays], pa.string())
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -65,6 +67,24 @@ def test_written_tokens_make_no_further_states(bytes_bpe):
     assert len(bytes_bpe.transducer.states) < 17_000  # 18,849 if states also differ in the tokens written before them
 
 
+def test_states_take_little_memory(bytes_bpe):
+    draw, transducer = random.Random(4), bytes_bpe.transducer
+    pieces = ["".join(draw.choices("theransio", k=12)).encode() for _ in range(20_000)]
+    transducer.restart()
+    tracemalloc.start()
+    try:
+        for piece in pieces:
+            transducer.encode(piece)
+        assert tracemalloc.get_traced_memory()[0] / len(transducer.packed) < 540  # 596 with written tokens kept for each move
+    finally:
+        tracemalloc.stop()
+
+
+def test_ascii_texts_are_split_like_others(bytes_bpe):
+    for text in map("".join, itertools.product("a1'sl_ \n\x1c", repeat=5)):
+        assert bytes_bpe.split_ascii.findall(text) == bytes_bpe.split.findall(text)
+
+
 def test_decoding_across_blocks_and_cut_characters(monkeypatch, bytes_bpe):
     monkeypatch.setattr(byte_bpe, "DECODED", 1)
     ids = np.frombuffer(bytes_bpe.ids("日本🎉ñ"), np.int32)
